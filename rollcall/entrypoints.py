@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.operators import approx, calendar, clock, quality
 from rollcall.operators import star as star_ops
 from rollcall.operators.star import Star, build_star
-from rollcall.plans import reports
+from rollcall.plans import charts, reports, validation
 from rollcall.sources.raw import read_raw, read_raw_tables
 
 
@@ -96,3 +97,167 @@ def weekend_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def department_shift_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.department_shift_mix(load_star(spark, source_dir).facts)
+
+
+# --------------------------------------------------------------------- charts
+def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.monthly_trend(monthly_summary(spark, source_dir))
+
+
+def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.status_distribution(monthly_summary(spark, source_dir))
+
+
+def shift_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.shift_lateness(shift_stats(spark, source_dir))
+
+
+def weekday_heatmap_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.weekday_heatmap_long(daily_attendance(spark, source_dir))
+
+
+def weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = load_star(spark, source_dir)
+    return charts.weekday_heatmap(reports.daily_attendance(star.facts),
+                                  department_names(star))
+
+
+def department_names(star: Star) -> list[str]:
+    """Distinct department names of the department dimension: the heatmap's
+    columns. A dimension of sites is small; this is its whole content."""
+    return [r[0] for r in star.dim_department.select("department").distinct()
+            .where("department IS NOT NULL").collect()]
+
+
+def lateness_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = load_star(spark, source_dir)
+    return validation.lateness_leaderboard(star, reports.employee_stats(star.facts))
+
+
+# ----------------------------------------------------------- top-20 validation
+def verify_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = load_star(spark, source_dir)
+    return validation.verify_employees(star, reports.employee_stats(star.facts))
+
+
+def reconcile_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = load_star(spark, source_dir)
+    top = reports.employee_stats(star.facts)
+    return validation.reconcile_departments(top, validation.verify_employees(star, top))
+
+
+def display_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    top = employee_stats(spark, source_dir)
+    return validation.display_names(top).select("employee_code", "employee_name",
+                                                "display_name")
+
+
+def employees_with_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.employees_with_facts(load_star(spark, source_dir))
+
+
+def employees_without_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.employees_without_facts(load_star(spark, source_dir))
+
+
+# ----------------------------------------------------------------- clock rules
+def lateness_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clock.lateness_minutes(load_star(spark, source_dir))
+
+
+def overtime_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clock.overtime_minutes(load_star(spark, source_dir))
+
+
+def clock_rule_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clock.clock_rule_disagreements(load_star(spark, source_dir))
+
+
+def audit_minutes_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clock.audit_minutes_mismatch(load_star(spark, source_dir))
+
+
+def audit_checkout_before_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return clock.audit_checkout_before_checkin(load_star(spark, source_dir))
+
+
+# ---------------------------------------------------------------------- audits
+def audit_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_primary_key(load_star(spark, source_dir).tables())
+
+
+def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_not_null(load_star(spark, source_dir).tables())
+
+
+def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_foreign_keys(load_star(spark, source_dir).tables())
+
+
+def audit_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_lengths(load_star(spark, source_dir).tables())
+
+
+def audit_dimension_key_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_dimension_key_repeats(load_star(spark, source_dir))
+
+
+def audit_duplicate_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_duplicate_codes(dim_employee(spark, source_dir))
+
+
+def audit_department_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_department_conflicts(dim_employee(spark, source_dir))
+
+
+def audit_unknown_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_unknown_status(read_raw(spark, source_dir, "attendance"))
+
+
+def audit_invalid_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_invalid_times(read_raw(spark, source_dir, "attendance"),
+                                       dim_shift(spark, source_dir))
+
+
+def audit_repeated_employee_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.audit_repeated_employee_days(load_star(spark, source_dir))
+
+
+def dropped_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, source_dir)
+    return quality.dropped_records(raw.attendance, build_star(raw))
+
+
+def flag_resent_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.flag_resent_records(read_raw(spark, source_dir, "attendance"))
+
+
+# -------------------------------------------------------------------- calendar
+def _bounds(spark: SparkSession, source_dir: str):
+    return calendar.valid_date_bounds(read_raw(spark, source_dir, "attendance"))
+
+
+def calendar_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.calendar_range(spark, *_bounds(spark, source_dir))
+
+
+def workday_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.workday_calendar(spark, *_bounds(spark, source_dir))
+
+
+def expected_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.expected_roster(load_star(spark, source_dir), *_bounds(spark, source_dir))
+
+
+def missing_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.missing_attendance(load_star(spark, source_dir),
+                                       *_bounds(spark, source_dir))
+
+
+# ------------------------------------------------------------- approximations
+def approx_distinct_employees_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_employees_daily(load_star(spark, source_dir).facts)
+
+
+def approx_late_minutes_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_late_minutes_quantiles(load_star(spark, source_dir).facts)

@@ -148,21 +148,23 @@ def resolve_facts(attendance: DataFrame, employees_dim: DataFrame, shifts_dim: D
 
 def number_facts(resolved: DataFrame, dates_dim: DataFrame,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """The fact table: date ids looked up, rows numbered by src_ord then the
-    employee, shift and department ids."""
+    """Resolved rows with their ``date_id`` and an ``attendance_id`` numbering
+    them by src_ord, then the employee, shift and department ids. All resolved
+    attributes are kept; select :data:`FACT_COLUMNS` for the stored table."""
     with_date = resolved.join(dates_dim.select("date_id", "work_date"), "work_date")
-    keyed = with_dense_key(with_date, "attendance_id",
-                           ["src_ord", "employee_id", "shift_id", "department_id"],
-                           bucket_width=bucket_width)
-    return keyed.select(*FACT_COLUMNS)
+    return with_dense_key(with_date, "attendance_id",
+                          ["src_ord", "employee_id", "shift_id", "department_id"],
+                          bucket_width=bucket_width)
 
 
 # -------------------------------------------------------------------- star
 @dataclass
 class Star:
-    """The five warehouse tables, plus ``facts``: fact rows joined to the
-    attributes reports group by (codes, names, department, location, shift,
-    calendar). All are lazy DataFrames."""
+    """The five warehouse tables, plus two wide views. ``facts`` holds fact rows
+    with the attributes reports group by (codes, names, department, location,
+    shift, calendar) but not necessarily the ids ``attendance_id`` and
+    ``date_id``, so aggregate-only reports skip numbering. ``numbered`` is the
+    same with both ids. All are lazy DataFrames."""
 
     dim_employee: DataFrame
     dim_date: DataFrame
@@ -170,6 +172,7 @@ class Star:
     dim_department: DataFrame
     fact_attendance: DataFrame
     facts: DataFrame = field(repr=False)
+    numbered: DataFrame = field(repr=False)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_employee": self.dim_employee, "dim_date": self.dim_date,
@@ -185,8 +188,8 @@ def build_star(raw: RawTables, normalize_keys: bool = False,
     dept = dim_department(raw.departments, bucket_width)
     dates = dim_date(raw.attendance, bucket_width)
     resolved = resolve_facts(raw.attendance, emp, shift, dept, normalize_keys)
-    fact = number_facts(resolved, dates, bucket_width)
-    return Star(emp, dates, shift, dept, fact, resolved)
+    numbered = number_facts(resolved, dates, bucket_width)
+    return Star(emp, dates, shift, dept, numbered.select(*FACT_COLUMNS), resolved, numbered)
 
 
 def star_from_tables(tables: dict[str, DataFrame]) -> Star:
@@ -204,4 +207,4 @@ def star_from_tables(tables: dict[str, DataFrame]) -> Star:
              .join(dept.select("department_id", "department", "location"), "department_id"))
     facts = facts.select("*", F.month("work_date").alias("month"),
                          *calendar_attributes("work_date"))
-    return Star(emp, dates, shift, dept, fact, facts)
+    return Star(emp, dates, shift, dept, fact, facts, facts)
