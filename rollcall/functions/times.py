@@ -26,19 +26,19 @@ def is_valid_date_text(c: Column | str) -> Column:
 
     Spaces around the value make it invalid. NULL input gives false.
     """
-    c = _col(c)
-    return F.coalesce(c.rlike(_ISO_DATE_SHAPE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(),
-                      F.lit(False))
+    return F.coalesce(parse_date(c).isNotNull(), F.lit(False))
 
 
 def parse_date(c: Column | str) -> Column:
     """Strict ISO date: a DATE for valid ``yyyy-MM-dd`` text, else NULL.
 
-    ``try_to_date`` alone would accept other shapes; ``try_cast`` reads a bare
-    year as 1 January, so neither is used on its own.
+    A cast alone accepts other shapes (a bare year, one-digit months, padding),
+    so the exact shape is checked first; the cast then rejects impossible days
+    such as 30 February. This is several times cheaper than a pattern-based
+    parser.
     """
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_ISO_DATE_SHAPE), c.try_cast("date"))
 
 
 def parse_clock(c: Column | str) -> Column:

@@ -26,17 +26,19 @@ def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str],
     """Add ``key`` numbering rows 1 to N in ``order_by`` order.
 
     ``bucket_of`` must be the leading ordering column, a non-NULL integer;
-    rows are bucketed on ``floor(bucket_of / bucket_width)`` so bucket order
-    agrees with row order. ``order_by`` must be unique per row for the keys to
+    rows are bucketed on ``bucket_of div bucket_width`` (exact integer
+    division, monotone in ``bucket_of``) so bucket order agrees with row order. ``order_by`` must be unique per row for the keys to
     be deterministic.
     """
     if order_by[0] != bucket_of:
         raise ValueError("the bucketing column must lead the ordering")
-    bucket = F.floor(F.col(bucket_of) / F.lit(bucket_width)).cast("long")
+    bucket = F.call_function("div", F.col(bucket_of), F.lit(bucket_width))
     staged = df.withColumn("_key_bucket", bucket)
+    # Bucket sizes: a partial count per task and a tiny shuffle of one row per
+    # bucket and task. Spark prunes this branch to the bucketing column, so
+    # it rereads a narrow projection instead of shuffling the rows twice.
     sizes = staged.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_key_bucket_rows"))
-    # The bucket table has one row per non-empty bucket: small, so a single
-    # ordered window over it is cheap.
+    # One row per non-empty bucket: small, so a single ordered window is cheap.
     running = Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_key_bucket",
