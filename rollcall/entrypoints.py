@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import approx, calendar, clock, quality
 from rollcall.operators import star as star_ops
 from rollcall.operators.star import Star, build_star
-from rollcall.plans import charts, reports, validation
+from rollcall.plans import charts, jobs, reports, validation
+from rollcall.session import scratch_dir
 from rollcall.sources.raw import read_raw, read_raw_tables
 
 
@@ -261,3 +262,37 @@ def approx_distinct_employees_daily(spark: SparkSession, source_dir: str) -> Dat
 
 def approx_late_minutes_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_late_minutes_quantiles(load_star(spark, source_dir).facts)
+
+
+# ------------------------------------------------------------------------ jobs
+# The jobs write output; as queries they write under a fresh folder of the
+# session's checkpoint root (``spark.checkpoint.dir``) and return their summary.
+def attendance_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and publish the warehouse; returns the load summary.
+
+    As a query it reports a load that failed its audits (``published`` false,
+    nothing published) instead of raising; the job itself raises by default.
+    """
+    return jobs.attendance_etl_run(spark, source_dir, scratch_dir(spark, "warehouse"),
+                                   strict=False)
+
+
+def dashboard_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.dashboard_report_run(spark, load_star(spark, source_dir),
+                                     scratch_dir(spark, "dashboard"))
+
+
+def export_chart_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.export_chart_datasets(spark, load_star(spark, source_dir),
+                                      scratch_dir(spark, "charts"), "parquet")
+
+
+def etl_and_dashboard_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load, then the reports on the published run. As a query, a load that
+    does not publish gives no rows (and writes no chart dataset) instead of
+    raising; the job itself raises."""
+    try:
+        return jobs.etl_and_dashboard_run(spark, source_dir, scratch_dir(spark, "warehouse"),
+                                          scratch_dir(spark, "dashboard"))
+    except jobs.LoadAuditError:
+        return spark.createDataFrame([], jobs.DATASET_SUMMARY)
