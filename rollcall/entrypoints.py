@@ -14,6 +14,8 @@ from rollcall.operators import star as star_ops
 from rollcall.operators.star import Star, build_star
 from rollcall.plans import charts, jobs, reports, validation
 from rollcall.session import scratch_dir
+from rollcall.streaming import feed
+from rollcall.streaming import jobs as stream_jobs
 from rollcall.sources.raw import read_raw, read_raw_tables
 
 
@@ -296,3 +298,57 @@ def etl_and_dashboard_run(spark: SparkSession, source_dir: str) -> DataFrame:
                                           scratch_dir(spark, "dashboard"))
     except jobs.LoadAuditError:
         return spark.createDataFrame([], jobs.DATASET_SUMMARY)
+
+
+# ------------------------------------------------------------------- streaming
+# Each streaming query reads the attendance table as a stream to its end, with
+# its checkpoint and output in a fresh folder under the checkpoint root, and
+# returns what the stream produced.
+def _static_dims(spark: SparkSession, source_dir: str) -> tuple[DataFrame, ...]:
+    raw = read_raw_tables(spark, source_dir)
+    return (star_ops.dim_employee(raw.employees), star_ops.dim_shift(raw.shifts),
+            star_ops.dim_department(raw.departments))
+
+
+def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.read_attendance_stream(spark, feed.attendance_feed_path(source_dir))
+
+
+def _live(spark: SparkSession, source_dir: str, report, order) -> DataFrame:
+    work = scratch_dir(spark, "stream")
+    return stream_jobs.stream_report(spark, _stream(spark, source_dir),
+                                     _static_dims(spark, source_dir), report,
+                                     f"{work}/checkpoint", f"{work}/output", order)
+
+
+def stream_daily_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _live(spark, source_dir, reports.daily_attendance, ["work_date", "department"])
+
+
+def stream_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _live(spark, source_dir, reports.monthly_summary,
+                 ["year", "month_name", "department"])
+
+
+def stream_employee_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _live(spark, source_dir, stream_jobs.employee_lateness, ["employee_code"])
+
+
+def late_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "quarantine")
+    return stream_jobs.late_record_quarantine(spark, _stream(spark, source_dir),
+                                              f"{work}/checkpoint", f"{work}/output")
+
+
+def stream_dedupe_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "dedupe")
+    return stream_jobs.stream_dedupe_records(spark, _stream(spark, source_dir),
+                                             f"{work}/checkpoint", f"{work}/output")
+
+
+def attendance_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    work = scratch_dir(spark, "append")
+    facts, _ = stream_jobs.attendance_incremental_append(
+        spark, _stream(spark, source_dir), _static_dims(spark, source_dir),
+        f"{work}/checkpoint", f"{work}/output")
+    return facts
