@@ -200,3 +200,153 @@ SELECT department, shift_code, CAST(count(*) AS BIGINT) AS records,
   {_round('sum(overtime_min)', 'count(overtime_min)', 1)} AS avg_overtime_min,
   {_round(f'count(CASE WHEN {ATTENDED} THEN 1 END)', 'count(*)', 2, 100)} AS attendance_pct
 FROM facts GROUP BY department, shift_code ORDER BY department, shift_code"""
+
+_ATT_CODE_NORM = STAR_CTES.replace(
+    "JOIN dim_employee e ON v.employee_code = e.employee_code",
+    f"JOIN dim_employee e ON {_norm('v.employee_code')} = e.employee_code").replace(
+    "JOIN dim_shift s ON v.shift_code = s.shift_code",
+    f"JOIN dim_shift s ON {_norm('v.shift_code')} = s.shift_code")
+
+FACT_ATTENDANCE_NORMALIZED_KEYS = _ATT_CODE_NORM + "SELECT * FROM fact_attendance"
+
+_RULES = """, ruled AS (
+  SELECT attendance_id, shift_code, clock_in, clock_out, late_min, overtime_min,
+    CASE WHEN clock_in - start_time < 0 THEN 0 ELSE clock_in - start_time END AS late_same_day,
+    CASE WHEN ((clock_in - start_time + 720) % 1440 + 1440) % 1440 - 720 < 0 THEN 0
+         ELSE ((clock_in - start_time + 720) % 1440 + 1440) % 1440 - 720 END AS late_nearest,
+    CASE WHEN clock_out - end_time < 0 THEN 0 ELSE clock_out - end_time END AS overtime_same_day,
+    CASE WHEN ((clock_out - end_time + 720) % 1440 + 1440) % 1440 - 720 < 0 THEN 0
+         ELSE ((clock_out - end_time + 720) % 1440 + 1440) % 1440 - 720 END AS overtime_nearest
+  FROM facts)
+"""
+
+LATENESS_MINUTES = STAR_CTES + _RULES + "SELECT attendance_id, late_same_day, late_nearest FROM ruled"
+OVERTIME_MINUTES = STAR_CTES + _RULES + \
+    "SELECT attendance_id, overtime_same_day, overtime_nearest FROM ruled"
+CLOCK_RULE_DISAGREEMENTS = STAR_CTES + _RULES + """
+SELECT attendance_id, shift_code, clock_in, clock_out, late_same_day, late_nearest,
+       overtime_same_day, overtime_nearest
+FROM ruled WHERE coalesce(late_same_day <> late_nearest, false)
+              OR coalesce(overtime_same_day <> overtime_nearest, false)"""
+AUDIT_MINUTES_MISMATCH = STAR_CTES + _RULES + """
+SELECT attendance_id, late_min, late_same_day, overtime_min, overtime_same_day
+FROM ruled WHERE late_min IS DISTINCT FROM late_same_day
+              OR overtime_min IS DISTINCT FROM overtime_same_day"""
+AUDIT_CHECKOUT_BEFORE_CHECKIN = STAR_CTES + """
+SELECT attendance_id, shift_code, clock_in, clock_out, end_time < start_time AS is_overnight
+FROM facts WHERE clock_out < clock_in"""
+
+AUDIT_UNKNOWN_STATUS = """
+SELECT status, CAST(count(*) AS BIGINT) AS records FROM attendance
+WHERE status IS NULL OR lower(status) NOT IN ('hadir', 'terlambat', 'absen', 'izin')
+GROUP BY status"""
+
+AUDIT_DUPLICATE_CODES = STAR_CTES + """
+SELECT employee_code, CAST(count(*) AS BIGINT) AS rows FROM dim_employee
+WHERE employee_code IS NOT NULL GROUP BY employee_code HAVING count(*) >= 2"""
+
+AUDIT_DEPARTMENT_CONFLICTS = STAR_CTES + """
+SELECT employee_name, department, CAST(count(*) AS BIGINT) AS rows FROM dim_employee
+WHERE employee_name IS NOT NULL AND department IS NOT NULL
+  AND employee_name IN (SELECT employee_name FROM dim_employee
+                        WHERE employee_name IS NOT NULL AND department IS NOT NULL
+                        GROUP BY employee_name HAVING count(DISTINCT department) >= 2)
+GROUP BY employee_name, department"""
+
+AUDIT_DIMENSION_KEY_REPEATS = STAR_CTES + """
+SELECT 'dim_employee' AS table_name, employee_code AS natural_key, CAST(count(*) AS BIGINT) AS rows
+FROM dim_employee WHERE employee_code IS NOT NULL GROUP BY employee_code HAVING count(*) >= 2
+UNION ALL
+SELECT 'dim_shift', shift_code, CAST(count(*) AS BIGINT) FROM dim_shift
+WHERE shift_code IS NOT NULL GROUP BY shift_code HAVING count(*) >= 2
+UNION ALL
+SELECT 'dim_department', department, CAST(count(*) AS BIGINT) FROM dim_department
+WHERE department IS NOT NULL GROUP BY department HAVING count(*) >= 2"""
+
+AUDIT_REPEATED_EMPLOYEE_DAYS = STAR_CTES + """
+SELECT employee_code, work_date, CAST(count(*) AS BIGINT) AS records FROM facts
+GROUP BY employee_code, work_date HAVING count(*) >= 2"""
+
+AUDIT_INVALID_TIMES = STAR_CTES + f"""
+SELECT src_ord, employee_code, work_date, shift_code, clock_in, clock_out,
+  CASE WHEN clock_in IS NULL OR clock_out IS NULL THEN 'missing'
+       WHEN {_clock('clock_in')} IS NULL OR {_clock('clock_out')} IS NULL THEN 'malformed'
+       ELSE 'reversed' END AS reason
+FROM valid
+WHERE {ATTENDED} AND (clock_in IS NULL OR clock_out IS NULL
+   OR {_clock('clock_in')} IS NULL OR {_clock('clock_out')} IS NULL
+   OR ({_clock('clock_out')} < {_clock('clock_in')}
+       AND shift_code IN (SELECT shift_code FROM dim_shift WHERE end_time > start_time)))"""
+
+DROPPED_RECORDS = STAR_CTES + f"""
+, codes AS (
+  SELECT e.employee_code, bool_or(d.department IS NOT NULL) AS dept_ok
+  FROM dim_employee e LEFT JOIN (SELECT DISTINCT department FROM dim_department) d
+    ON e.department = d.department
+  WHERE e.employee_code IS NOT NULL GROUP BY e.employee_code)
+SELECT a.src_ord, a.employee_code, a.work_date, a.shift_code,
+  CASE WHEN {_date('a.work_date')} IS NULL THEN 'invalid_date'
+       WHEN c.employee_code IS NULL THEN 'unknown_employee'
+       WHEN a.shift_code NOT IN (SELECT shift_code FROM dim_shift WHERE shift_code IS NOT NULL)
+         THEN 'unknown_shift'
+       WHEN NOT c.dept_ok THEN 'unknown_department' END AS reason
+FROM attendance a LEFT JOIN codes c ON a.employee_code = c.employee_code
+WHERE {_date('a.work_date')} IS NULL OR c.employee_code IS NULL
+   OR a.shift_code NOT IN (SELECT shift_code FROM dim_shift WHERE shift_code IS NOT NULL)
+   OR NOT c.dept_ok"""
+
+FLAG_RESENT_RECORDS = """
+SELECT src_ord, first_src_ord FROM (
+  SELECT src_ord, min(src_ord) OVER (PARTITION BY employee_code, work_date, shift_code, status,
+    clock_in, clock_out, late_min, overtime_min) AS first_src_ord FROM attendance)
+WHERE src_ord > first_src_ord"""
+
+EMPLOYEES_WITH_FACTS = STAR_CTES + """
+SELECT DISTINCT employee_code, employee_name, department FROM dim_employee
+WHERE employee_id IN (SELECT employee_id FROM fact_attendance)"""
+
+EMPLOYEES_WITHOUT_FACTS = STAR_CTES + """
+SELECT employee_id, employee_code, employee_name, department FROM dim_employee
+WHERE employee_id NOT IN (SELECT employee_id FROM fact_attendance)"""
+
+CALENDAR_RANGE = STAR_CTES + """
+SELECT CAST(d AS DATE) AS work_date, dayname(d) AS day_name, isodow(d) < 6 AS is_workday
+FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d
+      FROM valid)"""
+
+WORKDAY_CALENDAR = STAR_CTES + """
+SELECT CAST(d AS DATE) AS work_date, dayname(d) AS day_name
+FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d
+      FROM valid) WHERE isodow(d) < 6"""
+
+EXPECTED_ROSTER = STAR_CTES + """
+, days AS (SELECT CAST(d AS DATE) AS work_date
+           FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d
+                 FROM valid) WHERE isodow(d) < 6)
+SELECT c.employee_code, days.work_date
+FROM (SELECT DISTINCT employee_code FROM dim_employee WHERE employee_code IS NOT NULL) c, days"""
+
+MISSING_ATTENDANCE = STAR_CTES + """
+, days AS (SELECT CAST(d AS DATE) AS work_date
+           FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d
+                 FROM valid) WHERE isodow(d) < 6),
+codes AS (SELECT employee_code, min(hire_date) AS hired FROM dim_employee
+          WHERE employee_code IS NOT NULL GROUP BY employee_code)
+SELECT c.employee_code, days.work_date FROM codes c, days
+WHERE (c.hired IS NULL OR days.work_date >= c.hired)
+  AND NOT EXISTS (SELECT 1 FROM facts f WHERE f.employee_code = c.employee_code
+                  AND f.work_date = days.work_date)"""
+
+MONTHLY_TREND = "SELECT month_label, department, attendance_pct FROM (" + MONTHLY_SUMMARY + ")"
+SHIFT_LATENESS = "SELECT shift_code, avg_late_min FROM (" + SHIFT_STATS + ")"
+STATUS_DISTRIBUTION = f"""
+SELECT department, status, CAST(count AS BIGINT) AS count FROM (
+  UNPIVOT (SELECT department, sum(on_time) AS on_time, sum(late) AS late, sum(absent) AS absent,
+                  sum(on_leave) AS on_leave
+           FROM ({MONTHLY_SUMMARY}) GROUP BY department)
+  ON on_time, late, absent, on_leave INTO NAME status VALUE count)"""
+WEEKDAY_HEATMAP_LONG = f"""
+SELECT day_name, department,
+  CAST(sum(CAST(round(attendance_pct * 100) AS BIGINT)) AS DOUBLE) / (count(*) * 100.0)
+    AS avg_attendance_pct
+FROM ({DAILY_ATTENDANCE}) GROUP BY day_name, department"""
