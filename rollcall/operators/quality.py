@@ -51,15 +51,24 @@ def audit_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose dimension key is NULL or matches no dimension row."""
-    fact = tables["fact_attendance"]
-    found = []
+    """Fact rows whose dimension key is NULL or matches no dimension row.
+
+    One pass over the fact table: each key is looked up in its dimension's
+    distinct keys (a left join, which Spark broadcasts for small dimensions),
+    and only the failing keys of a row are emitted.
+    """
+    checked = tables["fact_attendance"].select("attendance_id", *FOREIGN_KEYS)
     for key, dim in FOREIGN_KEYS.items():
-        keys = tables[dim].select(key).distinct()
-        orphans = fact.select("attendance_id", key).join(keys, key, "left_anti")
-        found.append(orphans.select("attendance_id", F.lit(key).alias("column_name"),
-                                    F.col(key).cast("long").alias("key_value")))
-    return _union(found)
+        known = tables[dim].select(key).distinct().withColumn(f"_has_{key}", F.lit(True))
+        checked = checked.join(known, key, "left")
+    failing = F.filter(
+        F.array(*[F.struct(F.lit(key).alias("column_name"),
+                           F.col(key).cast("long").alias("key_value"),
+                           F.col(f"_has_{key}").isNull().alias("_bad"))
+                  for key in FOREIGN_KEYS]),
+        lambda s: s["_bad"])
+    return (checked.select("attendance_id", F.explode(failing).alias("_f"))
+            .select("attendance_id", "_f.column_name", "_f.key_value"))
 
 
 def audit_lengths(tables: dict[str, DataFrame]) -> DataFrame:
