@@ -350,3 +350,138 @@ SELECT day_name, department,
   CAST(sum(CAST(round(attendance_pct * 100) AS BIGINT)) AS DOUBLE) / (count(*) * 100.0)
     AS avg_attendance_pct
 FROM ({DAILY_ATTENDANCE}) GROUP BY day_name, department"""
+
+# ------------------------------------------------------ warehouse constraints
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _primary_key_body() -> str:
+    from rollcall.schemas import PRIMARY_KEYS
+    return _union([f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, "
+                   f"CAST(count(*) AS BIGINT) AS rows FROM {t} GROUP BY {k} "
+                   f"HAVING {k} IS NULL OR count(*) > 1" for t, k in PRIMARY_KEYS.items()])
+
+
+def _not_null_body() -> str:
+    from rollcall.schemas import NULLABLE_COLUMNS, WAREHOUSE_SCHEMAS
+    parts = []
+    for t, schema in WAREHOUSE_SCHEMAS.items():
+        for c in schema.fieldNames():
+            if c not in NULLABLE_COLUMNS.get(t, ()):
+                parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                             f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows "
+                             f"FROM {t}")
+    return f"SELECT * FROM ({_union(parts)}) WHERE null_rows > 0"
+
+
+def _foreign_key_body() -> str:
+    from rollcall.schemas import FOREIGN_KEYS
+    return _union([f"SELECT attendance_id, '{k}' AS column_name, CAST({k} AS BIGINT) AS key_value "
+                   f"FROM fact_attendance WHERE {k} IS NULL OR {k} NOT IN (SELECT {k} FROM {d})"
+                   for k, d in FOREIGN_KEYS.items()])
+
+
+def _lengths_body() -> str:
+    from rollcall.schemas import PRIMARY_KEYS, TEXT_LENGTHS
+    return _union([f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+                   f"CAST({PRIMARY_KEYS[t]} AS BIGINT) AS row_id, CAST(length({c}) AS INTEGER) "
+                   f"AS length FROM {t} WHERE length({c}) > {n}"
+                   for t, cols in TEXT_LENGTHS.items() for c, n in cols.items()])
+
+
+AUDIT_PRIMARY_KEY = STAR_CTES + _primary_key_body()
+AUDIT_NOT_NULL = STAR_CTES + _not_null_body()
+AUDIT_FOREIGN_KEYS = STAR_CTES + _foreign_key_body()
+AUDIT_LENGTHS = STAR_CTES + _lengths_body()
+
+ATTENDANCE_ETL_RUN = STAR_CTES + f"""
+, findings AS (
+  SELECT (SELECT count(*) FROM ({_primary_key_body()}))
+       + (SELECT count(*) FROM ({_not_null_body()}))
+       + (SELECT count(*) FROM ({_foreign_key_body()}))
+       + (SELECT count(*) FROM ({_lengths_body()})) AS n)
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, (SELECT n = 0 FROM findings) AS published
+FROM (SELECT 'dim_employee' AS table_name, count(*) AS row_count FROM dim_employee
+      UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+      UNION ALL SELECT 'dim_shift', count(*) FROM dim_shift
+      UNION ALL SELECT 'dim_department', count(*) FROM dim_department
+      UNION ALL SELECT 'fact_attendance', count(*) FROM fact_attendance)"""
+
+# ------------------------------------------------------- top-20 validation
+_TOP = f"""
+, top AS (
+  SELECT *, row_number() OVER (ORDER BY total_late_min DESC NULLS LAST, employee_code NULLS LAST,
+           employee_name NULLS LAST, department NULLS LAST, job_title NULLS LAST) AS pos
+  FROM (SELECT employee_code, employee_name, employee_department AS department, job_title,
+        {_EMPLOYEE_MEASURES}
+        FROM facts GROUP BY employee_code, employee_name, employee_department, job_title)
+  QUALIFY pos <= 20),
+names AS (
+  SELECT employee_name FROM top WHERE employee_name IS NOT NULL AND department IS NOT NULL
+  GROUP BY employee_name HAVING count(DISTINCT department) >= 2),
+verified AS (
+  SELECT DISTINCT employee_code, employee_name, department FROM dim_employee
+  WHERE employee_id IN (SELECT employee_id FROM fact_attendance)
+    AND employee_name IN (SELECT employee_name FROM names)),
+fix AS (
+  SELECT employee_name, department AS fixed FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_name
+                                 ORDER BY employee_code, department IS NULL, department) AS rn
+    FROM verified) WHERE rn = 1),
+repaired AS (
+  SELECT t.employee_code, t.employee_name,
+         CASE WHEN f.employee_name IS NOT NULL THEN f.fixed ELSE t.department END AS department,
+         t.job_title, t.scheduled_days, t.on_time, t.late, t.absent, t.total_late_min,
+         t.avg_late_min, t.overtime_hours, t.pos
+  FROM top t LEFT JOIN fix f ON t.employee_name = f.employee_name),
+labelled AS (
+  SELECT *, CASE WHEN (SELECT count(*) > count(DISTINCT employee_name) FROM top
+                       WHERE employee_name IS NOT NULL)
+                 THEN employee_name || ' (' || employee_code || ')'
+                 ELSE employee_name END AS display_name
+  FROM repaired)
+"""
+
+VERIFY_EMPLOYEES = STAR_CTES + _TOP + "SELECT * FROM verified"
+RECONCILE_DEPARTMENTS = STAR_CTES + _TOP + """
+SELECT employee_code, employee_name, department, job_title, scheduled_days, on_time, late, absent,
+       total_late_min, avg_late_min, overtime_hours FROM repaired ORDER BY pos"""
+DISPLAY_NAMES = STAR_CTES + _TOP + """
+SELECT employee_code, employee_name,
+       CASE WHEN (SELECT count(*) > count(DISTINCT employee_name) FROM top
+                  WHERE employee_name IS NOT NULL)
+            THEN employee_name || ' (' || employee_code || ')' ELSE employee_name END
+         AS display_name
+FROM top ORDER BY pos"""
+LATENESS_LEADERBOARD = STAR_CTES + _TOP + """
+SELECT display_name, total_late_min, department, employee_code, job_title, scheduled_days,
+       avg_late_min, overtime_hours
+FROM labelled ORDER BY total_late_min DESC NULLS LAST, employee_code"""
+
+# ------------------------------------------------------------ streaming results
+STREAM_EMPLOYEE_LATENESS = STAR_CTES + f"""
+SELECT employee_code, CAST(count(*) AS BIGINT) AS records, {_count('terlambat')} AS late,
+       CAST(sum(late_min) AS BIGINT) AS total_late_min
+FROM facts GROUP BY employee_code"""
+
+LATE_RECORD_QUARANTINE = STAR_CTES + """
+SELECT src_ord, employee_code, work_date, received_at,
+       CAST(date_diff('day', work_date, CAST(received_at AS DATE)) AS INTEGER) AS days_late
+FROM valid WHERE date_diff('day', work_date, CAST(received_at AS DATE)) >= 8"""
+
+STREAM_DEDUPE_RECORDS = f"""
+SELECT * FROM attendance WHERE src_ord NOT IN (SELECT src_ord FROM ({FLAG_RESENT_RECORDS}))"""
+
+# ------------------------------------------------------------------ job summaries
+_CHART_COUNTS = f"""
+SELECT 'monthly_trend' AS dataset, CAST(count(*) AS BIGINT) AS row_count FROM ({MONTHLY_SUMMARY})
+UNION ALL SELECT 'status_distribution', CAST(4 * count(DISTINCT department) AS BIGINT)
+  FROM ({MONTHLY_SUMMARY})
+UNION ALL SELECT 'shift_lateness', CAST(count(*) AS BIGINT) FROM ({SHIFT_STATS})
+UNION ALL SELECT 'lateness_leaderboard', CAST(count(*) AS BIGINT) FROM ({EMPLOYEE_STATS})
+UNION ALL SELECT 'weekday_heatmap', CAST(count(DISTINCT day_name) AS BIGINT) FROM ({DAILY_ATTENDANCE})"""
+
+DASHBOARD_REPORT_RUN = _CHART_COUNTS
+EXPORT_CHART_DATASETS = f"""
+SELECT dataset, 'parquet' AS format, row_count FROM ({_CHART_COUNTS})"""

@@ -20,10 +20,13 @@ COMPARED = [
     "audit_invalid_times", "dropped_records", "flag_resent_records", "employees_with_facts",
     "employees_without_facts", "calendar_range", "workday_calendar", "expected_roster",
     "missing_attendance", "monthly_trend", "shift_lateness", "status_distribution",
-    "weekday_heatmap_long",
+    "weekday_heatmap_long", "audit_primary_key", "audit_not_null", "audit_foreign_keys",
+    "audit_lengths", "verify_employees", "reconcile_departments", "display_names",
+    "lateness_leaderboard", "stream_employee_lateness", "late_record_quarantine",
+    "stream_dedupe_records",
 ]
 ORDERED = {"monthly_summary", "daily_attendance", "employee_stats", "shift_stats",
-           "monthly_trend", "shift_lateness"}
+           "monthly_trend", "shift_lateness", "reconcile_departments", "display_names"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
