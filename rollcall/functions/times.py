@@ -86,6 +86,24 @@ def nearest_minutes_after(actual: Column | str, scheduled: Column | str) -> Colu
     return clamp_at_zero(d)
 
 
+def offset_date(as_of: Column | str, days: int | Column) -> Column:
+    """The date ``days`` before ``as_of`` (a DATE or timestamp; time of day dropped)."""
+    d = F.lit(days) if isinstance(days, int) else days
+    return F.date_sub(_col(as_of).cast("date"), d)
+
+
+def combine_date_clock(d: Column | str, minutes: Column | str) -> Column:
+    """A TIMESTAMP_NTZ at ``minutes`` past midnight of date ``d``; NULL if either is NULL."""
+    return F.timestamp_add("MINUTE", _col(minutes), _col(d).cast("timestamp_ntz"))
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Whole minutes from ``start`` to ``end`` (timestamps), rounded down."""
+    seconds = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
+    return F.call_function("div", seconds - F.pmod(seconds, F.lit(60_000_000)),
+                           F.lit(60_000_000)).cast("long")
+
+
 def day_name(d: Column | str) -> Column:
     """Full English day name, such as Monday."""
     return F.date_format(_col(d), "EEEE")

@@ -35,14 +35,17 @@ def build_session(master: str = "local[*]", app_name: str = "rollcall",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is read as given.
-    Only when it is unset (a local session) is a fresh local folder created and
-    registered, so jobs that cut lineage or stage output still have a home.
+    On a cluster this setting points at shared storage and is read as given;
+    a cluster session without it is an error, since a machine-local folder is
+    not visible to every executor. Only a local session without the setting
+    gets a fresh local folder, so jobs still have somewhere to stage output.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="rollcall-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

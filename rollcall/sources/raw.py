@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from rollcall.schemas import RAW_SCHEMAS
 
@@ -41,6 +41,19 @@ def read_raw(spark: SparkSession, source_dir: str, name: str,
     return df
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give a table delivered with other physical types the declared schema.
+
+    Columns are selected in declared order and cast to their declared type
+    (a hire date delivered as DATE becomes ISO text, a 64-bit minute count an
+    INT). A column the input lacks is an error, not a silent NULL.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The four raw inputs of the warehouse."""

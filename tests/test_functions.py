@@ -64,3 +64,36 @@ def test_same_day_and_nearest_minutes(spark):
 def test_status_compares_lower_case_without_trimming(spark):
     df = spark.createDataFrame([("HADIR",), ("Hadir ",), ("hadir",), (None,)], "status string")
     assert df.agg(count_status("status", "hadir")).first()[0] == 2
+
+
+def test_date_offsets_and_timestamps(spark):
+    import datetime as dt
+    from rollcall.functions import combine_date_clock, minutes_between, offset_date
+    df = spark.createDataFrame([(dt.date(2025, 6, 21), 1270, dt.date(2025, 6, 22), 5)],
+                               "d date, m int, e date, late int")
+    row = df.select(
+        offset_date("d", 30).alias("start"),
+        combine_date_clock("d", "m").alias("at"),
+        minutes_between(combine_date_clock("d", "m"),
+                        combine_date_clock("e", "late")).alias("gap"),
+        minutes_between(combine_date_clock("e", "late"),
+                        combine_date_clock("d", "m")).alias("back")).first()
+    assert row["start"] == dt.date(2025, 5, 22)
+    assert row["at"] == dt.datetime(2025, 6, 21, 21, 10)
+    assert row["gap"] == 175 and row["back"] == -175
+
+
+def test_conform_casts_to_declared_types(spark):
+    import datetime as dt
+    import pytest
+    from rollcall.schemas import RAW_EMPLOYEES
+    from rollcall.sources.raw import conform
+    df = spark.createDataFrame([(7, "E1", "N", "D", "T", "X", dt.date(2024, 1, 2))],
+                               "src_ord int, employee_code string, employee_name string, "
+                               "department string, job_title string, employment_type string, "
+                               "hire_date date")
+    out = conform(df, RAW_EMPLOYEES)
+    assert out.schema.simpleString() == RAW_EMPLOYEES.simpleString()
+    assert out.first()["hire_date"] == "2024-01-02"
+    with pytest.raises(ValueError):
+        conform(df.drop("job_title"), RAW_EMPLOYEES)
