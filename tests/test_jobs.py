@@ -108,3 +108,15 @@ def test_restatement_equals_full_recompute(spark, workdir):
     full = reports.monthly_summary(build_star(raw).facts)
     assert rows_of(final) == rows_of(full)
     assert [r for r in rows_of(final) if r[0].startswith("May")] == may_before
+
+
+def test_command_line_load_and_report(spark, workdir):
+    from rollcall.__main__ import main
+    source = write_source(golden_tables(spark), f"{workdir}/raw")
+    assert main(["load", source, f"{workdir}/wh"]) == 0
+    assert main(["report", f"{workdir}/wh", f"{workdir}/charts", "--format", "csv"]) == 0
+    trend = spark.read.option("header", True).csv(f"{workdir}/charts/monthly_trend")
+    assert trend.count() == 4
+    broken = [(1, " emp0001 ", None, "it", "Staff", "Permanent", "2024-01-15")] + EMPLOYEES[1:]
+    bad = write_source(golden_tables(spark, employees=broken), f"{workdir}/bad")
+    assert main(["run", bad, f"{workdir}/wh2", f"{workdir}/charts2"]) == 2
