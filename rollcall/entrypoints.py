@@ -26,100 +26,124 @@ def load_star(spark: SparkSession, source_dir: str, normalize_keys: bool = False
 
 # ------------------------------------------------------------ warehouse tables
 def parse_attendance_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clock records with a real work date, clocks as minutes, masked unless attended."""
     return star_ops.parse_attendance_records(read_raw(spark, source_dir, "attendance"))
 
 
 def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee dimension: every employee record, normalized, keyed 1..N."""
     return star_ops.dim_employee(read_raw(spark, source_dir, "employees"))
 
 
 def dim_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shift dimension: every shift record with times as minutes, keyed 1..N."""
     return star_ops.dim_shift(read_raw(spark, source_dir, "shifts"))
 
 
 def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Department dimension: every department record, normalized, keyed 1..N."""
     return star_ops.dim_department(read_raw(spark, source_dir, "departments"))
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension: each valid work date once, numbered by first appearance."""
     return star_ops.dim_date(read_raw(spark, source_dir, "attendance"))
 
 
 def fact_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance facts resolved to the four dimension keys."""
     return load_star(spark, source_dir).fact_attendance
 
 
 def fact_attendance_normalized_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance facts with the clock's own codes normalized before matching."""
     return load_star(spark, source_dir, normalize_keys=True).fact_attendance
 
 
 # -------------------------------------------------------------------- reports
 def monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status counts, mean minutes and attendance rate per month and department."""
     return reports.monthly_summary(load_star(spark, source_dir).facts)
 
 
 def daily_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time and late counts, mean lateness and rate per day and department."""
     return reports.daily_attendance(load_star(spark, source_dir).facts)
 
 
 def employee_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 employees with the most late minutes."""
     return reports.employee_stats(load_star(spark, source_dir).facts)
 
 
 def employee_stats_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day counts, lateness and overtime hours for every employee."""
     return reports.employee_stats_all(load_star(spark, source_dir).facts)
 
 
 def shift_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, mean minutes and attendance rate per shift."""
     return reports.shift_stats(load_star(spark, source_dir).facts)
 
 
 def quarterly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly summary's measures per quarter and department."""
     return reports.quarterly_summary(load_star(spark, source_dir).facts)
 
 
 def employee_monthly_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status counts, late minutes and overtime hours per employee and month."""
     return reports.employee_monthly_stats(load_star(spark, source_dir).facts)
 
 
 def monthly_overtime_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overtime volume per department and month."""
     return reports.monthly_overtime_by_department(load_star(spark, source_dir).facts)
 
 
 def attendance_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, mean lateness and attendance rate per site and month."""
     return reports.attendance_by_location(load_star(spark, source_dir).facts)
 
 
 def attendance_by_employment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status counts, minutes and rate per employment type and job title."""
     return reports.attendance_by_employment_type(load_star(spark, source_dir).facts)
 
 
 def weekend_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance on Saturdays and Sundays per department."""
     return reports.weekend_attendance(load_star(spark, source_dir).facts)
 
 
 def department_shift_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance, lateness and overtime per department and shift."""
     return reports.department_shift_mix(load_star(spark, source_dir).facts)
 
 
 # --------------------------------------------------------------------- charts
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data: monthly attendance rate per department."""
     return charts.monthly_trend(monthly_summary(spark, source_dir))
 
 
 def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data: status counts per department, one row per status."""
     return charts.status_distribution(monthly_summary(spark, source_dir))
 
 
 def shift_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data: mean lateness per shift."""
     return charts.shift_lateness(shift_stats(spark, source_dir))
 
 
 def weekday_heatmap_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data: mean daily attendance rate per weekday and department, long form."""
     return charts.weekday_heatmap_long(daily_attendance(spark, source_dir))
 
 
 def weekday_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data: weekday by department matrix of mean daily attendance rates."""
     star = load_star(spark, source_dir)
     return charts.weekday_heatmap(reports.daily_attendance(star.facts),
                                   department_names(star))
@@ -133,105 +157,128 @@ def department_names(star: Star) -> list[str]:
 
 
 def lateness_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data: the top-20 lateness list, repaired and labelled."""
     star = load_star(spark, source_dir)
     return validation.lateness_leaderboard(star, reports.employee_stats(star.facts))
 
 
 # ----------------------------------------------------------- top-20 validation
 def verify_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual employees behind names that show several departments on the top list."""
     star = load_star(spark, source_dir)
     return validation.verify_employees(star, reports.employee_stats(star.facts))
 
 
 def reconcile_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The top list with one department per shared name."""
     star = load_star(spark, source_dir)
     top = reports.employee_stats(star.facts)
     return validation.reconcile_departments(top, validation.verify_employees(star, top))
 
 
 def display_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unambiguous display labels for the top list."""
     top = employee_stats(spark, source_dir)
     return validation.display_names(top).select("employee_code", "employee_name",
                                                 "display_name")
 
 
 def employees_with_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct code, name and department of employees with attendance facts."""
     return validation.employees_with_facts(load_star(spark, source_dir))
 
 
 def employees_without_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee records no attendance fact refers to."""
     return validation.employees_without_facts(load_star(spark, source_dir))
 
 
 # ----------------------------------------------------------------- clock rules
 def lateness_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes late per fact under the same-day and nearest-time rules."""
     return clock.lateness_minutes(load_star(spark, source_dir))
 
 
 def overtime_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes of overtime per fact under both rules."""
     return clock.overtime_minutes(load_star(spark, source_dir))
 
 
 def clock_rule_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts where the two minute rules disagree."""
     return clock.clock_rule_disagreements(load_star(spark, source_dir))
 
 
 def audit_minutes_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts whose delivered minutes differ from the clocks."""
     return clock.audit_minutes_mismatch(load_star(spark, source_dir))
 
 
 def audit_checkout_before_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts that clock out before clocking in, flagged when overnight."""
     return clock.audit_checkout_before_checkin(load_star(spark, source_dir))
 
 
 # ---------------------------------------------------------------------- audits
 def audit_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse surrogate keys that are NULL or repeated."""
     return quality.audit_primary_key(load_star(spark, source_dir).tables())
 
 
 def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Required warehouse columns holding NULLs."""
     return quality.audit_not_null(load_star(spark, source_dir).tables())
 
 
 def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys with no matching dimension row."""
     return quality.audit_foreign_keys(load_star(spark, source_dir).tables())
 
 
 def audit_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse text longer than its declared length."""
     return quality.audit_lengths(load_star(spark, source_dir).tables())
 
 
 def audit_dimension_key_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys held by more than one dimension row."""
     return quality.audit_dimension_key_repeats(load_star(spark, source_dir))
 
 
 def audit_duplicate_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee codes held by more than one employee record."""
     return quality.audit_duplicate_codes(dim_employee(spark, source_dir))
 
 
 def audit_department_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee names carried under several departments."""
     return quality.audit_department_conflicts(dim_employee(spark, source_dir))
 
 
 def audit_unknown_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered statuses outside the known four, with counts."""
     return quality.audit_unknown_status(read_raw(spark, source_dir, "attendance"))
 
 
 def audit_invalid_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attended records with missing, malformed or reversed clocks."""
     return quality.audit_invalid_times(read_raw(spark, source_dir, "attendance"),
                                        dim_shift(spark, source_dir))
 
 
 def audit_repeated_employee_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee-days with more than one fact."""
     return quality.audit_repeated_employee_days(load_star(spark, source_dir))
 
 
 def dropped_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clock records that became no fact, with the reason."""
     raw = read_raw_tables(spark, source_dir)
     return quality.dropped_records(raw.attendance, build_star(raw))
 
 
 def flag_resent_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records repeating an earlier record's content."""
     return quality.flag_resent_records(read_raw(spark, source_dir, "attendance"))
 
 
@@ -241,28 +288,34 @@ def _bounds(spark: SparkSession, source_dir: str):
 
 
 def calendar_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day between the first and last valid work date."""
     return calendar.calendar_range(spark, *_bounds(spark, source_dir))
 
 
 def workday_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monday-to-Friday days between the first and last valid work date."""
     return calendar.workday_calendar(spark, *_bounds(spark, source_dir))
 
 
 def expected_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every employee code paired with every workday of the period."""
     return calendar.expected_roster(load_star(spark, source_dir), *_bounds(spark, source_dir))
 
 
 def missing_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected employee workdays with no attendance fact."""
     return calendar.missing_attendance(load_star(spark, source_dir),
                                        *_bounds(spark, source_dir))
 
 
 # ------------------------------------------------------------- approximations
 def approx_distinct_employees_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct employees with facts per day and department."""
     return approx.approx_distinct_employees_daily(load_star(spark, source_dir).facts)
 
 
 def approx_late_minutes_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of positive lateness per department."""
     return approx.approx_late_minutes_quantiles(load_star(spark, source_dir).facts)
 
 
@@ -280,11 +333,13 @@ def attendance_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reporting job on the star built from the raw tables."""
     return jobs.dashboard_report_run(spark, load_star(spark, source_dir),
                                      scratch_dir(spark, "dashboard"))
 
 
 def export_chart_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five chart datasets written as Parquet."""
     return jobs.export_chart_datasets(spark, load_star(spark, source_dir),
                                       scratch_dir(spark, "charts"), "parquet")
 
@@ -322,31 +377,37 @@ def _live(spark: SparkSession, source_dir: str, report, order) -> DataFrame:
 
 
 def stream_daily_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily report kept current by a stream of clock records."""
     return _live(spark, source_dir, reports.daily_attendance, ["work_date", "department"])
 
 
 def stream_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly summary kept current by a stream of clock records."""
     return _live(spark, source_dir, reports.monthly_summary,
                  ["year", "month_name", "department"])
 
 
 def stream_employee_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running record, late and late-minute counts per employee code."""
     return _live(spark, source_dir, stream_jobs.employee_lateness, ["employee_code"])
 
 
 def late_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clock records arriving a week or more after their work date."""
     work = scratch_dir(spark, "quarantine")
     return stream_jobs.late_record_quarantine(spark, _stream(spark, source_dir),
                                               f"{work}/checkpoint", f"{work}/output")
 
 
 def stream_dedupe_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clock record once, resent copies dropped, as records stream in."""
     work = scratch_dir(spark, "dedupe")
     return stream_jobs.stream_dedupe_records(spark, _stream(spark, source_dir),
                                              f"{work}/checkpoint", f"{work}/output")
 
 
 def attendance_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts appended as clock records stream in; the final fact table."""
     work = scratch_dir(spark, "append")
     facts, _ = stream_jobs.attendance_incremental_append(
         spark, _stream(spark, source_dir), _static_dims(spark, source_dir),
