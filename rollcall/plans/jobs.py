@@ -16,7 +16,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from rollcall.operators import quality
-from rollcall.operators.star import Star, build_star, star_from_tables
+from rollcall.operators.star import (FACT_COLUMNS, Star, build_star, number_facts,
+                                     resolve_facts, star_from_tables)
 from rollcall.plans import charts, reports, validation
 from rollcall.sources import warehouse
 from rollcall.sources.raw import read_raw_tables
@@ -71,10 +72,20 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     published run stays the newest readable one, and (``strict``) a
     :class:`LoadAuditError` listing the findings is raised.
     """
-    star = build_star(read_raw_tables(spark, source_dir))
+    raw = read_raw_tables(spark, source_dir)
+    star = build_star(raw)
     folder = warehouse.run_folder(warehouse_dir, warehouse.new_run_id())
     try:
-        warehouse.write_tables(star.tables(), folder)
+        # Dimensions first; the fact is then built from the written copies, so
+        # their windows are not recomputed and the date table is not
+        # re-aggregated from the raw feed.
+        dims = {n: t for n, t in star.tables().items() if n != "fact_attendance"}
+        warehouse.write_tables(dims, folder)
+        written_dims = warehouse.read_tables(spark, folder, list(dims))
+        resolved = resolve_facts(raw.attendance, written_dims["dim_employee"],
+                                 written_dims["dim_shift"], written_dims["dim_department"])
+        fact = number_facts(resolved, written_dims["dim_date"]).select(*FACT_COLUMNS)
+        warehouse.write_tables({"fact_attendance": fact}, folder)
     except Exception:
         warehouse.remove_own_folder(spark, folder)
         raise
@@ -86,7 +97,7 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     for name, audit in audit_warehouse(written).items():
         rows = audit.limit(QUOTED_FINDINGS + 1).collect()
         if rows:
-            findings[name] = audit.count()
+            findings[name] = len(rows) if len(rows) <= QUOTED_FINDINGS else audit.count()
             quoted.append(f"{name}: {findings[name]} finding(s), e.g. "
                           + "; ".join(str(r.asDict()) for r in rows[:QUOTED_FINDINGS]))
     published = not findings

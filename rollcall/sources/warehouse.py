@@ -75,10 +75,12 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
-def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The five warehouse tables of a run folder, with their declared schemas."""
-    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}")
-            for name, schema in WAREHOUSE_SCHEMAS.items()}
+def read_tables(spark: SparkSession, folder: str,
+                names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Warehouse tables of a run folder (all five by default), with their
+    declared schemas."""
+    return {name: spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{folder}/{name}")
+            for name in (names or list(WAREHOUSE_SCHEMAS))}
 
 
 def read_published(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
