@@ -16,8 +16,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-#: Records per numbering bucket. Bounds the rows one window task sorts.
-DEFAULT_BUCKET_WIDTH = 1 << 20
+#: Records per numbering bucket. Bounds the rows one window task sorts (about
+#: 65 thousand records) while keeping the globally ordered table of bucket
+#: sizes small: one row per 65,536 record numbers, about 1.5 million rows for
+#: 10^11 records.
+DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
 def with_dense_key(df: DataFrame, key: str, order_by: Sequence[str],
