@@ -14,13 +14,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_text(c: Column | str) -> Column:
+def normalize_text(c: Column | str, null_token: str | None = None) -> Column:
     """Upper-case (full Unicode, so 'ß' becomes 'SS') and strip edge whitespace.
 
     Inner spaces stay and NULL stays NULL, so required-value audits still see
-    missing values.
+    missing values. ``null_token`` (for example "NONE", what a text cast of a
+    missing value used to give) replaces NULL for consumers that need text.
     """
-    return F.upper(F.regexp_replace(_col(c), _EDGE_WHITESPACE, ""))
+    out = F.upper(F.regexp_replace(_col(c), _EDGE_WHITESPACE, ""))
+    return out if null_token is None else F.coalesce(out, F.lit(null_token))
 
 
 def format_code(n: Column | str, prefix: str = "EMP", width: int = 4) -> Column:

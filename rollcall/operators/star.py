@@ -54,11 +54,15 @@ def parse_attendance_records(attendance: DataFrame) -> DataFrame:
 
 
 # -------------------------------------------------------------- dimensions
-def dim_employee(employees: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Every raw employee record, normalized, with a strict hire date and a dense key."""
+def dim_employee(employees: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                 null_token: str | None = None) -> DataFrame:
+    """Every raw employee record, normalized, with a strict hire date and a dense key.
+
+    Missing text stays NULL unless ``null_token`` names a replacement.
+    """
     cleaned = employees.select(
         "src_ord",
-        *[normalize_text(c).alias(c) for c in
+        *[normalize_text(c, null_token).alias(c) for c in
           ("employee_code", "employee_name", "department", "job_title", "employment_type")],
         parse_date("hire_date").alias("hire_date"),
     )

@@ -27,16 +27,19 @@ EMPLOYEE_MEASURES = ["scheduled_days", "on_time", "late", "absent", "total_late_
 EMPLOYEE_KEYS = ["employee_code", "employee_name", "department", "job_title"]
 
 
-def monthly_summary(facts: DataFrame) -> DataFrame:
+def monthly_summary(facts: DataFrame, chronological: bool = False) -> DataFrame:
     """Status counts, mean minutes and attendance rate per year, month and department.
 
     Months sort by name within a year (April before January), as the monthly
-    trend chart has always shown them.
+    trend chart has always shown them; ``chronological`` sorts January to
+    December instead.
     """
     out = summarize(facts, ["month_name", "year", "department"], ALL_STATUS_MEASURES)
     out = out.select(concat_label(F.col("month_name"), F.lit(" "),
                                   F.col("year").cast("string")).alias("month_label"), "*")
-    return out.orderBy("year", "month_name", "department")
+    month = (F.month(F.to_date(F.concat_ws(" ", F.lit("1"), F.col("month_name"), F.lit("2000")),
+                               "d MMMM yyyy")) if chronological else F.col("month_name"))
+    return out.orderBy("year", month, "department")
 
 
 def daily_attendance(facts: DataFrame) -> DataFrame:

@@ -153,3 +153,16 @@ def test_no_attendance_gives_empty_reports(spark):
     assert reports.monthly_summary(star.facts).count() == 0
     wide = charts.weekday_heatmap(reports.daily_attendance(star.facts), ["IT", "FINANCE"])
     assert wide.columns == ["day_name", "FINANCE", "IT"] and wide.count() == 0
+
+
+def test_chronological_months_and_null_token(spark, star):
+    from rollcall.operators.star import dim_employee
+    months = [r[0] for r in reports.monthly_summary(star.facts, chronological=True)
+              .select("month_label").collect()]
+    assert months == ["May 2025", "May 2025", "June 2025", "June 2025"]
+    from tests.fixtures import EMPLOYEES
+    rows = [(6, "EMP0006", None, None, "Staff", "Contract", None)]
+    emp = golden_tables(spark, employees=EMPLOYEES + rows).employees
+    last = dim_employee(emp, null_token="NONE").orderBy("employee_id").collect()[-1]
+    assert (last["employee_name"], last["department"], last["hire_date"]) == ("NONE", "NONE", None)
+    assert dim_employee(emp).orderBy("employee_id").collect()[-1]["employee_name"] is None
