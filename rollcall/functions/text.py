@@ -18,8 +18,8 @@ def normalize_text(c: Column | str, null_token: str | None = None) -> Column:
     """Upper-case (full Unicode, so 'ß' becomes 'SS') and strip edge whitespace.
 
     Inner spaces stay and NULL stays NULL, so required-value audits still see
-    missing values. ``null_token`` (for example "NONE", what a text cast of a
-    missing value used to give) replaces NULL for consumers that need text.
+    missing values. ``null_token`` (for example "NONE") replaces NULL for
+    consumers that expect text in every row.
     """
     out = F.upper(F.regexp_replace(_col(c), _EDGE_WHITESPACE, ""))
     return out if null_token is None else F.coalesce(out, F.lit(null_token))

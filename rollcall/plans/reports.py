@@ -30,9 +30,8 @@ EMPLOYEE_KEYS = ["employee_code", "employee_name", "department", "job_title"]
 def monthly_summary(facts: DataFrame, chronological: bool = False) -> DataFrame:
     """Status counts, mean minutes and attendance rate per year, month and department.
 
-    Months sort by name within a year (April before January), as the monthly
-    trend chart has always shown them; ``chronological`` sorts January to
-    December instead.
+    Months sort by name within a year (April before January), the order the
+    monthly trend chart uses; ``chronological`` sorts January to December.
     """
     out = summarize(facts, ["month_name", "year", "department"], ALL_STATUS_MEASURES)
     out = out.select(concat_label(F.col("month_name"), F.lit(" "),
