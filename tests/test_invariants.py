@@ -124,3 +124,11 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, folder):
     assert "EvalPython" not in plan
     scan = [line for line in plan.splitlines() if "attendance.parquet" in line]
     assert scan and all("received_at" not in line for line in scan)
+
+
+def test_fact_numbering_is_partitioned(spark, folder):
+    import re
+    plan = q.fact_attendance(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    specs = re.findall(r"row_number\(\) windowspecdefinition\((\w+)", plan)
+    assert specs and all(s.startswith("_key_bucket") for s in specs)
+    assert "EvalPython" not in plan
