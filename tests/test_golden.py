@@ -166,3 +166,20 @@ def test_chronological_months_and_null_token(spark, star):
     last = dim_employee(emp, null_token="NONE").orderBy("employee_id").collect()[-1]
     assert (last["employee_name"], last["department"], last["hire_date"]) == ("NONE", "NONE", None)
     assert dim_employee(emp).orderBy("employee_id").collect()[-1]["employee_name"] is None
+
+
+def test_invalid_times_audit(spark, star):
+    from tests.fixtures import ATTENDANCE
+    raw = golden_tables(spark)
+    assert quality.audit_invalid_times(raw.attendance, star.dim_shift).count() == 0
+    broken = [ATTENDANCE[0][:6] + ("25:00",) + ATTENDANCE[0][7:]] + ATTENDANCE[1:]
+    bad = golden_tables(spark, attendance=broken)
+    got = rows_of(quality.audit_invalid_times(bad.attendance, star.dim_shift)
+                  .select("src_ord", "clock_out", "reason"))
+    assert got == [(1, "25:00", "malformed")]
+    # A day shift clocked out before it was clocked in is reversed; a night
+    # shift doing the same is expected and not flagged.
+    swapped = [ATTENDANCE[0][:5] + ("16:45", "08:00") + ATTENDANCE[0][7:]] + ATTENDANCE[1:]
+    got = rows_of(quality.audit_invalid_times(golden_tables(spark, attendance=swapped).attendance,
+                                              star.dim_shift).select("src_ord", "reason"))
+    assert got == [(1, "reversed")]
