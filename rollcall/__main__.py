@@ -32,7 +32,7 @@ from rollcall.sources.raw import read_raw_tables
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("rollcall")
+    builder = SparkSession.builder.appName("rollcall").config("spark.ui.enabled", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -98,9 +98,14 @@ def combine_date_clock(d: Column | str, minutes: Column | str) -> Column:
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """Whole minutes from ``start`` to ``end`` (timestamps), rounded down."""
-    seconds = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))
-    return F.call_function("div", seconds - F.pmod(seconds, F.lit(60_000_000)),
+    """Whole minutes from ``start`` to ``end``, rounded down.
+
+    Both are read as zone-free timestamps, so a daylight-saving change in the
+    session time zone cannot shift the result.
+    """
+    micros = F.timestamp_diff("MICROSECOND", _col(start).cast("timestamp_ntz"),
+                              _col(end).cast("timestamp_ntz"))
+    return F.call_function("div", micros - F.pmod(micros, F.lit(60_000_000)),
                            F.lit(60_000_000)).cast("long")
 
 
