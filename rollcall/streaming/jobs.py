@@ -31,6 +31,7 @@ from rollcall.streaming.feed import (BATCH_COLUMN, read_all_batches, read_batche
                                      run_to_end, write_batch_partition)
 
 SNAPSHOTS = "snapshots"
+SLICE_COLUMN = "work_month"
 
 
 # ---------------------------------------------------------------- live reports
@@ -111,23 +112,43 @@ def late_record_quarantine(spark: SparkSession, stream: DataFrame, checkpoint_di
 
 
 # ---------------------------------------------------------------- resent copies
+def _month_slice(work_date: str = "work_date") -> F.Column:
+    # A copy has the same work_date text as its first record, so both fall in
+    # the same slice. Slices are year-month prefixes plus one for malformed
+    # dates, so there are at most as many as calendar months.
+    prefix = F.substring(F.col(work_date), 1, 7)
+    return F.when(prefix.rlike("^[0-9]{4}-[0-9]{2}$"), prefix).otherwise(F.lit("other"))
+
+
 def stream_dedupe_records(spark: SparkSession, stream: DataFrame, checkpoint_dir: str,
                           output_dir: str) -> DataFrame:
     """Pass each record on once: drop any whose content an earlier record had.
 
     Within a micro-batch the lowest ``src_ord`` per content wins (an
     aggregation, partial per task); across batches the stored first copies are
-    the state, so a copy arriving days later is still dropped.
+    the state, so a copy arriving days later is still dropped. The stored
+    copies are partitioned by work month, and a batch is checked only against
+    the months it touches, so its cost follows those months, not the whole
+    history.
     """
     columns = RAW_ATTENDANCE.fieldNames()
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.groupBy(*RESENT_CONTENT)
                   .agg(F.min_by(F.struct(*columns), F.col("src_ord")).alias("_r"))
-                  .select("_r.*"))
-        seen = read_batches_before(spark, output_dir, RAW_ATTENDANCE, batch_id)
-        on = [firsts[c].eqNullSafe(seen[c]) for c in RESENT_CONTENT]
-        write_batch_partition(firsts.join(seen, on, "left_anti"), output_dir, batch_id)
+                  .select("_r.*").withColumn(SLICE_COLUMN, _month_slice()))
+        seen = spark.createDataFrame([], RAW_ATTENDANCE).withColumn(SLICE_COLUMN, F.lit("x"))
+        if warehouse.path_exists(spark, output_dir):
+            slices = [r[0] for r in firsts.select(SLICE_COLUMN).distinct().collect()]
+            seen = (spark.read.parquet(output_dir)
+                    .where((F.col(BATCH_COLUMN) < batch_id) & F.col(SLICE_COLUMN).isin(slices))
+                    .select(*columns, SLICE_COLUMN))
+        on = [firsts[SLICE_COLUMN] == seen[SLICE_COLUMN]] + [
+            firsts[c].eqNullSafe(seen[c]) for c in RESENT_CONTENT]
+        new = firsts.join(seen, on, "left_anti")
+        (new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COLUMN, SLICE_COLUMN).parquet(output_dir))
 
     query = (stream.writeStream.foreachBatch(keep_first)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
