@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.schemas import RAW_ATTENDANCE
@@ -53,23 +53,42 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_batch_partition(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of ``folder``,
-    replacing that partition only (a replayed batch rewrites its own rows)."""
+def write_batch_partition(df: DataFrame, folder: str, batch_id: int,
+                          *sub_partitions: str) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of ``folder``
+    (optionally split further), replacing only the partitions it writes, so a
+    replayed batch rewrites its own rows."""
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(folder))
+     .partitionBy(BATCH_COLUMN, *sub_partitions).parquet(folder))
 
 
-def read_batches_before(spark: SparkSession, folder: str, schema, batch_id: int) -> DataFrame:
-    """Rows written by micro-batches before ``batch_id`` (committed ones)."""
+def read_stored(spark: SparkSession, folder: str, schema: T.StructType,
+                partitions: tuple[T.StructField, ...] = ()) -> DataFrame:
+    """All rows of a batch-partitioned folder, with ``batch_id`` and any
+    further partition columns. The explicit schema makes a folder without data
+    files (a batch that produced no rows) read as empty instead of failing."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()),
+                         *partitions])
     if not warehouse.path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(folder)
-    return stored.where(F.col(BATCH_COLUMN) < batch_id).select(*schema.fieldNames())
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(folder)
 
 
-def read_all_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    if not warehouse.path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(folder).select(*schema.fieldNames())
+def read_batches_before(spark: SparkSession, folder: str, schema: T.StructType,
+                        batch_id: int) -> DataFrame:
+    """Rows written by micro-batches before ``batch_id`` (committed ones)."""
+    return (read_stored(spark, folder, schema).where(F.col(BATCH_COLUMN) < batch_id)
+            .select(*schema.fieldNames()))
+
+
+def read_batch(spark: SparkSession, folder: str, schema: T.StructType,
+               batch_id: int) -> DataFrame:
+    """Rows written by micro-batch ``batch_id``."""
+    return (read_stored(spark, folder, schema).where(F.col(BATCH_COLUMN) == batch_id)
+            .select(*schema.fieldNames()))
+
+
+def read_all_batches(spark: SparkSession, folder: str, schema: T.StructType,
+                     partitions: tuple[T.StructField, ...] = ()) -> DataFrame:
+    return read_stored(spark, folder, schema, partitions).select(*schema.fieldNames())

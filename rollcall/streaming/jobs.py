@@ -27,11 +27,15 @@ from rollcall.schemas import DIM_DATE, FACT_ATTENDANCE, RAW_ATTENDANCE, STATUS_L
 from rollcall.functions.measures import count_status
 from rollcall.functions.times import calendar_attributes
 from rollcall.sources import warehouse
-from rollcall.streaming.feed import (BATCH_COLUMN, read_all_batches, read_batches_before,
-                                     run_to_end, write_batch_partition)
+from rollcall.streaming.feed import (BATCH_COLUMN, read_all_batches, read_batch,
+                                     read_batches_before, read_stored, run_to_end,
+                                     write_batch_partition)
 
 SNAPSHOTS = "snapshots"
+COUNTERS = T.StructType([T.StructField("last_date_id", T.LongType()),
+                         T.StructField("last_attendance_id", T.LongType())])
 SLICE_COLUMN = "work_month"
+SLICE_FIELD = T.StructField(SLICE_COLUMN, T.StringType())
 
 
 # ---------------------------------------------------------------- live reports
@@ -137,23 +141,19 @@ def stream_dedupe_records(spark: SparkSession, stream: DataFrame, checkpoint_dir
         firsts = (batch.groupBy(*RESENT_CONTENT)
                   .agg(F.min_by(F.struct(*columns), F.col("src_ord")).alias("_r"))
                   .select("_r.*").withColumn(SLICE_COLUMN, _month_slice()))
-        seen = spark.createDataFrame([], RAW_ATTENDANCE).withColumn(SLICE_COLUMN, F.lit("x"))
-        if warehouse.path_exists(spark, output_dir):
-            slices = [r[0] for r in firsts.select(SLICE_COLUMN).distinct().collect()]
-            seen = (spark.read.parquet(output_dir)
-                    .where((F.col(BATCH_COLUMN) < batch_id) & F.col(SLICE_COLUMN).isin(slices))
-                    .select(*columns, SLICE_COLUMN))
+        slices = [r[0] for r in firsts.select(SLICE_COLUMN).distinct().collect()]
+        seen = (read_stored(spark, output_dir, RAW_ATTENDANCE, (SLICE_FIELD,))
+                .where((F.col(BATCH_COLUMN) < batch_id) & F.col(SLICE_COLUMN).isin(slices))
+                .select(*columns, SLICE_COLUMN))
         on = [firsts[SLICE_COLUMN] == seen[SLICE_COLUMN]] + [
             firsts[c].eqNullSafe(seen[c]) for c in RESENT_CONTENT]
         new = firsts.join(seen, on, "left_anti")
-        (new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN, SLICE_COLUMN).parquet(output_dir))
+        write_batch_partition(new, output_dir, batch_id, SLICE_COLUMN)
 
     query = (stream.writeStream.foreachBatch(keep_first)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_to_end(query)
-    return read_all_batches(spark, output_dir, RAW_ATTENDANCE)
+    return read_all_batches(spark, output_dir, RAW_ATTENDANCE, (SLICE_FIELD,))
 
 
 # ----------------------------------------------------------- incremental load
@@ -170,31 +170,39 @@ def attendance_incremental_append(spark: SparkSession, stream: DataFrame,
     facts_dir = f"{output_dir.rstrip('/')}/fact_attendance"
     dates_dir = f"{output_dir.rstrip('/')}/dim_date"
 
+    counters_dir = f"{output_dir.rstrip('/')}/_counters"
+
+    def last_ids(batch_id: int) -> tuple[int, int]:
+        # One row per earlier micro-batch: the highest date and fact ids so far.
+        stored = read_batches_before(spark, counters_dir, COUNTERS, batch_id)
+        row = stored.agg(F.coalesce(F.max("last_date_id"), F.lit(0)).alias("d"),
+                         F.coalesce(F.max("last_attendance_id"), F.lit(0)).alias("a")).first()
+        return row["d"], row["a"]
+
     def append(batch: DataFrame, batch_id: int) -> None:
+        date_offset, fact_offset = last_ids(batch_id)
         stored_dates = read_batches_before(spark, dates_dir, DIM_DATE, batch_id)
-        stored_facts = read_batches_before(spark, facts_dir, FACT_ATTENDANCE, batch_id)
-        offsets = (stored_dates.agg(F.coalesce(F.max("date_id"), F.lit(0)).alias("d"))
-                   .first()["d"],
-                   stored_facts.agg(F.coalesce(F.max("attendance_id"), F.lit(0)).alias("a"))
-                   .first()["a"])
         first_seen = (valid_records(batch).groupBy("work_date")
                       .agg(F.min("src_ord").alias("first_src_ord"))
                       .join(stored_dates.select("work_date"), "work_date", "left_anti"))
         new_dates = (keys.with_dense_key(first_seen, "date_id", ["first_src_ord"],
                                          bucket_of="first_src_ord")
-                     .select((F.col("date_id") + offsets[0]).alias("date_id"), "work_date",
+                     .select((F.col("date_id") + date_offset).alias("date_id"), "work_date",
                              *calendar_attributes("work_date")))
         write_batch_partition(new_dates, dates_dir, batch_id)
-        dates = stored_dates.unionByName(
-            spark.read.parquet(dates_dir).where(F.col(BATCH_COLUMN) == batch_id)
-            .select(*DIM_DATE.fieldNames()))
+        dates = stored_dates.unionByName(read_batch(spark, dates_dir, DIM_DATE, batch_id))
         resolved = resolve_facts(batch, employees, shifts, departments).join(
             dates.select("date_id", "work_date"), "work_date")
         numbered = keys.with_dense_key(resolved, "attendance_id",
                                        ["src_ord", "employee_id", "shift_id", "department_id"])
         write_batch_partition(
-            numbered.select((F.col("attendance_id") + offsets[1]).alias("attendance_id"),
+            numbered.select((F.col("attendance_id") + fact_offset).alias("attendance_id"),
                             *FACT_COLUMNS[1:]), facts_dir, batch_id)
+        written = read_batch(spark, facts_dir, FACT_ATTENDANCE, batch_id)
+        new_last = (written.agg(F.max("attendance_id")).first()[0] or fact_offset,
+                    read_batch(spark, dates_dir, DIM_DATE, batch_id).count() + date_offset)
+        write_batch_partition(
+            spark.createDataFrame([(new_last[1], new_last[0])], COUNTERS), counters_dir, batch_id)
 
     query = (stream.writeStream.foreachBatch(append)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
