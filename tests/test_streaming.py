@@ -83,3 +83,23 @@ def test_quarantine_lists_late_records_once(spark, raw, workdir):
     want = stream_jobs.late_records(raw.attendance)
     assert_same_rows(rows_of(got), rows_of(want))
     assert all(r["days_late"] >= 8 for r in got.collect())
+
+
+def test_empty_first_delivery(spark, raw, workdir):
+    feed = f"{workdir}/feed"
+    raw.attendance.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{feed}/part00")
+    facts, dates = stream_jobs.attendance_incremental_append(
+        spark, stream(spark, feed), dims(raw), f"{workdir}/ck", f"{workdir}/append")
+    assert facts.count() == 0 and dates.count() == 0
+    kept = stream_jobs.stream_dedupe_records(spark, stream(spark, feed), f"{workdir}/ck2",
+                                             f"{workdir}/dedupe")
+    assert kept.count() == 0
+    deliver(raw, feed, 1, PARTS)
+    facts, _ = stream_jobs.attendance_incremental_append(
+        spark, stream(spark, feed), dims(raw), f"{workdir}/ck", f"{workdir}/append")
+    # Slice 0 was never delivered, so compare with a build over the delivered slices.
+    n = raw.attendance.agg({"src_ord": "max"}).first()[0] + 1
+    delivered = raw.attendance.where(f"src_ord >= {n // PARTS}")
+    from rollcall.sources.raw import RawTables
+    expected = build_star(RawTables(raw.employees, raw.shifts, raw.departments, delivered))
+    assert_same_rows(rows_of(facts), rows_of(expected.fact_attendance))
