@@ -92,10 +92,13 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     # Audit the written tables: reading them back cuts the lineage, so the
     # star is computed once however many audits and counts follow.
     written = warehouse.read_tables(spark, folder)
-    counts = {name: df.count() for name, df in written.items()}
+    counts = warehouse.run_concurrently({name: df.count for name, df in written.items()})
+    audits = audit_warehouse(written)
+    samples = warehouse.run_concurrently(
+        {name: audit.limit(QUOTED_FINDINGS + 1).collect for name, audit in audits.items()})
     findings, quoted = {}, []
-    for name, audit in audit_warehouse(written).items():
-        rows = audit.limit(QUOTED_FINDINGS + 1).collect()
+    for name, audit in audits.items():
+        rows = samples[name]
         if rows:
             findings[name] = len(rows) if len(rows) <= QUOTED_FINDINGS else audit.count()
             quoted.append(f"{name}: {findings[name]} finding(s), e.g. "

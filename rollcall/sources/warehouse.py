@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,10 +71,27 @@ def newest_published_run(spark: SparkSession, warehouse_dir: str) -> str | None:
     return None
 
 
-def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each table as Parquet into ``folder/<name>``, replacing what is there."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+def run_concurrently(actions: dict[str, Callable[[], object]],
+                     workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions as concurrent jobs and return their results.
+
+    Small jobs (a dimension write, an audit) leave most executors idle when
+    run one after another; submitted together, Spark's scheduler shares the
+    executors between them. The first failure is raised.
+    """
+    if len(actions) <= 1 or workers <= 1:
+        return {name: action() for name, action in actions.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def write_tables(tables: dict[str, DataFrame], folder: str, workers: int = 4) -> None:
+    """Write each table as Parquet into ``folder/<name>``, replacing what is
+    there; independent tables are written as concurrent jobs."""
+    run_concurrently({name: (lambda df=df, name=name:
+                             df.write.mode("overwrite").parquet(f"{folder}/{name}"))
+                      for name, df in tables.items()}, workers)
 
 
 def read_tables(spark: SparkSession, folder: str,
