@@ -130,11 +130,16 @@ def _warn_top_list(top: DataFrame) -> None:
                     sorted({r["employee_name"] for r in conflicts}))
 
 
-def chart_datasets(star: Star) -> dict[str, DataFrame]:
-    """The five chart datasets of the dashboard, as lazy DataFrames."""
-    monthly = reports.monthly_summary(star.facts)
+def chart_datasets(star: Star, monthly: DataFrame | None = None,
+                   top: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five chart datasets of the dashboard, as lazy DataFrames.
+
+    ``monthly`` and ``top`` may be given as already computed (for example
+    cached) monthly summary and top lateness list.
+    """
+    monthly = monthly if monthly is not None else reports.monthly_summary(star.facts)
     daily = reports.daily_attendance(star.facts)
-    top = reports.employee_stats(star.facts)
+    top = top if top is not None else reports.employee_stats(star.facts)
     shifts = reports.shift_stats(star.facts)
     departments = [r[0] for r in star.dim_department.select("department")
                    .where(F.col("department").isNotNull()).distinct().collect()]
@@ -151,18 +156,27 @@ def dashboard_report_run(spark: SparkSession, star: Star, output_dir: str,
                          fmt: str = "parquet") -> DataFrame:
     """Compute the reports, log top-list warnings, write the five chart
     datasets into ``output_dir/<dataset>`` and return their row counts."""
-    facts = star.facts.persist()
+    # The monthly summary feeds two datasets and the top list feeds the
+    # warnings and the leaderboard: both are small aggregates, so they are
+    # cached; the facts themselves are not, so each report reads only the
+    # columns it needs.
+    monthly = reports.monthly_summary(star.facts).persist()
+    top = reports.employee_stats(star.facts).persist()
     try:
-        star = Star(star.dim_employee, star.dim_date, star.dim_shift, star.dim_department,
-                    star.fact_attendance, facts, star.numbered)
-        _warn_top_list(reports.employee_stats(facts))
-        counts = []
-        for name, df in chart_datasets(star).items():
+        _warn_top_list(top)
+
+        def write_and_count(name: str, df: DataFrame) -> int:
             path = f"{output_dir.rstrip('/')}/{name}"
             warehouse.write_dataset(df, path, fmt)
-            counts.append((name, warehouse.read_dataset(spark, path, fmt).count()))
+            return warehouse.read_dataset(spark, path, fmt).count()
+
+        written = warehouse.run_concurrently(
+            {name: (lambda name=name, df=df: write_and_count(name, df))
+             for name, df in chart_datasets(star, monthly, top).items()})
+        counts = list(written.items())
     finally:
-        facts.unpersist()
+        monthly.unpersist()
+        top.unpersist()
     return spark.createDataFrame(counts, DATASET_SUMMARY)
 
 
