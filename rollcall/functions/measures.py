@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from rollcall.schemas import ATTENDED_STATUSES, KNOWN_STATUSES
+from rollcall.schemas import DEFAULT_STATUSES, StatusVocabulary
 
 
 def _col(c: Column | str) -> Column:
@@ -16,14 +16,16 @@ def is_status(status: Column | str, *values: str) -> Column:
     return F.lower(_col(status)).isin(*values)
 
 
-def attended(status: Column | str = "status") -> Column:
+def attended(status: Column | str = "status",
+             vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> Column:
     """True for on-time and late records (NULL status gives NULL)."""
-    return is_status(status, *ATTENDED_STATUSES)
+    return is_status(status, *vocabulary.attended)
 
 
-def status_is_known(status: Column | str = "status") -> Column:
+def status_is_known(status: Column | str = "status",
+                    vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> Column:
     """True when the lower-cased status is one of the four known values."""
-    return F.coalesce(is_status(status, *KNOWN_STATUSES), F.lit(False))
+    return F.coalesce(is_status(status, *vocabulary.known), F.lit(False))
 
 
 def count_status(status: Column | str, *values: str) -> Column:
@@ -31,9 +33,10 @@ def count_status(status: Column | str, *values: str) -> Column:
     return F.count_if(F.coalesce(is_status(status, *values), F.lit(False)))
 
 
-def mask_unless_attended(value: Column | str, status: Column | str = "status") -> Column:
+def mask_unless_attended(value: Column | str, status: Column | str = "status",
+                         vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> Column:
     """The value for attended records, NULL otherwise."""
-    return F.when(attended(status), _col(value))
+    return F.when(attended(status, vocabulary), _col(value))
 
 
 def round_half_away(numerator: Column, denominator: Column, digits: int,

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from rollcall.functions.measures import attended, status_is_known
 from rollcall.functions.times import is_valid_date_text, parse_clock
 from rollcall.operators.star import Star, valid_records
-from rollcall.schemas import FOREIGN_KEYS, NULLABLE_COLUMNS, PRIMARY_KEYS, TEXT_LENGTHS
+from rollcall.schemas import (DEFAULT_STATUSES, FOREIGN_KEYS, NULLABLE_COLUMNS, PRIMARY_KEYS,
+                              TEXT_LENGTHS, StatusVocabulary)
 
 RESENT_CONTENT = ["employee_code", "work_date", "shift_code", "status", "clock_in",
                   "clock_out", "late_min", "overtime_min"]
@@ -118,16 +119,19 @@ def audit_department_conflicts(employees_dim: DataFrame) -> DataFrame:
 
 
 # -------------------------------------------------------------- the raw feed
-def audit_unknown_status(attendance: DataFrame) -> DataFrame:
+def audit_unknown_status(attendance: DataFrame,
+                         vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
     """Delivered statuses outside the four known ones (NULL included), with counts."""
-    return (attendance.where(~status_is_known("status"))
+    return (attendance.where(~status_is_known("status", vocabulary))
             .groupBy("status").agg(F.count(F.lit(1)).alias("records")))
 
 
-def audit_invalid_times(attendance: DataFrame, shifts_dim: DataFrame) -> DataFrame:
+def audit_invalid_times(attendance: DataFrame, shifts_dim: DataFrame,
+                        vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
     """Attended records with a missing, malformed or (on a same-day shift)
     reversed clock pair, with the first reason that applies."""
-    records = valid_records(attendance).where(F.coalesce(attended("status"), F.lit(False)))
+    records = valid_records(attendance).where(
+        F.coalesce(attended("status", vocabulary), F.lit(False)))
     day_codes = (shifts_dim.where(F.col("end_time") > F.col("start_time"))
                  .select("shift_code").distinct().withColumn("_day_shift", F.lit(True)))
     cin, cout = parse_clock("clock_in"), parse_clock("clock_out")

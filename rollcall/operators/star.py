@@ -23,6 +23,7 @@ from rollcall.functions.measures import mask_unless_attended
 from rollcall.functions.text import normalize_text
 from rollcall.functions.times import calendar_attributes, parse_clock, parse_date
 from rollcall.operators.keys import DEFAULT_BUCKET_WIDTH, with_dense_key
+from rollcall.schemas import DEFAULT_STATUSES, StatusVocabulary
 from rollcall.sources.raw import RawTables
 
 FACT_COLUMNS = ["attendance_id", "employee_id", "date_id", "shift_id", "department_id",
@@ -40,16 +41,21 @@ def valid_records(attendance: DataFrame) -> DataFrame:
             .where(F.col("work_date").isNotNull()))
 
 
-def parse_attendance_records(attendance: DataFrame) -> DataFrame:
+def parse_attendance_records(attendance: DataFrame,
+                             vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
     """Typed, cleaned records: valid dates only, clocks as minutes of day, and
     clocks and minutes masked to NULL unless the record is attended."""
     v = valid_records(attendance)
+
+    def masked(c):
+        return mask_unless_attended(c, "status", vocabulary)
+
     return v.select(
         "src_ord", "employee_code", "work_date", "shift_code", "status",
-        mask_unless_attended(parse_clock("clock_in")).alias("clock_in"),
-        mask_unless_attended(parse_clock("clock_out")).alias("clock_out"),
-        mask_unless_attended("late_min").alias("late_min"),
-        mask_unless_attended("overtime_min").alias("overtime_min"),
+        masked(parse_clock("clock_in")).alias("clock_in"),
+        masked(parse_clock("clock_out")).alias("clock_out"),
+        masked("late_min").alias("late_min"),
+        masked("overtime_min").alias("overtime_min"),
     )
 
 

@@ -13,20 +13,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from rollcall.functions.measures import count_status, round_half_away
-from rollcall.schemas import STATUS_ABSENT, STATUS_LATE, STATUS_ON_LEAVE, STATUS_ON_TIME
-
-# Aggregates by name (built lazily: Columns need an active session).
-_AGGS: dict[str, Callable[[], Column]] = {
-    "records": lambda: F.count(F.lit(1)),
-    "on_time": lambda: count_status("status", STATUS_ON_TIME),
-    "late": lambda: count_status("status", STATUS_LATE),
-    "absent": lambda: count_status("status", STATUS_ABSENT),
-    "on_leave": lambda: count_status("status", STATUS_ON_LEAVE),
-    "_late_sum": lambda: F.sum("late_min"),
-    "_late_n": lambda: F.count("late_min"),
-    "_ot_sum": lambda: F.sum("overtime_min"),
-    "_ot_n": lambda: F.count("overtime_min"),
-    "_ot_pos": lambda: F.count_if(F.coalesce(F.col("overtime_min") > 0, F.lit(False))),
+from rollcall.schemas import DEFAULT_STATUSES, StatusVocabulary
+
+# Aggregates by name, given the status vocabulary (built lazily: Columns need
+# an active session).
+_AGGS: dict[str, Callable[[StatusVocabulary], Column]] = {
+    "records": lambda v: F.count(F.lit(1)),
+    "on_time": lambda v: count_status("status", v.on_time),
+    "late": lambda v: count_status("status", v.late),
+    "absent": lambda v: count_status("status", v.absent),
+    "on_leave": lambda v: count_status("status", v.on_leave),
+    "_late_sum": lambda v: F.sum("late_min"),
+    "_late_n": lambda v: F.count("late_min"),
+    "_ot_sum": lambda v: F.sum("overtime_min"),
+    "_ot_n": lambda v: F.count("overtime_min"),
+    "_ot_pos": lambda v: F.count_if(F.coalesce(F.col("overtime_min") > 0, F.lit(False))),
 }
 
 # Measures derived from aggregates: name -> (aggregates needed, expression).
@@ -46,12 +47,13 @@ _DERIVED: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
 }
 
 
-def summarize(facts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+def summarize(facts: DataFrame, keys: list[str], measures: list[str],
+              vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
     """Group ``facts`` by the ``keys`` columns; return the keys, then ``measures``."""
     needed: dict[str, Column] = {}
     for m in measures:
         for n in (_DERIVED[m][0] if m in _DERIVED else (m,)):
-            needed.setdefault(n, _AGGS[n]().alias(n))
+            needed.setdefault(n, _AGGS[n](vocabulary).alias(n))
     grouped = facts.groupBy(*keys).agg(*needed.values())
     return grouped.select(*keys, *[
         (_DERIVED[m][1]() if m in _DERIVED else F.col(m)).alias(m) for m in measures])

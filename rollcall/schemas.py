@@ -3,6 +3,8 @@ status vocabulary and the declared text lengths the warehouse enforces."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 # ---------------------------------------------------------------- raw inputs
@@ -140,13 +142,34 @@ TEXT_LENGTHS = {
 
 # ------------------------------------------------------------ status vocabulary
 # Attendance statuses as the time clock writes them (Indonesian), lower-cased:
-# on time, late, absent, on leave. The first two count as attended.
+# on time, late, absent, on leave. The first two count as attended. Other
+# feeds pass their own StatusVocabulary.
 STATUS_ON_TIME = "hadir"
 STATUS_LATE = "terlambat"
 STATUS_ABSENT = "absen"
 STATUS_ON_LEAVE = "izin"
-KNOWN_STATUSES = (STATUS_ON_TIME, STATUS_LATE, STATUS_ABSENT, STATUS_ON_LEAVE)
-ATTENDED_STATUSES = (STATUS_ON_TIME, STATUS_LATE)
+
+
+@dataclass(frozen=True)
+class StatusVocabulary:
+    """The four status words a feed uses, lower-case. Statuses are compared
+    after lower-casing, never trimmed."""
+
+    on_time: str = STATUS_ON_TIME
+    late: str = STATUS_LATE
+    absent: str = STATUS_ABSENT
+    on_leave: str = STATUS_ON_LEAVE
+
+    @property
+    def attended(self) -> tuple[str, str]:
+        return (self.on_time, self.late)
+
+    @property
+    def known(self) -> tuple[str, str, str, str]:
+        return (self.on_time, self.late, self.absent, self.on_leave)
+
+
+DEFAULT_STATUSES = StatusVocabulary()
 
 #: Day names Monday to Sunday, for weekday ordering of reports.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from rollcall.operators import keys
 from rollcall.operators.quality import RESENT_CONTENT
 from rollcall.operators.star import FACT_COLUMNS, resolve_facts, valid_records
-from rollcall.schemas import DIM_DATE, FACT_ATTENDANCE, RAW_ATTENDANCE, STATUS_LATE
+from rollcall.schemas import (DEFAULT_STATUSES, DIM_DATE, FACT_ATTENDANCE, RAW_ATTENDANCE,
+                              StatusVocabulary)
 from rollcall.functions.measures import count_status
 from rollcall.functions.times import calendar_attributes
 from rollcall.sources import warehouse
@@ -76,11 +77,12 @@ def read_report_snapshot(spark: SparkSession, output_dir: str, schema,
     return spark.createDataFrame([], schema)
 
 
-def employee_lateness(facts: DataFrame) -> DataFrame:
+def employee_lateness(facts: DataFrame,
+                      vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
     """Records, late count and late minutes per employee code."""
     return facts.groupBy("employee_code").agg(
         F.count(F.lit(1)).alias("records"),
-        count_status("status", STATUS_LATE).alias("late"),
+        count_status("status", vocabulary.late).alias("late"),
         F.sum("late_min").cast("long").alias("total_late_min"))
 
 

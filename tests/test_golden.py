@@ -183,3 +183,22 @@ def test_invalid_times_audit(spark, star):
     got = rows_of(quality.audit_invalid_times(golden_tables(spark, attendance=swapped).attendance,
                                               star.dim_shift).select("src_ord", "reason"))
     assert got == [(1, "reversed")]
+
+
+def test_other_status_vocabulary(spark, star):
+    from rollcall.operators.star import parse_attendance_records
+    from rollcall.schemas import StatusVocabulary
+    from tests.fixtures import ATTENDANCE
+    words = {"Hadir": "Present", "Terlambat": "LATE", "Absen": "absent", "Izin": "Leave"}
+    english = [r[:4] + (words[r[4]],) + r[5:] for r in ATTENDANCE]
+    vocab = StatusVocabulary(on_time="present", late="late", absent="absent", on_leave="leave")
+    other = build_star(golden_tables(spark, attendance=english))
+    for report in (reports.monthly_summary, reports.daily_attendance, reports.shift_stats):
+        assert rows_of(report(other.facts, vocabulary=vocab)) == rows_of(report(star.facts))
+    assert rows_of(reports.employee_stats(other.facts, vocabulary=vocab)) == \
+        rows_of(reports.employee_stats(star.facts))
+    raw = golden_tables(spark, attendance=english).attendance
+    assert quality.audit_unknown_status(raw, vocab).count() == 0
+    masked = parse_attendance_records(raw, vocab).where("clock_in IS NULL").count()
+    assert masked == parse_attendance_records(golden_tables(spark).attendance) \
+        .where("clock_in IS NULL").count()
