@@ -39,7 +39,13 @@ NULL_ID, WIDE_IDS = 1, 2
 RECORDS_PER_SHARD = 20_000
 
 #: Words whose ids a worker remembers at most; beyond it, it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+
+#: Documents split into words at a time.
+ROWS = 256
+
+#: Plain words encoded in one call.
+JOINED_WORDS = 500
 
 
 def masked_crc(data: bytes) -> int:
@@ -91,6 +97,8 @@ class WordEncoder:
         self.end = self._packed([end_id])
         self.marks = {mark: self._encode([mark.decode()])[0] for mark in (b".", b",")}
         self.known: dict[bytes, bytes] = {}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
@@ -99,34 +107,39 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [self._packed(x.ids) for x in found]
 
+    def _encode_plain(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, encoded as one text and cut where a token ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
+        cuts = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
+        if len(cuts) != len(words):  # a vocabulary without such tokens
+            return self._encode(words)
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
+
     def _learn(self, words: set[bytes]) -> None:
         """Ids of new words; a full stop or comma after plain letters is a token of its own."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         split = {w: w[:-1] for w in words
                  if w[-1:] in self.marks and w[:-1].decode("utf-8", "replace").isalpha()}
-        new = [w for w in (words - split.keys()) | set(split.values()) if w not in self.known]
-        self.known.update(zip(new, self._encode([w.decode("utf-8", "replace") for w in new])))
+        new = {w: w.decode("utf-8", "replace") for w in {split.get(w, w) for w in words} if w not in self.known}
+        plain = [w for w, text in new.items() if text.isalpha()]
+        for at in range(0, len(plain), JOINED_WORDS):
+            some = plain[at:at + JOINED_WORDS]
+            self.known.update(zip(some, self._encode_plain([new.pop(w) for w in some])))
+        self.known.update(zip(new, self._encode(list(new.values()))))
         for word, letters in split.items():
             self.known[word] = self.known[letters] + self.marks[word[-1:]]
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """The packed ids of each text, the end id included; null is an empty text."""
-        for text in texts:
-            if text and b"<|" in text:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        split = [None if text and b"<|" in text else (text or b"").lower().split() for text in texts]
+        self._learn({w for words in split if words for w in words if w not in self.known})
+        for text, words in zip(texts, split):
+            if words is None:
                 yield self._encode([text.decode("utf-8", "replace")])[0] + self.end
-                continue
-            words = text.lower().split() if text else []
-            try:
+            else:
                 yield b"".join(map(self.known.__getitem__, words)) + self.end
-            except KeyError:
-                self._learn(set(words) - self.known.keys())
-                yield self._joined(words) + self.end
-
-    def _joined(self, words: list[bytes]) -> bytes:
-        if missing := set(words) - self.known.keys():  # forgotten by a fresh start
-            self._learn(missing)
-        return b"".join(map(self.known.__getitem__, words))
 
 
 _encoders: dict[tuple[str, int], WordEncoder] = {}
@@ -138,7 +151,7 @@ def _frames(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         if (path, end_id) not in _encoders:
             _encoders[path, end_id] = WordEncoder(path, end_id)
         encoder = _encoders[path, end_id]
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             texts = encoder.encode(batch.column(1).cast(pa.binary()).to_pylist())
             frames = [frame(i, ids, encoder.wide) for i, ids in zip(batch.column(0).to_pylist(), texts)]
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
