@@ -30,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from rollcall.llm.staging import stored
+
 LENGTH = struct.Struct("<QI")
 CHECKSUM = struct.Struct("<I")
 BODY = struct.Struct("<Bq")
@@ -38,8 +40,11 @@ NULL_ID, WIDE_IDS = 1, 2
 #: Records in a shard at most, so that a shard stays small enough to read whole.
 RECORDS_PER_SHARD = 20_000
 
+#: Up to this many shards, a row of about 100 bytes for each is sent to every executor.
+BROADCAST_SHARDS = 500_000
+
 #: Words whose ids a worker remembers at most; beyond it, it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
 
 #: Documents split into words at a time.
 ROWS = 256
@@ -234,7 +239,9 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``doc_id``, ``start`` (ids of all records before it), ``n_tokens``
     and ``ids`` (4 little-endian bytes per id).
     """
-    starts = shard_starts(spark.read.schema(INDEX_COLUMNS).parquet(f"{folder}/index"))
+    starts = stored(shard_starts(spark.read.schema(INDEX_COLUMNS).parquet(f"{folder}/index")), "shard-starts")
+    if starts.count() <= BROADCAST_SHARDS:  # then the ids stay where they are read
+        starts = F.broadcast(starts)
     records = _shards(spark, folder).mapInArrow(_record_rows, RECORD_COLUMNS)
     return (records.join(starts, "shard")
             .select("doc_id", (F.col("shard_start") + F.col("before")).alias("start"), "n_tokens", "ids"))
