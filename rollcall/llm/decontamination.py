@@ -232,7 +232,8 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, shortest:
     of which hit words make up more than ``most_coverage`` goes as a whole. All other
     rows and columns stay as they are.
     """
-    found = find_leaks(docs, items, window)
+    own = docs.withColumnsRenamed({c: f"_own_{c}" for c in ("leak_words", "leak_spans", "leak_items")})
+    found = find_leaks(own, items, window)
     kept = found.filter(hit_words() <= F.col("leak_words") * most_coverage)
     long = F.filter("leak_spans", lambda x: x["end"] - x["first"] >= shortest)
-    return kept.select(*docs.columns, long.alias("leak_spans")).mapInArrow(_cut, docs.schema)
+    return kept.select(*own.columns, long.alias("leak_spans")).mapInArrow(_cut, own.schema).toDF(*docs.columns)

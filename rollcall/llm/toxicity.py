@@ -26,6 +26,7 @@ DIMENSIONS = 4
 #: Labelled documents to train on at most.
 SAMPLE = 4000
 STEPS = 20
+TOGETHER = 250
 
 #: N-grams in fewer training texts than this have no vector: they can only be learnt by heart.
 LEAST_TEXTS = 5
@@ -105,10 +106,9 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed: int
     prior = float(np.log((n1 + 1) / (n0 + 1)))
     if not (n0 and n1):
         return Model(np.zeros(BUCKETS), prior)
-    doc = np.repeat(np.arange(len(bags)), [len(b) for b, _ in bags])
-    buckets, shares = (np.concatenate(x) for x in zip(*bags))
-    in_toxic = np.bincount(buckets, toxic[doc], BUCKETS)
-    in_clean = np.bincount(buckets, minlength=BUCKETS) - in_toxic
+    in_toxic, in_clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for (found, _), label in zip(bags, toxic):
+        (in_toxic if label else in_clean)[found] += 1
     odds = np.log((in_toxic + 0.5) / (n1 + 1)) - np.log((in_clean + 0.5) / (n0 + 1))
     clear = odds > CLEAR * np.sqrt(1 / (in_toxic + 0.5) + 1 / (in_clean + 0.5))
 
@@ -117,21 +117,29 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, seed: int
     vectors[:, 0] = np.where(clear, odds, 0)
     common = in_toxic + in_clean >= LEAST_TEXTS
     vectors[~common] = 0
-    used = common[buckets]
-    buckets, shares, doc = buckets[used], shares[used], doc[used]
+    parts = []  # a few texts at a time, so that a step's intermediate arrays stay small
+    for at in range(0, len(bags), TOGETHER):
+        some = [(b[common[b]], s[common[b]]) for b, s in bags[at:at + TOGETHER]]
+        doc = np.repeat(np.arange(len(some)), [len(b) for b, _ in some])
+        parts.append((*(np.concatenate(x) for x in zip(*some)), doc, np.eye(2)[toxic[at:at + TOGETHER]]))
     layer = random.normal(0, 0.1, (DIMENSIONS, 2))
     layer[0] = -10, 10
-    bias, truth = np.array([0, prior]), np.eye(2)[toxic]
+    bias = np.array([0, prior])
     move_vectors, move_layer = _Momentum(0.15), _Momentum(2.0)
     for _ in range(STEPS):
-        mean = np.stack([np.bincount(doc, shares * vectors[buckets, d], len(bags)) for d in range(DIMENSIONS)], 1)
-        chance = np.exp((z := mean @ layer + bias) - z.max(1, keepdims=True))
-        error = (chance / chance.sum(1, keepdims=True) - truth) / len(bags)
-        back = error @ layer.T
-        slope = np.stack([np.bincount(buckets, shares * back[doc, d], BUCKETS) for d in range(DIMENSIONS)], 1)
+        slope, layer_slope, bias_slope = np.zeros((BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.zeros(2)
+        for buckets, shares, doc, truth in parts:
+            mean = np.stack([np.bincount(doc, shares * vectors[buckets, d], len(truth)) for d in range(DIMENSIONS)], 1)
+            chance = np.exp((z := mean @ layer + bias) - z.max(1, keepdims=True))
+            error = (chance / chance.sum(1, keepdims=True) - truth) / len(bags)
+            back = error @ layer.T
+            for d in range(DIMENSIONS):
+                slope[:, d] += np.bincount(buckets, shares * back[doc, d], BUCKETS)
+            layer_slope += mean.T @ error
+            bias_slope += error.sum(0)
         vectors -= move_vectors(slope).astype(np.float32)
-        layer -= move_layer(mean.T @ error)
-        bias -= 2 * error.sum(0)
+        layer -= move_layer(layer_slope)
+        bias -= 2 * bias_slope
     return Model(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
@@ -184,4 +192,6 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more, by a model trained on ``labels``."""
-    return score(docs, train(docs, labels)).filter(F.col("toxicity") < threshold).select(*docs.columns)
+    own = docs.withColumnRenamed("toxicity", "_own_toxicity")
+    judged = score(own, train(docs, labels)).filter(F.col("toxicity") < threshold)
+    return judged.select(*own.columns).toDF(*docs.columns)
