@@ -50,8 +50,8 @@ def candidates(docs: DataFrame) -> DataFrame:
                     F.right(F.element_at("between", F.col("place") + 1), F.lit(CONTEXT)).alias("before"), "found"))
 
 
-def usual_sequences(docs: DataFrame) -> DataFrame:
-    """The letter sequences that most words of the corpus contain, one row each, ``SEQUENCES`` at most.
+def usual_sequences(docs: DataFrame) -> list[str]:
+    """The letter sequences that most words of the corpus contain, ``SEQUENCES`` at most.
 
     Words are counted first, so a repeated word costs one row however often it occurs.
     """
@@ -59,26 +59,23 @@ def usual_sequences(docs: DataFrame) -> DataFrame:
     words = docs.select(word.alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     places = F.sequence(F.lit(1), F.length("word") - SEQUENCE + 1)
     parts = words.select("n", F.explode(F.transform(places, lambda k: F.substring("word", k, SEQUENCE))).alias("part"))
-    return (parts.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(SEQUENCES)
-            .select("part"))
+    most = parts.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(SEQUENCES)
+    return [r.part for r in most.collect()]
 
 
 def _share(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)) / F.greatest(F.length(text), F.lit(1))
 
 
-def features(found: DataFrame, usual: DataFrame) -> DataFrame:
-    """``found`` (``before``, ``found``) with one column for each of ``FEATURES``.
-
-    ``usual`` is bounded by ``SEQUENCES`` rows and sent along as one array.
-    """
-    known = usual.agg(F.collect_set("part").alias("_usual"))
+def features(found: DataFrame, usual: list[str]) -> DataFrame:
+    """``found`` (``before``, ``found``) with one column for each of ``FEATURES``."""
+    known = F.split(F.lit(" ".join(usual)), " ")  # one constant array
     text, before = F.col("found"), F.lower("before")
     places = F.sequence(F.lit(1), F.greatest(F.length(text) - SEQUENCE + 1, F.lit(1)))
     parts = F.transform(places, lambda k: F.lower(F.substring(text, k, SEQUENCE)))
-    hits = F.size(F.filter(parts, lambda p: F.array_contains("_usual", p)))
+    hits = F.size(F.filter(parts, lambda p: F.array_contains(known, p)))
     change = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
-    return found.crossJoin(F.broadcast(known)).select(
+    return found.select(
         *found.columns, F.length(text).cast("double").alias("length"), _share(text, change).alias("changes"),
         _share(text, "[0-9]").alias("digits"), _share(text, "[A-Z]").alias("upper"),
         (hits / F.size(parts)).alias("usual"),
@@ -92,17 +89,16 @@ def features(found: DataFrame, usual: DataFrame) -> DataFrame:
 class Forest:
     """A trained forest, or without one the same probability for every candidate."""
     trees: PipelineModel | None
-    usual: DataFrame
+    usual: list[str]
     otherwise: float = 0.0
 
 
-def train(labelled: DataFrame, usual: DataFrame) -> Forest:
+def train(labelled: DataFrame, usual: list[str]) -> Forest:
     """A forest from findings with ``before``, ``found`` and ``secret`` (0 or 1; null rows are skipped).
 
     At most ``SAMPLE`` findings are used, the first in order of a hash of their
     content. If all have one label, that label is the answer for every candidate.
     """
-    usual = stored(usual, "secret-dictionary")
     some = (labelled.select("before", "found", F.col("secret").cast("double").alias("label")).dropna()
             .orderBy(F.xxhash64("found", "before"), "found", "before", "label").limit(SAMPLE))
     rows = stored(features(some, usual), "secret-findings")
