@@ -345,14 +345,10 @@ def export_chart_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def etl_and_dashboard_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The load, then the reports on the published run. As a query, a load that
-    does not publish gives no rows (and writes no chart dataset) instead of
-    raising; the job itself raises."""
-    try:
-        return jobs.etl_and_dashboard_run(spark, source_dir, scratch_dir(spark, "warehouse"),
-                                          scratch_dir(spark, "dashboard"))
-    except jobs.LoadAuditError:
-        return spark.createDataFrame([], jobs.DATASET_SUMMARY)
+    """The load, then the reports on the published run; a load that does not
+    publish ends it with the load's error."""
+    return jobs.etl_and_dashboard_run(spark, source_dir, scratch_dir(spark, "warehouse"),
+                                      scratch_dir(spark, "dashboard"))
 
 
 # ------------------------------------------------------------------- streaming

@@ -5,7 +5,7 @@ expressions, so they stay inside whole-stage code generation."""
 from rollcall.functions.text import concat_label, format_code, normalize_text
 from rollcall.functions.times import (
     add_minutes, calendar_attributes, clamp_at_zero, combine_date_clock, day_name,
-    format_clock, is_valid_date_text, is_workday, minutes_between, minutes_from_midnight,
+    format_clock, is_valid_date_text, is_workday, minutes_between,
     month_name, nearest_minutes_after, offset_date, parse_clock, parse_date,
     same_day_minutes_after, weekday_ordinal,
 )
@@ -18,7 +18,7 @@ __all__ = [
     "add_minutes", "attended", "calendar_attributes", "clamp_at_zero", "combine_date_clock",
     "concat_label", "minutes_between", "offset_date", "weekday_ordinal",
     "count_status", "day_name", "format_clock", "format_code", "is_status",
-    "is_valid_date_text", "is_workday", "mask_unless_attended", "minutes_from_midnight",
+    "is_valid_date_text", "is_workday", "mask_unless_attended",
     "month_name", "nearest_minutes_after", "normalize_text", "parse_clock", "parse_date",
     "round_half_away", "same_day_minutes_after", "status_is_known",
 ]

@@ -11,8 +11,9 @@ from pyspark.sql import Column, functions as F
 
 from rollcall.schemas import DAY_NAMES
 
-_ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_CLOCK_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+# \z, unlike $, does not match before a final line feed.
+_ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_CLOCK_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 MINUTES_PER_DAY = 1440
 HALF_DAY = 720
 
@@ -48,11 +49,6 @@ def parse_clock(c: Column | str) -> Column:
                   F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 4, 2).cast("int"))
 
 
-def minutes_from_midnight(c: Column | str) -> Column:
-    """Alias of :func:`parse_clock`, for readability where a number is expected."""
-    return parse_clock(c)
-
-
 def format_clock(minutes: Column | str) -> Column:
     """``HH:mm`` text for minutes of day; NULL stays NULL (never 'null:null')."""
     m = _col(minutes)

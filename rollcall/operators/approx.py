@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def approx_distinct_employees_daily(facts: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Exact fact count and a HyperLogLog++ estimate of distinct employee codes
-    per date and department. At 1% relative standard deviation, a 5% error is
-    five standard deviations away; small groups are counted exactly."""
+def approx_distinct_employees_daily(facts: DataFrame, log_size: int = 14) -> DataFrame:
+    """Exact fact count and a HyperLogLog estimate of distinct employee codes per
+    date and department. With 2^14 registers the standard error is below 1%; a
+    group of few codes is kept as a list of their hashes, so it is counted exactly."""
     return (facts.groupBy("work_date", "department")
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.approx_count_distinct("employee_code", relative_sd)
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("employee_code", log_size)), F.lit(0))
                  .cast("double").alias("estimated_employees"))
             .orderBy("work_date", "department"))
 

@@ -40,15 +40,18 @@ EXPORT_SUMMARY = T.StructType([
 ])
 CHART_DATASETS = ("monthly_trend", "status_distribution", "shift_lateness",
                   "lateness_leaderboard", "weekday_heatmap")
-#: Audit findings quoted per audit in a failed load's error message.
-QUOTED_FINDINGS = 20
 
 
 class LoadAuditError(RuntimeError):
-    """A load whose audits found problems; nothing was published."""
+    """A load whose audits found problems; nothing was published.
 
-    def __init__(self, message: str, summary: DataFrame, findings: dict[str, int]):
+    ``findings`` counts them by audit; ``store`` is the folder that holds them all,
+    one table for each audit.
+    """
+
+    def __init__(self, message: str, summary: DataFrame, findings: dict[str, int], store: str):
         super().__init__(message)
+        self.store = store
         self.summary = summary
         self.findings = findings
 
@@ -70,11 +73,12 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     Returns one row per table with its row count and whether the run was
     published. When an audit finds anything, the run is removed, the previous
     published run stays the newest readable one, and (``strict``) a
-    :class:`LoadAuditError` listing the findings is raised.
+    :class:`LoadAuditError` with their counts and the folder that holds them is raised.
     """
     raw = read_raw_tables(spark, source_dir)
     star = build_star(raw)
-    folder = warehouse.run_folder(warehouse_dir, warehouse.new_run_id())
+    run_id = warehouse.new_run_id()
+    folder = warehouse.run_folder(warehouse_dir, run_id)
     try:
         # Dimensions first; the fact is then built from the written copies, so
         # their windows are not recomputed and the date table is not
@@ -93,16 +97,13 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     # star is computed once however many audits and counts follow.
     written = warehouse.read_tables(spark, folder)
     counts = warehouse.run_concurrently({name: df.count for name, df in written.items()})
+    # Every finding is stored beside the runs, where it outlives a load that fails.
     audits = audit_warehouse(written)
-    samples = warehouse.run_concurrently(
-        {name: audit.limit(QUOTED_FINDINGS + 1).collect for name, audit in audits.items()})
-    findings, quoted = {}, []
-    for name, audit in audits.items():
-        rows = samples[name]
-        if rows:
-            findings[name] = len(rows) if len(rows) <= QUOTED_FINDINGS else audit.count()
-            quoted.append(f"{name}: {findings[name]} finding(s), e.g. "
-                          + "; ".join(str(r.asDict()) for r in rows[:QUOTED_FINDINGS]))
+    store = f"{warehouse_dir.rstrip('/')}/findings/{run_id}"
+    warehouse.write_tables(audits, store)
+    found = warehouse.run_concurrently(
+        {name: spark.read.schema(audit.schema).parquet(f"{store}/{name}").count for name, audit in audits.items()})
+    findings = {name: n for name, n in found.items() if n}
     published = not findings
     if published:
         warehouse.write_marker(spark, folder)
@@ -111,10 +112,11 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     summary = spark.createDataFrame(
         [(name, counts[name], published) for name in written], LOAD_SUMMARY)
     if not published:
-        message = "warehouse load not published; audits found:\n" + "\n".join(quoted)
+        message = (f"warehouse load not published; findings are stored in {store}: "
+                   + ", ".join(f"{name} {n}" for name, n in findings.items()))
         log.error(message)
         if strict:
-            raise LoadAuditError(message, summary, findings)
+            raise LoadAuditError(message, summary, findings, store)
     return summary
 
 

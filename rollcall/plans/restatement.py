@@ -18,7 +18,7 @@ Layout under ``store_dir``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from rollcall.operators.star import dim_department, dim_employee, dim_shift, resolve_facts, \
     valid_records
@@ -27,8 +27,13 @@ from rollcall.schemas import RAW_ATTENDANCE
 from rollcall.sources import warehouse
 
 
-def _landed(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{store_dir}/records")
+LANDED = T.StructType([*RAW_ATTENDANCE.fields, T.StructField("year", T.IntegerType()),
+                       T.StructField("month", T.IntegerType())])
+
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed records; the declared schema also reads a delivery that left no files."""
+    return spark.read.schema(LANDED).parquet(folder)
 
 
 def restate_months(spark: SparkSession, new_records: DataFrame, employees: DataFrame,
@@ -45,11 +50,13 @@ def restate_months(spark: SparkSession, new_records: DataFrame, employees: DataF
         F.year("work_date").alias("year"), F.month("work_date").alias("month"))
     (valid.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year", "month").parquet(f"{store_dir}/records/run={run_tag}"))
-    landed_run = spark.read.parquet(f"{store_dir}/records/run={run_tag}")
-    touched = landed_run.select("year", "month").distinct()
-    # Every landed record of a touched month; the semi join on the partition
-    # columns lets Spark prune the untouched months' files.
-    month_records = (_landed(spark, store_dir).join(touched, ["year", "month"], "left_semi")
+    # At most one row per calendar month; as a filter on the partition columns the
+    # list keeps untouched months' files from being read.
+    month = F.col("year") * 12 + F.col("month")
+    touched = [r[0] for r in _landed(spark, f"{store_dir}/records/run={run_tag}").select(month).distinct().collect()]
+    if not touched:
+        return read_monthly_summary(spark, store_dir)
+    month_records = (_landed(spark, f"{store_dir}/records").where(month.isin(touched))
                      .dropDuplicates(["src_ord"]).select(*RAW_ATTENDANCE.fieldNames()))
     facts = resolve_facts(month_records, dim_employee(employees), dim_shift(shifts),
                           dim_department(departments))

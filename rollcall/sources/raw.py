@@ -18,27 +18,16 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-#: Tables that grow with the business; the others are small lookups.
-GROWING_TABLES = ("employees", "attendance")
-
-
 def read_raw(spark: SparkSession, source_dir: str, name: str,
-             spread: bool = True) -> DataFrame:
+             partitions: int | None = None) -> DataFrame:
     """One raw table with its declared schema.
 
-    A growing table stored as very few Parquet row groups scans into fewer
-    tasks than the cluster has cores, and every narrow step after it (parsing,
-    broadcast joins, partial aggregation) would run on those few tasks. With
-    ``spread`` such a scan is hash-partitioned on ``src_ord`` (deterministic,
-    so a lost partition recomputes to the same rows) across the default
-    parallelism. Inputs with enough splits, as at scale, are left as they are.
+    ``partitions`` spreads the rows over that many tasks by a hash of
+    ``src_ord``, for a table stored as a single large row group. By default the
+    scan is left as the files are split.
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
-    if spread and name in GROWING_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, "src_ord")
-    return df
+    return df if partitions is None else df.repartition(partitions, "src_ord")
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -111,17 +111,20 @@ def read_published(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFra
 
 
 EXPORT_FORMATS = ("parquet", "csv", "json")
+#: Quotes inside a field are doubled, and spaces at its ends are kept.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one small, ordered dataset as a single file in ``fmt``, replacing
     earlier output. CSV gets a header line; NULL is written as an empty field
-    in CSV and left out in JSON lines, never as the text null."""
+    in CSV and left out in JSON lines, never as the text null. Empty text is a
+    quoted empty field in CSV, and text with quotes, commas or line feeds is quoted."""
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"format must be one of {EXPORT_FORMATS}")
     writer = df.coalesce(1).write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_FORMAT).csv(path)
     elif fmt == "json":
         writer.json(path)
     else:
@@ -135,7 +138,8 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        # Without quotes an empty field is NULL; the marker can't be any field's text.
+        return reader.options(**CSV_FORMAT, multiLine=True, nullValue="\u0000", emptyValue="").csv(path)
     if fmt == "json":
         return reader.json(path)
     return reader.parquet(path)

@@ -20,14 +20,14 @@ EMPLOYEES = [
     (5, "EMP0005", "Dewi", "Legal", "Staff", "Contract", "2025-01-02"),
 ]
 SHIFTS = [
-    (1, "PAGI", "08:00", "16:00", "Shift Pagi"),
-    (2, "SIANG", "13:00", "21:00", "Shift Siang"),
-    (3, "MALAM", "21:00", "05:00", "Shift Malam"),
+    (1, "D7", "07:30", "15:30", "within one day"),
+    (2, "L2", "14:15", "22:15", "ends late on the same day"),
+    (3, "N10", "22:30", "06:30", "crosses midnight"),
 ]
 DEPARTMENTS = [
-    (1, "IT", "Head Office"),
-    (2, "Finance", "Branch 1"),
-    (3, "HR", "Branch 2"),
+    (1, "IT", "North gate"),
+    (2, "Finance", "Harbour"),
+    (3, "HR", "Mill lane"),
 ]
 
 
@@ -37,18 +37,18 @@ def _ts(day: str):
 
 
 ATTENDANCE = [
-    (1, "EMP0001", "2025-05-30", "PAGI", "Hadir", "08:00", "16:45", 0, 45, _ts("2025-05-30")),
-    (2, "EMP0001", "2025-06-02", "PAGI", "Terlambat", "08:25", "15:40", 25, 0, _ts("2025-06-02")),
-    (3, "EMP0001", "2025-06-09", "MALAM", "Terlambat", "21:10", "05:30", 10, 30, _ts("2025-06-10")),
-    (4, "EMP0002", "2025-05-30", "SIANG", "Izin", None, None, None, None, _ts("2025-05-30")),
-    (5, "EMP0002", "2025-06-02", "SIANG", "Hadir", "13:00", "21:15", 0, 15, _ts("2025-06-02")),
-    (6, "EMP0003", "2025-06-02", "MALAM", "Terlambat", "21:35", "05:00", 35, 0, _ts("2025-06-03")),
-    (7, "EMP0003", "2025-06-07", "PAGI", "Hadir", "08:00", "16:00", 0, 0, _ts("2025-06-20")),
-    (8, "EMP0004", "2025-06-02", "PAGI", "Absen", None, None, None, None, _ts("2025-06-02")),
-    (9, "EMP0005", "2025-06-03", "PAGI", "Hadir", "08:00", "16:00", 0, 0, _ts("2025-06-03")),
-    (10, "emp0001", "2025-06-04", "PAGI", "Hadir", "08:00", "16:00", 0, 0, _ts("2025-06-04")),
-    (11, "EMP0002", "2025-02-30", "PAGI", "Hadir", "08:00", "16:00", 0, 0, _ts("2025-03-01")),
-    (12, "EMP0002", "2025-06-09", "SORE", "Hadir", "08:00", "16:00", 0, 0, _ts("2025-06-09")),
+    (1, "EMP0001", "2025-05-30", "D7", "Hadir", "07:30", "16:15", 0, 45, _ts("2025-05-30")),
+    (2, "EMP0001", "2025-06-02", "D7", "Terlambat", "07:55", "15:10", 25, 0, _ts("2025-06-02")),
+    (3, "EMP0001", "2025-06-09", "N10", "Terlambat", "22:40", "07:00", 10, 30, _ts("2025-06-10")),
+    (4, "EMP0002", "2025-05-30", "L2", "Izin", None, None, None, None, _ts("2025-05-30")),
+    (5, "EMP0002", "2025-06-02", "L2", "Hadir", "14:15", "22:30", 0, 15, _ts("2025-06-02")),
+    (6, "EMP0003", "2025-06-02", "N10", "Terlambat", "23:05", "06:30", 35, 0, _ts("2025-06-03")),
+    (7, "EMP0003", "2025-06-07", "D7", "Hadir", "07:30", "15:30", 0, 0, _ts("2025-06-20")),
+    (8, "EMP0004", "2025-06-02", "D7", "Absen", None, None, None, None, _ts("2025-06-02")),
+    (9, "EMP0005", "2025-06-03", "D7", "Hadir", "07:30", "15:30", 0, 0, _ts("2025-06-03")),
+    (10, "emp0001", "2025-06-04", "D7", "Hadir", "07:30", "15:30", 0, 0, _ts("2025-06-04")),
+    (11, "EMP0002", "2025-02-30", "D7", "Hadir", "07:30", "15:30", 0, 0, _ts("2025-03-01")),
+    (12, "EMP0002", "2025-06-09", "X0", "Hadir", "08:00", "16:00", 0, 0, _ts("2025-06-09")),
 ]
 
 

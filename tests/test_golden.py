@@ -61,8 +61,8 @@ def test_employee_stats_order_and_ties(star):
 
 def test_shift_stats(star):
     got = rows_of(reports.shift_stats(star.facts).drop("description"))
-    assert got == [("PAGI", 4, 2, 1, 8.3, 15.0, 75.0), ("MALAM", 2, 0, 2, 22.5, 15.0, 100.0),
-                   ("SIANG", 2, 1, 0, 0.0, 15.0, 50.0)]
+    assert got == [("D7", 4, 2, 1, 8.3, 15.0, 75.0), ("L2", 2, 1, 0, 0.0, 15.0, 50.0),
+                   ("N10", 2, 0, 2, 22.5, 15.0, 100.0)]
 
 
 def test_heatmap_averages_daily_rates(star):
@@ -102,7 +102,7 @@ def test_validation_repairs_shared_names(star):
 
 def test_overnight_checkout_audit(star):
     got = rows_of(clock.audit_checkout_before_checkin(star).select("shift_code", "is_overnight"))
-    assert got == [("MALAM", True), ("MALAM", True)]
+    assert got == [("N10", True), ("N10", True)]
 
 
 def test_clean_star_passes_constraint_audits(star):
