@@ -13,6 +13,7 @@ from rollcall.operators import approx, calendar, clock, quality
 from rollcall.operators import star as star_ops
 from rollcall.operators.star import Star, build_star
 from rollcall.plans import charts, jobs, reports, validation
+from rollcall.plans.quarantine import set_aside
 from rollcall.session import scratch_dir
 from rollcall.streaming import feed
 from rollcall.streaming import jobs as stream_jobs
@@ -351,6 +352,22 @@ def etl_and_dashboard_run(spark: SparkSession, source_dir: str) -> DataFrame:
                                       scratch_dir(spark, "dashboard"))
 
 
+def attendance_etl_run_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load with faulty records set aside, so that it publishes; returns its summary."""
+    return jobs.attendance_etl_run(spark, source_dir, scratch_dir(spark, "warehouse"), quarantine=True)
+
+
+def load_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw record that the load with quarantine leaves out, and why."""
+    return set_aside(read_raw_tables(spark, source_dir))[1]
+
+
+def etl_and_dashboard_run_clean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load with quarantine, then the reporting job on the run it published."""
+    return jobs.etl_and_dashboard_run(spark, source_dir, scratch_dir(spark, "warehouse"),
+                                      scratch_dir(spark, "dashboard"), quarantine=True)
+
+
 # ------------------------------------------------------------------- streaming
 # Each streaming query reads the attendance table as a stream to its end, with
 # its checkpoint and output in a fresh folder under the checkpoint root, and

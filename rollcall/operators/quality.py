@@ -174,7 +174,10 @@ def flag_resent_records(attendance: DataFrame) -> DataFrame:
     task before the shuffle), joined back on the content with NULL equal to
     NULL. Adaptive execution splits the join if one content is very common.
     """
-    firsts = attendance.groupBy(*RESENT_CONTENT).agg(F.min("src_ord").alias("first_src_ord"))
+    # Nearly all contents occur once; only repeated ones are joined.
+    firsts = (attendance.groupBy(*RESENT_CONTENT)
+              .agg(F.min("src_ord").alias("first_src_ord"), F.count(F.lit(1)).alias("copies"))
+              .where("copies > 1").drop("copies"))
     a, f = attendance.alias("a"), firsts.alias("f")
     on = [F.col(f"a.{c}").eqNullSafe(F.col(f"f.{c}")) for c in RESENT_CONTENT]
     return (a.join(f, on).where(F.col("a.src_ord") > F.col("f.first_src_ord"))

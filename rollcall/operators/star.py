@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from rollcall.functions.measures import mask_unless_attended
 from rollcall.functions.text import normalize_text
@@ -60,18 +60,34 @@ def parse_attendance_records(attendance: DataFrame,
 
 
 # -------------------------------------------------------------- dimensions
+def employee_values(null_token: str | None = None) -> dict[str, Column]:
+    """The values of an employee row, in order, from the columns of a raw record."""
+    text = ("employee_code", "employee_name", "department", "job_title", "employment_type")
+    return {c: normalize_text(c, null_token) for c in text} | {"hire_date": parse_date("hire_date")}
+
+
+def shift_values() -> dict[str, Column]:
+    """The values of a shift row, in order, from the columns of a raw record."""
+    return {"shift_code": normalize_text("shift_code"), "start_time": parse_clock("start_time"),
+            "end_time": parse_clock("end_time"), "description": normalize_text("description")}
+
+
+def department_values() -> dict[str, Column]:
+    """The values of a department row, in order, from the columns of a raw record."""
+    return {c: normalize_text(c) for c in ("department", "location")}
+
+
+def _cleaned(raw: DataFrame, values: dict[str, Column]) -> DataFrame:
+    return raw.select("src_ord", *[value.alias(name) for name, value in values.items()])
+
+
 def dim_employee(employees: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
                  null_token: str | None = None) -> DataFrame:
     """Every raw employee record, normalized, with a strict hire date and a dense key.
 
     Missing text stays NULL unless ``null_token`` names a replacement.
     """
-    cleaned = employees.select(
-        "src_ord",
-        *[normalize_text(c, null_token).alias(c) for c in
-          ("employee_code", "employee_name", "department", "job_title", "employment_type")],
-        parse_date("hire_date").alias("hire_date"),
-    )
+    cleaned = _cleaned(employees, employee_values(null_token))
     keyed = with_dense_key(cleaned, "employee_id", ["src_ord"], bucket_width=bucket_width)
     return keyed.select("employee_id", "employee_code", "employee_name", "department",
                         "job_title", "employment_type", "hire_date")
@@ -79,13 +95,7 @@ def dim_employee(employees: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
 
 def dim_shift(shifts: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Every raw shift record: normalized code and description, times as minutes."""
-    cleaned = shifts.select(
-        "src_ord",
-        normalize_text("shift_code").alias("shift_code"),
-        parse_clock("start_time").alias("start_time"),
-        parse_clock("end_time").alias("end_time"),
-        normalize_text("description").alias("description"),
-    )
+    cleaned = _cleaned(shifts, shift_values())
     keyed = with_dense_key(cleaned, "shift_id", ["src_ord"], bucket_width=bucket_width)
     return keyed.select("shift_id", "shift_code", "start_time", "end_time", "description")
 
@@ -93,11 +103,7 @@ def dim_shift(shifts: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Da
 def dim_department(departments: DataFrame,
                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Every raw department record with normalized name and location."""
-    cleaned = departments.select(
-        "src_ord",
-        normalize_text("department").alias("department"),
-        normalize_text("location").alias("location"),
-    )
+    cleaned = _cleaned(departments, department_values())
     keyed = with_dense_key(cleaned, "department_id", ["src_ord"], bucket_width=bucket_width)
     return keyed.select("department_id", "department", "location")
 

@@ -19,6 +19,7 @@ from rollcall.operators import quality
 from rollcall.operators.star import (FACT_COLUMNS, Star, build_star, number_facts,
                                      resolve_facts, star_from_tables)
 from rollcall.plans import charts, reports, validation
+from rollcall.plans.quarantine import set_aside
 from rollcall.sources import warehouse
 from rollcall.sources.raw import read_raw_tables
 
@@ -42,6 +43,10 @@ CHART_DATASETS = ("monthly_trend", "status_distribution", "shift_lateness",
                   "lateness_leaderboard", "weekday_heatmap")
 
 
+#: Table of a run that lists the raw records it leaves out.
+QUARANTINE = "load_quarantine"
+
+
 class LoadAuditError(RuntimeError):
     """A load whose audits found problems; nothing was published.
 
@@ -67,15 +72,20 @@ def audit_warehouse(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
-                       strict: bool = True) -> DataFrame:
+                       strict: bool = True, quarantine: bool = False) -> DataFrame:
     """Load the warehouse from the raw tables and publish it as one new run.
 
     Returns one row per table with its row count and whether the run was
     published. When an audit finds anything, the run is removed, the previous
     published run stays the newest readable one, and (``strict``) a
     :class:`LoadAuditError` with their counts and the folder that holds them is raised.
+
+    With ``quarantine``, records that the audits would find are left out and
+    published beside the tables as ``load_quarantine``, with the reason for each.
     """
-    raw = read_raw_tables(spark, source_dir)
+    raw, rejected = read_raw_tables(spark, source_dir), None
+    if quarantine:
+        raw, rejected = set_aside(raw)
     star = build_star(raw)
     run_id = warehouse.new_run_id()
     folder = warehouse.run_folder(warehouse_dir, run_id)
@@ -89,14 +99,15 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
         resolved = resolve_facts(raw.attendance, written_dims["dim_employee"],
                                  written_dims["dim_shift"], written_dims["dim_department"])
         fact = number_facts(resolved, written_dims["dim_date"]).select(*FACT_COLUMNS)
-        warehouse.write_tables({"fact_attendance": fact}, folder)
+        warehouse.write_tables({"fact_attendance": fact} | ({QUARANTINE: rejected} if quarantine else {}), folder)
     except Exception:
         warehouse.remove_own_folder(spark, folder)
         raise
     # Audit the written tables: reading them back cuts the lineage, so the
     # star is computed once however many audits and counts follow.
     written = warehouse.read_tables(spark, folder)
-    counts = warehouse.run_concurrently({name: df.count for name, df in written.items()})
+    stored = written | ({QUARANTINE: spark.read.parquet(f"{folder}/{QUARANTINE}")} if quarantine else {})
+    counts = warehouse.run_concurrently({name: df.count for name, df in stored.items()})
     # Every finding is stored beside the runs, where it outlives a load that fails.
     audits = audit_warehouse(written)
     store = f"{warehouse_dir.rstrip('/')}/findings/{run_id}"
@@ -110,7 +121,7 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     else:
         warehouse.remove_own_folder(spark, folder)
     summary = spark.createDataFrame(
-        [(name, counts[name], published) for name in written], LOAD_SUMMARY)
+        [(name, counts[name], published) for name in stored], LOAD_SUMMARY)
     if not published:
         message = (f"warehouse load not published; findings are stored in {store}: "
                    + ", ".join(f"{name} {n}" for name, n in findings.items()))
@@ -191,9 +202,9 @@ def export_chart_datasets(spark: SparkSession, star: Star, target_dir: str,
 
 
 def etl_and_dashboard_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
-                          output_dir: str, fmt: str = "parquet") -> DataFrame:
+                          output_dir: str, fmt: str = "parquet", quarantine: bool = False) -> DataFrame:
     """The load, then the reporting job on the run it published. A load that
     does not publish raises its error and writes no chart dataset."""
-    attendance_etl_run(spark, source_dir, warehouse_dir, strict=True)
+    attendance_etl_run(spark, source_dir, warehouse_dir, strict=True, quarantine=quarantine)
     star = star_from_tables(warehouse.read_published(spark, warehouse_dir))
     return dashboard_report_run(spark, star, output_dir, fmt)
