@@ -12,6 +12,7 @@ bounded whatever the number of items; the text passes one automaton per block.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -133,7 +134,8 @@ class ItemAutomaton:
         return hits, items
 
 
-_built: dict[int, ItemAutomaton] = {}
+#: The automaton that this Python worker built last, by its block's name.
+_built: dict[str, ItemAutomaton] = {}
 
 
 def _merged(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -193,7 +195,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
         F.array().cast("array<string>").alias("leak_items"))
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        block = spark.sparkContext.broadcast((f"{id(items)}-{k}", [(r[0], (r[1] or "").encode()) for r in rows]))
+        block = spark.sparkContext.broadcast((uuid4().hex, [(r[0], (r[1] or "").encode()) for r in rows]))
         docs = docs.mapInArrow(_matcher(block, window), docs.schema)
         if k + 1 < blocks:
             docs = stored(docs, "leaks")
