@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import approx, calendar, clock, quality
 from rollcall.operators import star as star_ops
 from rollcall.operators.star import Star, build_star
-from rollcall.plans import charts, jobs, reports, validation
+from rollcall.plans import charts, jobs, reports, validation, workforce
 from rollcall.plans.quarantine import set_aside
 from rollcall.session import scratch_dir
 from rollcall.streaming import feed
@@ -309,6 +309,24 @@ def missing_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
                                        *_bounds(spark, source_dir))
 
 
+# ------------------------------------------------- rosters, payroll and absence
+def shift_roster_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees planned and employees present per day and shift."""
+    return workforce.shift_roster_coverage(read_raw(spark, source_dir, "shift_roster"),
+                                           load_star(spark, source_dir), *_bounds(spark, source_dir))
+
+
+def monthly_timesheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days and minutes worked per employee and month, for payroll."""
+    return workforce.monthly_timesheets(read_raw(spark, source_dir, "attendance"),
+                                        dim_employee(spark, source_dir))
+
+
+def absence_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unbroken runs of workdays on which an employee was absent."""
+    return workforce.absence_streaks(load_star(spark, source_dir).facts)
+
+
 # ------------------------------------------------------------- approximations
 def approx_distinct_employees_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct employees with facts per day and department."""

@@ -337,6 +337,53 @@ WHERE (c.hired IS NULL OR days.work_date >= c.hired)
   AND NOT EXISTS (SELECT 1 FROM facts f WHERE f.employee_code = c.employee_code
                   AND f.work_date = days.work_date)"""
 
+# Every planned day is listed for every employee, then counted.
+SHIFT_ROSTER_COVERAGE = STAR_CTES + f"""
+, days AS (SELECT CAST(d AS DATE) AS work_date
+           FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d
+                 FROM valid) WHERE isodow(d) < 6),
+entries AS (
+  SELECT {_norm('employee_code')} AS employee_code, {_norm('shift_code')} AS shift_code,
+         {_date('first_day')} AS first_day,
+         CASE WHEN last_day IS NULL THEN DATE '9999-12-31' ELSE {_date('last_day')} END AS last_day
+  FROM shift_roster),
+planned AS (
+  SELECT days.work_date, e.shift_code, count(DISTINCT e.employee_code) AS expected
+  FROM entries e JOIN days ON days.work_date BETWEEN e.first_day AND e.last_day
+  WHERE e.employee_code IN (SELECT employee_code FROM dim_employee)
+    AND e.shift_code IN (SELECT shift_code FROM dim_shift)
+  GROUP BY ALL),
+present AS (
+  SELECT work_date, shift_code, count(DISTINCT employee_code) AS actual
+  FROM facts WHERE {ATTENDED} GROUP BY ALL)
+SELECT work_date, shift_code, coalesce(expected, 0) AS expected, coalesce(actual, 0) AS actual
+FROM planned FULL JOIN present USING (work_date, shift_code)"""
+
+MONTHLY_TIMESHEETS = STAR_CTES + f"""
+, worked AS (
+  SELECT employee_code, work_date, {_clock('clock_in')} AS i, {_clock('clock_out')} AS o
+  FROM valid WHERE {ATTENDED} AND employee_code IN (SELECT employee_code FROM dim_employee)
+    AND src_ord NOT IN (SELECT src_ord FROM ({FLAG_RESENT_RECORDS})))
+SELECT employee_code, CAST(year(work_date) AS INTEGER) AS year, CAST(month(work_date) AS INTEGER) AS month,
+  count(DISTINCT work_date) AS days_worked,
+  CAST(sum(o - i + CASE WHEN o < i THEN 1440 ELSE 0 END) AS BIGINT) AS worked_min,
+  count(*) FILTER (WHERE i IS NULL OR o IS NULL) AS incomplete_records
+FROM worked GROUP BY ALL"""
+
+# Workdays are ranked over a calendar; a run of absences keeps its distance to that rank.
+ABSENCE_STREAKS = STAR_CTES + f"""
+, ranked AS (
+  SELECT CAST(d AS DATE) AS work_date, row_number() OVER (ORDER BY d) AS n
+  FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d FROM valid)
+  WHERE isodow(d) < 6),
+absent AS (
+  SELECT employee_code, work_date FROM facts GROUP BY ALL
+  HAVING count(*) FILTER (WHERE lower(status) = 'absen') > 0 AND count(*) FILTER (WHERE {ATTENDED}) = 0)
+SELECT employee_code, min(work_date) AS first_day, max(work_date) AS last_day, count(*) AS workdays
+FROM (SELECT *, n - row_number() OVER (PARTITION BY employee_code ORDER BY n) AS streak
+      FROM absent JOIN ranked USING (work_date))
+GROUP BY employee_code, streak"""
+
 MONTHLY_TREND = "SELECT month_label, department, attendance_pct FROM (" + MONTHLY_SUMMARY + ")"
 SHIFT_LATENESS = "SELECT shift_code, avg_late_min FROM (" + SHIFT_STATS + ")"
 STATUS_DISTRIBUTION = f"""

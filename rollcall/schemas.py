@@ -45,11 +45,20 @@ RAW_ATTENDANCE = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+RAW_SHIFT_ROSTER = T.StructType([
+    T.StructField("src_ord", T.LongType(), False),
+    T.StructField("employee_code", T.StringType()),
+    T.StructField("shift_code", T.StringType()),
+    T.StructField("first_day", T.StringType()),
+    T.StructField("last_day", T.StringType()),
+])
+
 RAW_SCHEMAS = {
     "employees": RAW_EMPLOYEES,
     "shifts": RAW_SHIFTS,
     "departments": RAW_DEPARTMENTS,
     "attendance": RAW_ATTENDANCE,
+    "shift_roster": RAW_SHIFT_ROSTER,
 }
 
 # ---------------------------------------------------------- warehouse tables

@@ -23,7 +23,7 @@ COMPARED = [
     "weekday_heatmap_long", "audit_primary_key", "audit_not_null", "audit_foreign_keys",
     "audit_lengths", "verify_employees", "reconcile_departments", "display_names",
     "lateness_leaderboard", "stream_employee_lateness", "late_record_quarantine",
-    "stream_dedupe_records",
+    "stream_dedupe_records", "shift_roster_coverage", "monthly_timesheets", "absence_streaks",
 ]
 ORDERED = {"monthly_summary", "daily_attendance", "employee_stats", "shift_stats",
            "monthly_trend", "shift_lateness", "reconcile_departments", "display_names"}
