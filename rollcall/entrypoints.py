@@ -18,11 +18,23 @@ from rollcall.session import scratch_dir
 from rollcall.streaming import feed
 from rollcall.streaming import jobs as stream_jobs
 from rollcall.sources.raw import read_raw, read_raw_tables
+from rollcall.sources.staging import stored
 
 
-def load_star(spark: SparkSession, source_dir: str, normalize_keys: bool = False) -> Star:
+def load_star(spark: SparkSession, source_dir: str) -> Star:
     """The warehouse built from the raw tables in ``source_dir`` (lazy)."""
-    return build_star(read_raw_tables(spark, source_dir), normalize_keys=normalize_keys)
+    return build_star(read_raw_tables(spark, source_dir))
+
+
+def numbered_star(spark: SparkSession, source_dir: str, normalize_keys: bool = False) -> Star:
+    """The warehouse with its resolved facts stored before they are numbered."""
+    return build_star(read_raw_tables(spark, source_dir), normalize_keys=normalize_keys,
+                      stage=lambda facts: stored(facts, "resolved-facts"))
+
+
+def written_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five warehouse tables, written to a new folder and read back."""
+    return jobs.write_star(spark, read_raw_tables(spark, source_dir), scratch_dir(spark, "star"))
 
 
 # ------------------------------------------------------------ warehouse tables
@@ -53,12 +65,12 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attendance facts resolved to the four dimension keys."""
-    return load_star(spark, source_dir).fact_attendance
+    return numbered_star(spark, source_dir).fact_attendance
 
 
 def fact_attendance_normalized_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attendance facts with the clock's own codes normalized before matching."""
-    return load_star(spark, source_dir, normalize_keys=True).fact_attendance
+    return numbered_star(spark, source_dir, normalize_keys=True).fact_attendance
 
 
 # -------------------------------------------------------------------- reports
@@ -197,48 +209,48 @@ def employees_without_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- clock rules
 def lateness_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes late per fact under the same-day and nearest-time rules."""
-    return clock.lateness_minutes(load_star(spark, source_dir))
+    return clock.lateness_minutes(numbered_star(spark, source_dir))
 
 
 def overtime_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes of overtime per fact under both rules."""
-    return clock.overtime_minutes(load_star(spark, source_dir))
+    return clock.overtime_minutes(numbered_star(spark, source_dir))
 
 
 def clock_rule_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts where the two minute rules disagree."""
-    return clock.clock_rule_disagreements(load_star(spark, source_dir))
+    return clock.clock_rule_disagreements(numbered_star(spark, source_dir))
 
 
 def audit_minutes_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts whose delivered minutes differ from the clocks."""
-    return clock.audit_minutes_mismatch(load_star(spark, source_dir))
+    return clock.audit_minutes_mismatch(numbered_star(spark, source_dir))
 
 
 def audit_checkout_before_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts that clock out before clocking in, flagged when overnight."""
-    return clock.audit_checkout_before_checkin(load_star(spark, source_dir))
+    return clock.audit_checkout_before_checkin(numbered_star(spark, source_dir))
 
 
 # ---------------------------------------------------------------------- audits
 def audit_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse surrogate keys that are NULL or repeated."""
-    return quality.audit_primary_key(load_star(spark, source_dir).tables())
+    return quality.audit_primary_key(written_tables(spark, source_dir))
 
 
 def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Required warehouse columns holding NULLs."""
-    return quality.audit_not_null(load_star(spark, source_dir).tables())
+    return quality.audit_not_null(written_tables(spark, source_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact keys with no matching dimension row."""
-    return quality.audit_foreign_keys(load_star(spark, source_dir).tables())
+    return quality.audit_foreign_keys(written_tables(spark, source_dir))
 
 
 def audit_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Warehouse text longer than its declared length."""
-    return quality.audit_lengths(load_star(spark, source_dir).tables())
+    return quality.audit_lengths(written_tables(spark, source_dir))
 
 
 def audit_dimension_key_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,9 +403,9 @@ def etl_and_dashboard_run_clean(spark: SparkSession, source_dir: str) -> DataFra
 # its checkpoint and output in a fresh folder under the checkpoint root, and
 # returns what the stream produced.
 def _static_dims(spark: SparkSession, source_dir: str) -> tuple[DataFrame, ...]:
-    raw = read_raw_tables(spark, source_dir)
-    return (star_ops.dim_employee(raw.employees), star_ops.dim_shift(raw.shifts),
-            star_ops.dim_department(raw.departments))
+    # Written once, so that micro-batches only read them.
+    dims = (dim_employee, dim_shift, dim_department)
+    return tuple(stored(dim(spark, source_dir), dim.__name__) for dim in dims)
 
 
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:

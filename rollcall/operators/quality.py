@@ -73,15 +73,16 @@ def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_lengths(tables: dict[str, DataFrame]) -> DataFrame:
-    """Text values longer (in characters) than their declared column length."""
+    """Text values longer (in characters) than their declared column length; one pass per table."""
     found = []
     for name, limits in TEXT_LENGTHS.items():
         df, key = tables[name], PRIMARY_KEYS[name]
-        for column, limit in limits.items():
-            length = F.char_length(F.col(column))
-            found.append(df.where(length > limit).select(
-                F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-                F.col(key).cast("long").alias("row_id"), length.cast("int").alias("length")))
+        lengths = F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.char_length(column).alias("length"),
+                     F.lit(limit).alias("limit")) for column, limit in limits.items()])
+        found.append(df.select(F.col(key).cast("long").alias("row_id"), F.inline(lengths))
+                     .where("length > limit")
+                     .select(F.lit(name).alias("table_name"), "column_name", "row_id", "length"))
     return _union(found)
 
 

@@ -15,6 +15,7 @@ shuffles both sides, with adaptive execution splitting a skewed employee key
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -29,6 +30,11 @@ from rollcall.sources.raw import RawTables
 FACT_COLUMNS = ["attendance_id", "employee_id", "date_id", "shift_id", "department_id",
                 "status", "clock_in", "clock_out", "late_min", "overtime_min"]
 
+#: Resolved columns that numbered facts keep: the stored ones and those of the shift.
+NUMBERED_COLUMNS = ["src_ord", "work_date", "employee_id", "shift_id", "department_id", "status",
+                    "clock_in", "clock_out", "late_min", "overtime_min", "shift_code", "start_time",
+                    "end_time"]
+
 
 # ----------------------------------------------------------------- records
 def valid_records(attendance: DataFrame) -> DataFrame:
@@ -166,8 +172,13 @@ def number_facts(resolved: DataFrame, dates_dim: DataFrame,
                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Resolved rows with their ``date_id`` and an ``attendance_id`` numbering
     them by src_ord, then the employee, shift and department ids. All resolved
-    attributes are kept; select :data:`FACT_COLUMNS` for the stored table."""
-    with_date = resolved.join(dates_dim.select("date_id", "work_date"), "work_date")
+    attributes are kept; select :data:`FACT_COLUMNS` for the stored table.
+
+    Numbering reads ``resolved`` twice, so give it as a stored table where the
+    joins behind it are expensive."""
+    # Years of four digits allow 3.7 million dates at most, so this is small at any size.
+    dates = F.broadcast(dates_dim.select("date_id", "work_date"))
+    with_date = resolved.join(dates, "work_date")
     return with_dense_key(with_date, "attendance_id",
                           ["src_ord", "employee_id", "shift_id", "department_id"],
                           bucket_width=bucket_width)
@@ -179,8 +190,8 @@ class Star:
     """The five warehouse tables, plus two wide views. ``facts`` holds fact rows
     with the attributes reports group by (codes, names, department, location,
     shift, calendar) but not necessarily the ids ``attendance_id`` and
-    ``date_id``, so aggregate-only reports skip numbering. ``numbered`` is the
-    same with both ids. All are lazy DataFrames."""
+    ``date_id``, so aggregate-only reports skip numbering. ``numbered`` has both
+    ids and the attributes of the shift. All are lazy DataFrames."""
 
     dim_employee: DataFrame
     dim_date: DataFrame
@@ -197,14 +208,19 @@ class Star:
 
 
 def build_star(raw: RawTables, normalize_keys: bool = False,
-               bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Star:
-    """Build the warehouse from the raw tables (nothing runs until an action)."""
+               bucket_width: int = DEFAULT_BUCKET_WIDTH,
+               stage: Callable[[DataFrame], DataFrame] = lambda resolved: resolved) -> Star:
+    """Build the warehouse from the raw tables.
+
+    Nothing runs until an action, unless ``stage`` stores the resolved facts before
+    they are numbered, so that the joins run once.
+    """
     emp = dim_employee(raw.employees, bucket_width)
     shift = dim_shift(raw.shifts, bucket_width)
     dept = dim_department(raw.departments, bucket_width)
     dates = dim_date(raw.attendance, bucket_width)
     resolved = resolve_facts(raw.attendance, emp, shift, dept, normalize_keys)
-    numbered = number_facts(resolved, dates, bucket_width)
+    numbered = number_facts(stage(resolved.select(*NUMBERED_COLUMNS)), dates, bucket_width)
     return Star(emp, dates, shift, dept, numbered.select(*FACT_COLUMNS), resolved, numbered)
 
 

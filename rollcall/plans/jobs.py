@@ -12,16 +12,19 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from rollcall.operators import quality
-from rollcall.operators.star import (FACT_COLUMNS, Star, build_star, number_facts,
-                                     resolve_facts, star_from_tables)
+from rollcall.operators.star import (FACT_COLUMNS, NUMBERED_COLUMNS, Star, build_star,
+                                     number_facts, resolve_facts, star_from_tables)
 from rollcall.plans import charts, reports, validation
+from rollcall.plans.measures import partial_sums
 from rollcall.plans.quarantine import set_aside
 from rollcall.sources import warehouse
-from rollcall.sources.raw import read_raw_tables
+from rollcall.sources.raw import RawTables, read_raw_tables
+from rollcall.sources.staging import stored
 
 log = logging.getLogger("rollcall")
 
@@ -71,6 +74,22 @@ def audit_warehouse(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def write_star(spark: SparkSession, raw: RawTables, folder: str) -> dict[str, DataFrame]:
+    """Build the five warehouse tables, write them into ``folder`` and read them back.
+
+    Dimensions come first: the facts are resolved against the written copies and
+    stored before they are numbered, so no part of the star is computed twice.
+    """
+    dims = {n: t for n, t in build_star(raw).tables().items() if n != "fact_attendance"}
+    warehouse.write_tables(dims, folder)
+    written = warehouse.read_tables(spark, folder, list(dims))
+    resolved = resolve_facts(raw.attendance, written["dim_employee"], written["dim_shift"],
+                             written["dim_department"]).select(*NUMBERED_COLUMNS[:-3])
+    fact = number_facts(stored(resolved, "resolved-facts"), written["dim_date"]).select(*FACT_COLUMNS)
+    warehouse.write_tables({"fact_attendance": fact}, folder)
+    return warehouse.read_tables(spark, folder)
+
+
 def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
                        strict: bool = True, quarantine: bool = False) -> DataFrame:
     """Load the warehouse from the raw tables and publish it as one new run.
@@ -86,28 +105,17 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     raw, rejected = read_raw_tables(spark, source_dir), None
     if quarantine:
         raw, rejected = set_aside(raw)
-    star = build_star(raw)
     run_id = warehouse.new_run_id()
     folder = warehouse.run_folder(warehouse_dir, run_id)
     try:
-        # Dimensions first; the fact is then built from the written copies, so
-        # their windows are not recomputed and the date table is not
-        # re-aggregated from the raw feed.
-        dims = {n: t for n, t in star.tables().items() if n != "fact_attendance"}
-        warehouse.write_tables(dims, folder)
-        written_dims = warehouse.read_tables(spark, folder, list(dims))
-        resolved = resolve_facts(raw.attendance, written_dims["dim_employee"],
-                                 written_dims["dim_shift"], written_dims["dim_department"])
-        fact = number_facts(resolved, written_dims["dim_date"]).select(*FACT_COLUMNS)
-        warehouse.write_tables({"fact_attendance": fact} | ({QUARANTINE: rejected} if quarantine else {}), folder)
+        written = write_star(spark, raw, folder)
+        if quarantine:
+            warehouse.write_tables({QUARANTINE: rejected}, folder)
     except Exception:
         warehouse.remove_own_folder(spark, folder)
         raise
-    # Audit the written tables: reading them back cuts the lineage, so the
-    # star is computed once however many audits and counts follow.
-    written = warehouse.read_tables(spark, folder)
-    stored = written | ({QUARANTINE: spark.read.parquet(f"{folder}/{QUARANTINE}")} if quarantine else {})
-    counts = warehouse.run_concurrently({name: df.count for name, df in stored.items()})
+    tables = written | ({QUARANTINE: spark.read.parquet(f"{folder}/{QUARANTINE}")} if quarantine else {})
+    counts = warehouse.run_concurrently({name: df.count for name, df in tables.items()})
     # Every finding is stored beside the runs, where it outlives a load that fails.
     audits = audit_warehouse(written)
     store = f"{warehouse_dir.rstrip('/')}/findings/{run_id}"
@@ -121,7 +129,7 @@ def attendance_etl_run(spark: SparkSession, source_dir: str, warehouse_dir: str,
     else:
         warehouse.remove_own_folder(spark, folder)
     summary = spark.createDataFrame(
-        [(name, counts[name], published) for name in stored], LOAD_SUMMARY)
+        [(name, counts[name], published) for name in tables], LOAD_SUMMARY)
     if not published:
         message = (f"warehouse load not published; findings are stored in {store}: "
                    + ", ".join(f"{name} {n}" for name, n in findings.items()))
@@ -143,24 +151,27 @@ def _warn_top_list(top: DataFrame) -> None:
                     sorted({r["employee_name"] for r in conflicts}))
 
 
-def chart_datasets(star: Star, monthly: DataFrame | None = None,
-                   top: DataFrame | None = None) -> dict[str, DataFrame]:
+#: What the monthly, daily and shift reports group by, and the employee report.
+CALENDAR_KEYS = ["year", "month_name", "work_date", "day_name", "department", "shift_code", "description"]
+PERSON_KEYS = ["employee_id", "employee_code", "employee_name", "employee_department", "job_title"]
+
+
+def chart_datasets(star: Star, by_day: DataFrame, people: Star) -> dict[str, DataFrame]:
     """The five chart datasets of the dashboard, as lazy DataFrames.
 
-    ``monthly`` and ``top`` may be given as already computed (for example
-    cached) monthly summary and top lateness list.
+    ``by_day`` and the facts of ``people`` are facts or their partial sums.
     """
-    monthly = monthly if monthly is not None else reports.monthly_summary(star.facts)
-    daily = reports.daily_attendance(star.facts)
-    top = top if top is not None else reports.employee_stats(star.facts)
-    shifts = reports.shift_stats(star.facts)
+    monthly = reports.monthly_summary(by_day)
+    daily = reports.daily_attendance(by_day)
+    top = reports.employee_stats(people.facts)
+    shifts = reports.shift_stats(by_day)
     departments = [r[0] for r in star.dim_department.select("department")
                    .where(F.col("department").isNotNull()).distinct().collect()]
     return {
         "monthly_trend": charts.monthly_trend(monthly),
         "status_distribution": charts.status_distribution(monthly),
         "shift_lateness": charts.shift_lateness(shifts),
-        "lateness_leaderboard": validation.lateness_leaderboard(star, top),
+        "lateness_leaderboard": validation.lateness_leaderboard(people, top),
         "weekday_heatmap": charts.weekday_heatmap(daily, departments),
     }
 
@@ -169,28 +180,22 @@ def dashboard_report_run(spark: SparkSession, star: Star, output_dir: str,
                          fmt: str = "parquet") -> DataFrame:
     """Compute the reports, log top-list warnings, write the five chart
     datasets into ``output_dir/<dataset>`` and return their row counts."""
-    # The monthly summary feeds two datasets and the top list feeds the
-    # warnings and the leaderboard: both are small aggregates, so they are
-    # cached; the facts themselves are not, so each report reads only the
-    # columns it needs.
-    monthly = reports.monthly_summary(star.facts).persist()
-    top = reports.employee_stats(star.facts).persist()
-    try:
-        _warn_top_list(top)
-
-        def write_and_count(name: str, df: DataFrame) -> int:
-            path = f"{output_dir.rstrip('/')}/{name}"
-            warehouse.write_dataset(df, path, fmt)
-            return warehouse.read_dataset(spark, path, fmt).count()
-
-        written = warehouse.run_concurrently(
-            {name: (lambda name=name, df=df: write_and_count(name, df))
-             for name, df in chart_datasets(star, monthly, top).items()})
-        counts = list(written.items())
-    finally:
-        monthly.unpersist()
-        top.unpersist()
-    return spark.createDataFrame(counts, DATASET_SUMMARY)
+    # The facts are read twice, once for each set of sums; every report rolls up one of them.
+    sums = warehouse.run_concurrently(
+        {name: (lambda name=name, keys=keys: stored(partial_sums(star.facts, keys), name))
+         for name, keys in (("sums-by-day", CALENDAR_KEYS), ("sums-by-person", PERSON_KEYS))})
+    people = replace(star, facts=sums["sums-by-person"])
+    _warn_top_list(reports.employee_stats(people.facts))
+
+    def write_and_count(name: str, df: DataFrame) -> int:
+        path = f"{output_dir.rstrip('/')}/{name}"
+        warehouse.write_dataset(df, path, fmt)
+        return warehouse.read_dataset(spark, path, fmt).count()
+
+    written = warehouse.run_concurrently(
+        {name: (lambda name=name, df=df: write_and_count(name, df))
+         for name, df in chart_datasets(star, sums["sums-by-day"], people).items()})
+    return spark.createDataFrame(list(written.items()), DATASET_SUMMARY)
 
 
 def export_chart_datasets(spark: SparkSession, star: Star, target_dir: str,

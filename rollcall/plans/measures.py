@@ -47,13 +47,23 @@ _DERIVED: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
 }
 
 
+def partial_sums(facts: DataFrame, keys: list[str],
+                 vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
+    """All sums and counts behind the measures, per ``keys``.
+
+    Reports that group by some of the keys give the same result on this as on ``facts``.
+    """
+    return facts.groupBy(*keys).agg(*[agg(vocabulary).alias(name) for name, agg in _AGGS.items()])
+
+
 def summarize(facts: DataFrame, keys: list[str], measures: list[str],
               vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
-    """Group ``facts`` by the ``keys`` columns; return the keys, then ``measures``."""
+    """Group ``facts``, or their ``partial_sums``, by ``keys``; return the keys, then ``measures``."""
     needed: dict[str, Column] = {}
     for m in measures:
         for n in (_DERIVED[m][0] if m in _DERIVED else (m,)):
-            needed.setdefault(n, _AGGS[n](vocabulary).alias(n))
+            summed = F.sum(n) if n in facts.columns else _AGGS[n](vocabulary)
+            needed.setdefault(n, summed.alias(n))
     grouped = facts.groupBy(*keys).agg(*needed.values())
     return grouped.select(*keys, *[
         (_DERIVED[m][1]() if m in _DERIVED else F.col(m)).alias(m) for m in measures])

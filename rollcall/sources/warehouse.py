@@ -118,7 +118,7 @@ CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one small, ordered dataset as a single file in ``fmt``, replacing
     earlier output. CSV gets a header line; NULL is written as an empty field
-    in CSV and left out in JSON lines, never as the text null. Empty text is a
+    in CSV and as null in JSON lines, never as the text null. Empty text is a
     quoted empty field in CSV, and text with quotes, commas or line feeds is quoted."""
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"format must be one of {EXPORT_FORMATS}")
@@ -126,7 +126,7 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "csv":
         writer.options(**CSV_FORMAT).csv(path)
     elif fmt == "json":
-        writer.json(path)
+        writer.option("ignoreNullFields", False).json(path)
     else:
         writer.parquet(path)
 

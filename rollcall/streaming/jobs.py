@@ -53,11 +53,16 @@ def stream_report(spark: SparkSession, stream: DataFrame, dims: tuple[DataFrame,
     facts = resolve_facts(stream, employees, shifts, departments)
     result = report(facts)
     snapshots = f"{output_dir.rstrip('/')}/{SNAPSHOTS}"
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         folder = f"{snapshots}/{batch_id:020d}"
         batch.write.mode("overwrite").parquet(folder)
         warehouse.write_marker(spark, folder)
+        # The snapshot before this one may still be being read; older ones of this run go.
+        written.append(folder)
+        if len(written) > 2:
+            warehouse.remove_own_folder(spark, written.pop(0))
 
     query = (result.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -43,7 +43,8 @@ def duck(source_dir: str):
     import duckdb
     con = duckdb.connect()
     for t in ("employees", "shifts", "departments", "attendance", "shift_roster"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+        if os.path.exists(f"{source_dir}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 
 

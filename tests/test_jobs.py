@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -71,7 +72,10 @@ def test_export_round_trip(spark, workdir, fmt):
         text = "".join(open(os.path.join(root, f)).read()
                        for root, _, files in os.walk(f"{target}/lateness_leaderboard")
                        for f in files if not f.startswith((".", "_")))
-        assert "null" not in text
+        # JSON has a null of its own and names every column on every line.
+        assert ('"null"' if fmt == "json" else "null") not in text
+        if fmt == "json":
+            assert all(json.loads(line).keys() == set(board.columns) for line in text.splitlines())
 
 
 def test_dashboard_without_facts_writes_empty_datasets(spark, workdir):

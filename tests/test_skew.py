@@ -5,6 +5,8 @@ Results must still equal the reference SQL."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ def skewed(spark, data_root, tmp_path_factory):
     attendance = raw.attendance.withColumn(
         "employee_code", F.when(F.col("src_ord") % 3 == 0, F.lit("EMP0000000"))
         .otherwise(F.col("employee_code")))
+    # As delivered over time: a partition can only be split by the files that fed it.
+    attendance = attendance.repartition(8)
     folder = str(tmp_path_factory.mktemp("skewed"))
     write_source(RawTables(raw.employees, raw.shifts, raw.departments, attendance), folder)
     return folder
@@ -59,8 +63,10 @@ def test_results_hold_without_broadcasts(spark, skewed, at_scale, name):
     assert share > 1 / 3
     df = getattr(q, name)(spark, skewed)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    # The only broadcast left is the name repair of the top list (at most k rows).
-    assert "BroadcastHashJoin" not in plan or name == "lateness_leaderboard"
+    # The only broadcasts left have a bounded side: the date table, and the name
+    # repair of the top list (at most k rows).
+    joined_on = set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan))
+    assert joined_on <= {"work_date"} or name == "lateness_leaderboard"
     assert_same_rows(rows_of(df), duck_rows(duck(skewed), getattr(ref, name.upper())))
 
 
