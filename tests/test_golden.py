@@ -202,3 +202,12 @@ def test_other_status_vocabulary(spark, star):
     masked = parse_attendance_records(raw, vocab).where("clock_in IS NULL").count()
     assert masked == parse_attendance_records(golden_tables(spark).attendance) \
         .where("clock_in IS NULL").count()
+
+
+def test_reports_roll_up_from_partial_sums(star):
+    from rollcall.plans.jobs import CALENDAR_KEYS, PERSON_KEYS
+    from rollcall.plans.measures import partial_sums
+    by_day, by_person = partial_sums(star.facts, CALENDAR_KEYS), partial_sums(star.facts, PERSON_KEYS)
+    for report in (reports.monthly_summary, reports.daily_attendance, reports.shift_stats):
+        assert rows_of(report(by_day)) == rows_of(report(star.facts))
+    assert rows_of(reports.employee_stats(by_person)) == rows_of(reports.employee_stats(star.facts))
