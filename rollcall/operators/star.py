@@ -131,7 +131,8 @@ def dim_date(attendance: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) ->
 
 # ------------------------------------------------------------------- facts
 def resolve_facts(attendance: DataFrame, employees_dim: DataFrame, shifts_dim: DataFrame,
-                  departments_dim: DataFrame, normalize_keys: bool = False) -> DataFrame:
+                  departments_dim: DataFrame, normalize_keys: bool = False,
+                  parts: int | None = None) -> DataFrame:
     """Valid records joined to their employee, shift and department rows.
 
     Returns one row per matching combination with the dimension ids and the
@@ -139,6 +140,9 @@ def resolve_facts(attendance: DataFrame, employees_dim: DataFrame, shifts_dim: D
     neither ``date_id`` nor ``attendance_id``, so reports that only aggregate
     skip the date join and the numbering shuffle. Clocks are minutes of day and
     are not masked by status; status and minutes pass through.
+
+    With ``parts``, ``employees_dim`` holds each employee once for every ``part`` from 0
+    on, and a record is joined within its own part, which spreads a very common code.
     """
     records = valid_records(attendance)
     emp_key = normalize_text("employee_code") if normalize_keys else F.col("employee_code")
@@ -149,6 +153,7 @@ def resolve_facts(attendance: DataFrame, employees_dim: DataFrame, shifts_dim: D
         parse_clock("clock_in").alias("clock_in"),
         parse_clock("clock_out").alias("clock_out"),
         "late_min", "overtime_min",
+        *([F.pmod("src_ord", F.lit(parts)).alias("_part")] if parts else []),
     )
     shift = shifts_dim.select(
         "shift_id", F.col("shift_code").alias("_shift_key"), "shift_code", "description",
@@ -157,13 +162,13 @@ def resolve_facts(attendance: DataFrame, employees_dim: DataFrame, shifts_dim: D
         "employee_id", F.col("employee_code").alias("_emp_key"), "employee_code",
         "employee_name", F.col("department").alias("_dept_key"),
         F.col("department").alias("employee_department"), "job_title", "employment_type",
-        "hire_date")
+        "hire_date", *([F.col("part").alias("_part")] if parts else []))
     dept = departments_dim.select(
         "department_id", F.col("department").alias("_dept_key"), "department", "location")
     joined = (att.join(shift, "_shift_key")
-              .join(emp, "_emp_key")
+              .join(emp, ["_emp_key", "_part"] if parts else "_emp_key")
               .join(dept, "_dept_key")
-              .drop("_shift_key", "_emp_key", "_dept_key"))
+              .drop("_shift_key", "_emp_key", "_dept_key", "_part"))
     return joined.select("*", F.month("work_date").alias("month"),
                          *calendar_attributes("work_date"))
 

@@ -11,9 +11,10 @@ Layout under ``store_dir``:
 * ``records/run=<tag>/year=Y/month=M`` landed valid records. A run overwrites
   its own tag, so rerunning after a stop does not land records twice; reads
   keep one row per ``src_ord`` in case runs overlap.
-* ``monthly_summary/year=Y/month=M`` the stored report, one partition per
-  month, replaced with dynamic partition overwrite so each month switches from
-  old to new as a whole.
+* ``runs/<id>`` what one restatement stored: ``months``, the months it
+  recomputed, and ``monthly_summary``, their rows. Its marker is written last, and
+  readers take each month from the newest run that has one. A month therefore
+  switches from old to new at once, and a run that stops part way changes nothing.
 """
 
 from __future__ import annotations
@@ -30,6 +31,14 @@ from rollcall.sources import warehouse
 LANDED = T.StructType([*RAW_ATTENDANCE.fields, T.StructField("year", T.IntegerType()),
                        T.StructField("month", T.IntegerType())])
 
+#: Tables of a restatement run.
+MONTHS, SUMMARY = "months", "monthly_summary"
+STORED = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in ("month_label", "month_name")],
+    T.StructField("year", T.IntegerType()), T.StructField("department", T.StringType()),
+    *[T.StructField(c, T.LongType()) for c in ("records", "on_time", "late", "absent", "on_leave")],
+    *[T.StructField(c, T.DoubleType()) for c in ("avg_late_min", "avg_overtime_min", "attendance_pct")]])
+
 
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records; the declared schema also reads a delivery that left no files."""
@@ -60,24 +69,24 @@ def restate_months(spark: SparkSession, new_records: DataFrame, employees: DataF
                      .dropDuplicates(["src_ord"]).select(*RAW_ATTENDANCE.fieldNames()))
     facts = resolve_facts(month_records, dim_employee(employees), dim_shift(shifts),
                           dim_department(departments))
-    restated = reports.monthly_summary(facts).withColumn(
-        "month", F.month(F.to_date(F.concat_ws(" ", F.lit("1"), F.col("month_name"),
-                                               F.col("year").cast("string")), "d MMMM yyyy")))
-    (restated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(f"{store_dir}/monthly_summary"))
+    folder = warehouse.run_folder(store_dir, warehouse.new_run_id())
+    warehouse.write_tables({
+        MONTHS: spark.createDataFrame([(m,) for m in touched], "month_number int"),
+        SUMMARY: reports.monthly_summary(facts)}, folder)
+    warehouse.write_marker(spark, folder)
     return read_monthly_summary(spark, store_dir)
 
 
 def read_monthly_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored monthly summary in report order (empty before the first run)."""
-    path = f"{store_dir.rstrip('/')}/monthly_summary"
-    columns = ["month_label", "month_name", "year", "department", "records", "on_time",
-               "late", "absent", "on_leave", "avg_late_min", "avg_overtime_min",
-               "attendance_pct"]
-    if not warehouse.path_exists(spark, path):
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(columns, ["string", "string", "int", "string"]
-                                       + ["bigint"] * 5 + ["double"] * 3)))
-    stored = spark.read.parquet(path)
-    return (stored.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in columns])
+    runs = warehouse.published_runs(spark, store_dir)
+    if not runs:
+        return spark.createDataFrame([], STORED)
+    run = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -3).alias("run")
+    months = spark.read.schema("month_number int").parquet(*[f"{r}/{MONTHS}" for r in runs]).select("*", run)
+    newest = months.groupBy("month_number").agg(F.max("run").alias("run"))
+    name = F.concat_ws(" ", F.lit("1"), F.col("month_name"), F.col("year").cast("string"))
+    rows = (spark.read.schema(STORED).parquet(*[f"{r}/{SUMMARY}" for r in runs])
+            .select("*", run, (F.col("year") * 12 + F.month(F.to_date(name, "d MMMM yyyy"))).alias("month_number")))
+    return (rows.join(newest, ["month_number", "run"], "left_semi").select(*STORED.fieldNames())
             .orderBy("year", "month_name", "department"))

@@ -61,10 +61,16 @@ def run_folder(warehouse_dir: str, run_id: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/{RUNS}/{run_id}"
 
 
+def published_runs(spark: SparkSession, warehouse_dir: str) -> list[str]:
+    """Folders of all runs with a completion marker, oldest first."""
+    folders = [run_folder(warehouse_dir, run_id)
+               for run_id in list_dirs(spark, f"{warehouse_dir.rstrip('/')}/{RUNS}")]
+    return [folder for folder in folders if path_exists(spark, f"{folder}/{MARKER}")]
+
+
 def newest_published_run(spark: SparkSession, warehouse_dir: str) -> str | None:
     """Folder of the newest run with a completion marker, or None."""
-    runs = list_dirs(spark, f"{warehouse_dir.rstrip('/')}/{RUNS}")
-    for run_id in reversed(runs):
+    for run_id in reversed(list_dirs(spark, f"{warehouse_dir.rstrip('/')}/{RUNS}")):
         folder = run_folder(warehouse_dir, run_id)
         if path_exists(spark, f"{folder}/{MARKER}"):
             return folder

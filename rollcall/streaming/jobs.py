@@ -33,6 +33,12 @@ from rollcall.streaming.feed import (BATCH_COLUMN, read_all_batches, read_batch,
                                      write_batch_partition)
 
 SNAPSHOTS = "snapshots"
+
+#: Employee rows (about 200 bytes each) that are sent to every executor at most.
+BROADCAST_EMPLOYEES = 500_000
+
+#: Parts into which each employee's records are dealt where there are more employees.
+PARTS = 16
 COUNTERS = T.StructType([T.StructField("last_date_id", T.LongType()),
                          T.StructField("last_attendance_id", T.LongType())])
 SLICE_COLUMN = "work_month"
@@ -40,6 +46,19 @@ SLICE_FIELD = T.StructField(SLICE_COLUMN, T.StringType())
 
 
 # ---------------------------------------------------------------- live reports
+def _live_facts(stream: DataFrame, employees: DataFrame, shifts: DataFrame, departments: DataFrame) -> DataFrame:
+    """Facts of a stream, with no task that has to join all records of a very common employee code.
+
+    Spark splits such a task at run time for tables, but not for streams with state.
+    Employees that are too many to send to every executor are therefore repeated for
+    each part, and the records of a code are dealt out over the parts.
+    """
+    if employees.count() <= BROADCAST_EMPLOYEES:
+        return resolve_facts(stream, F.broadcast(employees), shifts, departments)
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    return resolve_facts(stream, employees.withColumn("part", part), shifts, departments, parts=PARTS)
+
+
 def stream_report(spark: SparkSession, stream: DataFrame, dims: tuple[DataFrame, ...],
                   report: Callable[[DataFrame], DataFrame], checkpoint_dir: str,
                   output_dir: str, order: list | None = None) -> DataFrame:
@@ -49,9 +68,7 @@ def stream_report(spark: SparkSession, stream: DataFrame, dims: tuple[DataFrame,
     query runs until all available records are processed (available-now
     trigger); run it again on the same folders to pick up new records.
     """
-    employees, shifts, departments = dims
-    facts = resolve_facts(stream, employees, shifts, departments)
-    result = report(facts)
+    result = report(_live_facts(stream, *dims))
     snapshots = f"{output_dir.rstrip('/')}/{SNAPSHOTS}"
     written: list[str] = []
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.star import build_star, star_from_tables
 from rollcall.plans import jobs, reports
-from rollcall.plans.restatement import restate_months
+from rollcall.plans.restatement import read_monthly_summary, restate_months
 from rollcall.sources import warehouse
 from tests.conftest import rows_of
 from tests.fixtures import ATTENDANCE, EMPLOYEES, golden_tables, write_source
@@ -114,6 +114,22 @@ def test_restatement_equals_full_recompute(spark, workdir):
     assert [r for r in rows_of(final) if r[0].startswith("May")] == may_before
 
 
+def test_restatement_stopped_before_its_switch_leaves_the_old_month(spark, workdir, monkeypatch):
+    raw, store = golden_tables(spark), f"{workdir}/store"
+    def restate(records, tag):
+        return rows_of(restate_months(spark, records, raw.employees, raw.shifts, raw.departments, store, tag))
+    before = restate(raw.attendance.where("src_ord <= 6"), "run1")
+    with monkeypatch.context() as patch:
+        def stop(*_):
+            raise InterruptedError
+        patch.setattr(warehouse, "write_marker", stop)
+        with pytest.raises(InterruptedError):
+            restate(raw.attendance.where("src_ord > 6"), "run2")
+    assert rows_of(read_monthly_summary(spark, store)) == before
+    after = restate(raw.attendance.where("src_ord > 6"), "run2")
+    assert after == rows_of(reports.monthly_summary(build_star(raw).facts)) != before
+
+
 def test_command_line_load_and_report(spark, workdir):
     from rollcall.__main__ import main
     source = write_source(golden_tables(spark), f"{workdir}/raw")

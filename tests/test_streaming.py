@@ -53,6 +53,17 @@ def test_live_daily_report_survives_restart(spark, raw, workdir):
     assert rows_of(got) == rows_of(want)
 
 
+@pytest.mark.parametrize("broadcast", [500_000, 0])
+def test_live_monthly_report_joins_employees_either_way(spark, raw, workdir, monkeypatch, broadcast):
+    monkeypatch.setattr(stream_jobs, "BROADCAST_EMPLOYEES", broadcast)
+    feed, order = f"{workdir}/feed", ["year", "month_name", "department"]
+    for start, upto in ((0, 3), (3, PARTS)):
+        deliver(raw, feed, start, upto)
+        got = stream_jobs.stream_report(spark, stream(spark, feed), dims(raw), reports.monthly_summary,
+                                        f"{workdir}/ck", f"{workdir}/out", order)
+    assert rows_of(got) == rows_of(reports.monthly_summary(build_star(raw).facts))
+
+
 def test_dedupe_and_incremental_append_survive_restart(spark, raw, workdir):
     feed = f"{workdir}/feed"
     deliver(raw, feed, 0, 1)
