@@ -18,7 +18,36 @@ from pyspark.sql import DataFrame
 
 from rollcall.llm.decontamination import words_of
 
-#: Notices by SPDX identifier: one-line forms, headers of source files and short licenses.
+#: Creative Commons licenses by their short name.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike"}
+
+#: GNU licenses: SPDX identifier, name, version and what their header calls the work.
+GNU = (("AGPL-3.0", "GNU Affero General Public License", "3", "program"),
+       ("GPL-2.0", "GNU General Public License", "2", "program"),
+       ("GPL-3.0", "GNU General Public License", "3", "program"),
+       ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "library"),
+       ("LGPL-3.0", "GNU Lesser General Public License", "3", "library"))
+
+
+def _gnu_header(name: str, version: str, work: str) -> str:
+    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as
+        published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+        later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+        even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more
+        details."""
+
+
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list
+    of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+
+#: Notices by SPDX identifier: one-line forms, headers of source files and short licenses. Those
+#: that the SPDX list has no identifier for are named LicenseRef-...
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
@@ -27,15 +56,19 @@ TEMPLATES = (
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
         either express or implied. See the License for the specific language governing permissions and limitations
         under the License."""),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-        your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-        General Public License for more details."""),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "Licensed under the 2-Clause BSD License."),
+    ("BSD-2-Clause", BSD_TERMS),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Licensed under the 3-Clause BSD License."),
+    ("BSD-3-Clause", BSD_TERMS + """ 3. Neither the name of the copyright holder nor the names of its contributors may be
+        used to endorse or promote products derived from this software without specific prior written permission."""),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"Licensed under a Creative Commons {name} 4.0 International License.")
+      for short, name in CREATIVE_COMMONS.items()),
+    *((spdx, f"{start} under the {name}, version {version}.") for spdx, name, version, _ in GNU
+      for start in ("Licensed", "This work is licensed")),
+    *((spdx, _gnu_header(name, version, work)) for spdx, name, version, work in GNU),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("MIT", "Released under the MIT License."),
@@ -47,6 +80,8 @@ TEMPLATES = (
         substantial portions of the Software."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("LicenseRef-BSD", "Released under the BSD License."),
 )
 
 LEAST_COVERAGE = 0.8

@@ -97,6 +97,20 @@ def test_license_notice_is_found_among_other_words_and_with_changes():
     assert name == "MIT" and 0.9 < coverage < 1
 
 
+@pytest.mark.parametrize("line, name", [
+    ("All rights reserved.", "LicenseRef-All-Rights-Reserved"), ("Released under the MIT License.", "MIT"),
+    ("Released under the BSD License.", "LicenseRef-BSD"), ("Released under the 3-clause BSD license.", "BSD-3-Clause"),
+    ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("Licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("Licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1")])
+def test_license_of_each_kind_of_line(line, name):
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
+    assert scanner.best(decontamination.words_of(f"Some words before. {line} And after it.".encode()))[0] == name
+
+
 def test_alignment_keeps_order_in_both_texts():
     text, template = b"x a b q c d e a".split(), b"a b c d e".split()
     pairs = licenses.align(text, template)
