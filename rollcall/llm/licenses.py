@@ -4,11 +4,14 @@ Words that occur once in both the text and a template anchor the alignment. The
 longest run of anchors in the same order in both is kept, and the gaps between them
 are aligned in the same way, where further words may now be unique. The share of a
 template's words that are aligned is its coverage; changed names, years, wording and
-line breaks only lower it a little.
+line breaks only lower it a little. The words that name a license, its variant and
+its version must stand in the text as they do in the template, so that "CC BY-ND 4.0"
+isn't taken for "CC BY 4.0".
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -33,8 +36,8 @@ GNU = (("AGPL-3.0", "GNU Affero General Public License", "3", "program"),
 
 
 def _gnu_header(name: str, version: str, work: str) -> str:
-    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as
-        published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the [{name}]
+        as published by the Free Software Foundation, either [version {version}] of the License, or (at your option) any
         later version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
         even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more
         details."""
@@ -47,41 +50,41 @@ BSD_TERMS = """Redistribution and use in source and binary forms, with or withou
     with the distribution."""
 
 #: Notices by SPDX identifier: one-line forms, headers of source files and short licenses. Those
-#: that the SPDX list has no identifier for are named LicenseRef-...
+#: that the SPDX list has no identifier for are named LicenseRef-... Brackets hold identifying words.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+    ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
+    ("Apache-2.0", """Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
         either express or implied. See the License for the specific language governing permissions and limitations
         under the License."""),
-    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
-    ("BSD-2-Clause", "Licensed under the 2-Clause BSD License."),
+    ("BSD-2-Clause", "Licensed under the [BSD 2-Clause License]."),
+    ("BSD-2-Clause", "Licensed under the [2-Clause BSD License]."),
     ("BSD-2-Clause", BSD_TERMS),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("BSD-3-Clause", "Licensed under the 3-Clause BSD License."),
+    ("BSD-3-Clause", "Licensed under the [BSD 3-Clause License]."),
+    ("BSD-3-Clause", "Licensed under the [3-Clause BSD License]."),
     ("BSD-3-Clause", BSD_TERMS + """ 3. Neither the name of the copyright holder nor the names of its contributors may be
-        used to endorse or promote products derived from this software without specific prior written permission."""),
-    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in CREATIVE_COMMONS),
-    *((f"CC-{short}-4.0", f"Licensed under a Creative Commons {name} 4.0 International License.")
+        used to [endorse or promote products derived from this software] without specific prior written permission."""),
+    *((f"CC-{short}-4.0", f"Licensed under [CC {short} 4.0].") for short in CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"Licensed under a [Creative Commons {name} 4.0] International License.")
       for short, name in CREATIVE_COMMONS.items()),
-    *((spdx, f"{start} under the {name}, version {version}.") for spdx, name, version, _ in GNU
+    *((spdx, f"{start} under the [{name}, version {version}].") for spdx, name, version, _ in GNU
       for start in ("Licensed", "This work is licensed")),
     *((spdx, _gnu_header(name, version, work)) for spdx, name, version, work in GNU),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the [MIT License]."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software."""),
-    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    ("LicenseRef-BSD", "Released under the BSD License."),
+    ("LicenseRef-All-Rights-Reserved", "[All rights reserved]."),
+    ("LicenseRef-BSD", "Released under the [BSD License]."),
 )
 
 LEAST_COVERAGE = 0.8
@@ -132,32 +135,61 @@ class Scanner:
 
     def __init__(self, templates: tuple[tuple[str, str], ...], least: float):
         self.least = least
-        self.templates = [(name, words_of(text.encode())) for name, text in templates]
+        self.templates: list[tuple[str, list[bytes], list[tuple[int, int]]]] = []  # with places of identifying words
         self.telling: dict[bytes, list[tuple[int, int]]] = {}  # where a word first stands in which template
-        for t, (_, words) in enumerate(self.templates):
-            for word in {w for w in words if len(w) >= TELLING_LETTERS}:
-                self.telling.setdefault(word, []).append((t, words.index(word)))
-
-    def best(self, words: list[bytes]) -> tuple[str | None, float, int, int]:
-        """Name, coverage, first word and end of the notice with the most aligned words; None if there is none."""
-        windows = set()
+        for t, (name, text) in enumerate(templates):
+            words, phrases = [], []
+            for k, part in enumerate(re.split(r"[\[\]]", text)):
+                more = words_of(part.encode())
+                if k % 2:
+                    phrases.append((len(words), len(words) + len(more)))
+                words += more
+            self.templates.append((name, words, phrases))
+            for word in {words[phrases[0][0]]} if phrases else {w for w in words if len(w) >= TELLING_LETTERS}:
+                self.telling.setdefault(word, []).append((t, phrases[0][0] if phrases else words.index(word)))
+
+    def _places(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """Templates and where they may start: exactly, if they have identifying words, else roughly."""
+        places = set()
         for k, word in enumerate(words):
             for t, at in self.telling.get(word, ()):
-                room = len(self.templates[t][1]) // 4 + 2
-                windows.add((t, (k - at) // room * room))
-        result = (0, 0.0, 0, None, 0)
-        for t, start in sorted(windows):
-            name, template = self.templates[t]
-            room = len(template) // 4 + 2
-            first = max(0, start - room)
+                _, template, phrases = self.templates[t]
+                if not phrases:
+                    room = len(template) // 4 + 2
+                    places.add((t, (k - at) // room * room))
+                elif words[k:k + phrases[0][1] - at] == template[at:phrases[0][1]]:
+                    places.add((t, k - at))
+        return sorted(places)
+
+    def _aligned(self, words: list[bytes], t: int, start: int) -> list[tuple[int, int]]:
+        """Positions of aligned words in ``words`` and template ``t`` around ``start``; none if it can't be covered."""
+        _, template, phrases = self.templates[t]
+        room = len(template) // 4 + 2
+        first = max(0, start - room)
+        if not phrases:
             part = words[first:start + len(template) + 2 * room]
             if len(set(template) & set(part)) < self.least * len(set(template)) - 1:
-                continue
-            pairs = align(part, template)
+                return []
+            return [(first + a, b) for a, b in align(part, template)]
+        # The first identifying words are fixed; what is before them is aligned backwards, so that the nearest words count.
+        (a, b), *others = phrases
+        before = align(words[first:start + a][::-1], template[:a][::-1])
+        after = align(words[start + b:start + len(template) + room], template[b:])
+        pairs = [*((start + a - 1 - p, a - 1 - q) for p, q in reversed(before)), *((start + k, k) for k in range(a, b)),
+                 *((start + b + p, b + q) for p, q in after)]
+        place = {q: p for p, q in pairs}
+        whole = all(c in place and words[place[c]:place[c] + d - c] == template[c:d] for c, d in others)
+        return pairs if whole else []
+
+    def best(self, words: list[bytes]) -> tuple[str | None, float, int, int]:
+        """Name, coverage, first word and end of the notice with the most aligned words; None if there is none."""
+        result = (0, 0.0, 0, None, 0)
+        for t, start in self._places(words):
+            name, template, _ = self.templates[t]
+            pairs = self._aligned(words, t, start)
             coverage = len(pairs) / len(template)
             if coverage >= self.least:
-                result = max(result, (len(pairs), coverage, -first - pairs[0][0], name, first + pairs[-1][0] + 1),
-                             key=lambda r: r[:3])
+                result = max(result, (len(pairs), coverage, -pairs[0][0], name, pairs[-1][0] + 1), key=lambda r: r[:3])
         return result[3], result[1], -result[2], result[4]
 
 
@@ -181,7 +213,8 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     covered, then the earlier. ``coverage`` is the aligned share of the template and
     ``first_word`` and ``end_word`` (excluded) tell where it lies. Without a notice,
     and for null and empty texts, ``license`` is null and the numbers are 0. Only
-    ``doc_id`` and ``text`` are read; repeated rows get a row each.
+    ``doc_id`` and ``text`` are read; repeated rows get a row each. Words of a template
+    in brackets must stand in the text unchanged and next to each other.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -111,6 +111,22 @@ def test_license_of_each_kind_of_line(line, name):
     assert scanner.best(decontamination.words_of(f"Some words before. {line} And after it.".encode()))[0] == name
 
 
+@pytest.mark.parametrize("line", [
+    "It was released in 2010 under the terms of a new license.", "Released under the Foo License.",
+    "This work is licensed under the GNU General Public License, version 1.", "Licensed under CC BY-XY 4.0.",
+    "This work is licensed under the GNU Other General Public License, version 3."])
+def test_other_licenses_and_prose_are_no_notice(line):
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
+    assert scanner.best(decontamination.words_of(line.encode())) == (None, 0.0, 0, 0)
+
+
+def test_every_template_is_found_as_itself():
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
+    for name, text in licenses.TEMPLATES:
+        words = decontamination.words_of(text.encode())
+        assert scanner.best([b"before", *words, b"after"]) == (name, 1.0, 1, len(words) + 1)
+
+
 def test_alignment_keeps_order_in_both_texts():
     text, template = b"x a b q c d e a".split(), b"a b c d e".split()
     pairs = licenses.align(text, template)
