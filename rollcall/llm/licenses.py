@@ -93,6 +93,13 @@ LEAST_COVERAGE = 0.8
 TELLING_LETTERS = 5
 
 
+#: What stands for the notice of a text without one.
+NONE = (None, 0.0, 0, 0)
+
+FIELDS = ("license", "coverage", "first_word", "end_word")
+KINDS = (pa.string(), pa.float64(), pa.int64(), pa.int64())
+
+
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of ``pairs``, which rise in the first number, that rises in the second too."""
     tops: list[int] = []  # the smallest end of a rising run, by its length
@@ -181,42 +188,59 @@ class Scanner:
         whole = all(c in place and words[place[c]:place[c] + d - c] == template[c:d] for c, d in others)
         return pairs if whole else []
 
-    def best(self, words: list[bytes]) -> tuple[str | None, float, int, int]:
-        """Name, coverage, first word and end of the notice with the most aligned words; None if there is none."""
-        result = (0, 0.0, 0, None, 0)
+    def notices(self, words: list[bytes]) -> list[tuple[str, float, int, int]]:
+        """Name, coverage, first word and end of every notice, the one with the most aligned words first.
+
+        A notice that mostly consists of a better one's words isn't one of its own. Only
+        identifying words count for that, so "under the MIT License or the Apache License,
+        Version 2.0" holds two.
+        """
+        found = set()
         for t, start in self._places(words):
-            name, template, _ = self.templates[t]
+            name, template, phrases = self.templates[t]
             pairs = self._aligned(words, t, start)
             coverage = len(pairs) / len(template)
             if coverage >= self.least:
-                result = max(result, (len(pairs), coverage, -pairs[0][0], name, pairs[-1][0] + 1), key=lambda r: r[:3])
-        return result[3], result[1], -result[2], result[4]
+                own = tuple(p for p, q in pairs if not phrases or any(a <= q < b for a, b in phrases))
+                found.add((-len(pairs), -coverage, pairs[0][0], name, pairs[-1][0] + 1, own, tuple(p for p, _ in pairs)))
+        kept, taken = [], set()
+        for _, coverage, first, name, end, own, places in sorted(found):
+            if 2 * sum(p in taken for p in own) <= len(own):
+                kept.append((name, -coverage, first, end))
+                taken.update(places)
+        return kept
+
+    def best(self, words: list[bytes]) -> tuple[str | None, float, int, int]:
+        """The first of ``notices``; None and zeros if there is none."""
+        return next(iter(self.notices(words)), NONE)
 
 
 def _scan(templates: tuple[tuple[str, str], ...], least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates, least)
         for batch in batches:
-            found = [scanner.best(words_of(x)) for x in batch.column(1).cast(pa.binary()).to_pylist()]
-            columns = zip(*found) if found else [()] * 4
-            kinds = (pa.string(), pa.float64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, kinds))],
-                                             ["doc_id", "license", "coverage", "first_word", "end_word"])
+            found = [scanner.notices(words_of(x)) for x in batch.column(1).cast(pa.binary()).to_pylist()]
+            best = zip(*(f[0] if f else NONE for f in found)) if found else [()] * len(FIELDS)
+            notices = pa.array([[dict(zip(FIELDS, n)) for n in f] for f in found],
+                               pa.list_(pa.struct(list(zip(FIELDS, KINDS)))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(best, KINDS)), notices],
+                                             ["doc_id", *FIELDS, "notices"])
     return run
 
 
 def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
                   least_coverage: float = LEAST_COVERAGE) -> DataFrame:
-    """One row for each row of ``docs`` with the ``license`` whose notice its text holds.
+    """One row for each row of ``docs`` with all license ``notices`` in its text and the best one's ``license``.
 
-    Of several notices the one with the most aligned words counts, then the better
-    covered, then the earlier. ``coverage`` is the aligned share of the template and
+    The best notice is the one with the most aligned words, then the better covered,
+    then the earlier; ``notices`` is in this order. ``coverage`` is the aligned share of the template and
     ``first_word`` and ``end_word`` (excluded) tell where it lies. Without a notice,
-    and for null and empty texts, ``license`` is null and the numbers are 0. Only
+    and for null and empty texts, ``license`` is null, the numbers are 0 and ``notices`` is empty. Only
     ``doc_id`` and ``text`` are read; repeated rows get a row each. Words of a template
     in brackets must stand in the text unchanged and next to each other.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         _scan(templates, least_coverage),
-        f"doc_id {kind}, license string, coverage double, first_word long, end_word long")
+        f"doc_id {kind}, license string, coverage double, first_word long, end_word long, "
+        "notices array<struct<license: string, coverage: double, first_word: long, end_word: long>>")

@@ -71,7 +71,7 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The license notice in each document, if any."""
+    """All license notices in each document, and the best one."""
     return licenses.find_licenses(table(spark, source_dir, "documents"))
 
 

@@ -199,6 +199,7 @@ def test_toxic_documents_are_dropped(spark, docs):
 def test_license_of_each_row(docs):
     got = licenses.find_licenses(docs.withColumn("text", F.when(F.col("doc_id") == 3, "x. Released under the\nMIT License.").otherwise(F.col("text"))))
     assert {r.doc_id for r in got.collect() if r.license} == {3} and got.count() == len(DOCS)
+    assert {r.doc_id: [n.license for n in r.notices] for r in got.collect() if r.notices} == {3: ["MIT"]}
 
 
 def test_empty_tables(spark, docs):

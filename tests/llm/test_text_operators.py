@@ -127,6 +127,20 @@ def test_every_template_is_found_as_itself():
         assert scanner.best([b"before", *words, b"after"]) == (name, 1.0, 1, len(words) + 1)
 
 
+def test_all_notices_of_a_text_are_found():
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
+    long = {n: t for n, t in licenses.TEMPLATES if len(t) > 200}
+
+    def names(text):
+        return sorted(n for n, *_ in scanner.notices(decontamination.words_of(text.encode())))
+    assert names(f"{long['MIT']} Licensed under CC BY-NC 4.0. More text.") == ["CC-BY-NC-4.0", "MIT"]
+    assert names("Licensed under the MIT License or the Apache License, Version 2.0.") == ["Apache-2.0", "MIT"]
+    assert names("Licensed under CC BY 4.0. Licensed under CC BY-ND 4.0. Licensed under CC BY 4.0.") == [
+        "CC-BY-4.0", "CC-BY-4.0", "CC-BY-ND-4.0"]
+    assert names(" ".join(long.values())) == sorted(long)
+    assert names(f"{long['MIT']} {long['MIT']} words between {long['ISC']}") == ["ISC", "MIT", "MIT"]
+
+
 def test_alignment_keeps_order_in_both_texts():
     text, template = b"x a b q c d e a".split(), b"a b c d e".split()
     pairs = licenses.align(text, template)
