@@ -175,7 +175,8 @@ class Scanner:
         first = max(0, start - room)
         if not phrases:
             part = words[first:start + len(template) + 2 * room]
-            if len(set(template) & set(part)) < self.least * len(set(template)) - 1:
+            held = set(part)
+            if sum(w in held for w in template) / len(template) < self.least:
                 return []
             return [(first + a, b) for a, b in align(part, template)]
         # The first identifying words are fixed; what is before them is aligned backwards, so that the nearest words count.

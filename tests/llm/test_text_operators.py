@@ -141,6 +141,15 @@ def test_all_notices_of_a_text_are_found():
     assert names(f"{long['MIT']} {long['MIT']} words between {long['ISC']}") == ["ISC", "MIT", "MIT"]
 
 
+def test_notice_may_lack_words_that_occur_once():
+    scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
+    words = decontamination.words_of([t for n, t in licenses.TEMPLATES if n == "MIT"][-1].encode())
+    once = [k for k, w in enumerate(words) if words.count(w) == 1][::2][:len(words) // 5]
+    left = [b"x" if k in once else w for k, w in enumerate(words)]
+    assert len(once) > len(set(words)) / 5 + 1
+    assert scanner.best(left)[:2] == ("MIT", 1 - len(once) / len(words))
+
+
 def test_alignment_keeps_order_in_both_texts():
     text, template = b"x a b q c d e a".split(), b"a b c d e".split()
     pairs = licenses.align(text, template)
