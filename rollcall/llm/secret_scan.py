@@ -30,9 +30,10 @@ TELLING = ("api", "auth", "credential", "key", "passwd", "password", "pwd", "sec
 #: Letter sequences in the dictionary, and the characters in each.
 SEQUENCES, SEQUENCE = 3000, 3
 
-#: Labelled findings to train on at most, and the size of the forest.
+#: Different findings of each label to train on, about, if there are more; and the size of the forest.
 SAMPLE = 20_000
 TREES, DEPTH, SEED = 20, 6, 5
+HASHES = 1 << 32
 
 FEATURES = ("length", "changes", "digits", "upper", "usual", "path_like", "told", "assigned", "quoted")
 
@@ -96,16 +97,23 @@ class Forest:
 def train(labelled: DataFrame, usual: list[str]) -> Forest:
     """A forest from findings with ``before``, ``found`` and ``secret`` (0 or 1; null rows are skipped).
 
-    At most ``SAMPLE`` findings are used, the first in order of a hash of their
-    content. If all have one label, that label is the answer for every candidate.
+    Equal findings count once. Of a label with more than ``SAMPLE`` different ones, a
+    share of about that many is used, chosen by a hash of their content; of any other
+    label all are used, so rare secrets are never left out. Both labels weigh the same in
+    training. If all findings have one label, that label is the answer for every candidate.
     """
-    some = (labelled.select("before", "found", F.col("secret").cast("double").alias("label")).dropna()
-            .orderBy(F.xxhash64("found", "before"), "found", "before", "label").limit(SAMPLE))
+    known = stored(labelled.select("before", "found", F.col("secret").cast("double").alias("label")).dropna().distinct(),
+                   "secret-labels")
+    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return Forest(None, usual, *counts)
+    share, weight = F.lit(None), F.lit(None)
+    for label, n in counts.items():
+        share = F.when(F.col("label") == label, min(1.0, SAMPLE / n)).otherwise(share)
+        weight = F.when(F.col("label") == label, max(1.0, SAMPLE / n)).otherwise(weight)
+    some = known.filter(F.pmod(F.xxhash64("found", "before"), F.lit(HASHES)) < share * HASHES).withColumn("weight", weight)
     rows = stored(features(some, usual), "secret-findings")
-    kinds = [r.label for r in rows.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return Forest(None, usual, *kinds)
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED)
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, weightCol="weight")
     return Forest(Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(rows), usual)
 
 

@@ -184,6 +184,18 @@ def test_secrets_are_told_from_other_findings(spark):
     assert len(judged) == 50 and all(r.secret == bool(r.doc_id % 2) for r in judged)
 
 
+def test_rare_secrets_are_learned_among_many_other_findings(spark):
+    # Invented credentials and card numbers; one card number has many copies.
+    others = spark.range(60_000).select(F.lit("paid by card ").alias("before"), F.format_string("%016d", F.greatest(
+        F.col("id") * 7919, F.lit(10**8))).alias("found"), F.lit(0).alias("secret"))
+    keys = [("the password=", hashlib.sha1(str(k).encode()).hexdigest()[:20]) for k in range(6)]
+    secrets = spark.createDataFrame([(*k, 1) for k in keys[:3]], "before string, found string, secret int")
+    forest = secret_scan.train(others.union(secrets), ["the", "car", "ard"])
+    docs = spark.createDataFrame([(k, "".join(key)) for k, key in enumerate(keys)] + [(9, "paid by card 0000000123456789")],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.secret for r in secret_scan.scan(docs, forest).collect()} == {**dict.fromkeys(range(6), True), 9: False}
+
+
 def test_toxic_documents_are_dropped(spark, docs):
     # Made-up texts; "blockhead" stands for an insult.
     texts = [(k, " ".join(f"word{(k * 7 + j) % 50}" for j in range(20)) + " blockhead" * (k % 3 == 0)) for k in range(300)]
