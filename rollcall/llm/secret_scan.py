@@ -1,7 +1,9 @@
 """Secrets in text: candidates by pattern, false positives removed by a random forest.
 
 Any long run of key-like characters with a digit in it is a candidate: keys and
-passwords, but also card numbers, file names and identifiers. A random forest,
+passwords, but also card numbers, file names and identifiers. So is whatever is
+assigned to, or stands in quotes after, a word that announces a secret, however short
+or plain it is. A random forest,
 trained on findings that were labelled before, tells them apart by the candidate's
 length, how often its characters change kind, how much of it is made of the corpus's
 usual letter sequences, whether it is part of a path, and the words before it.
@@ -19,14 +21,28 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from rollcall.sources.staging import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}={0,2}"
-
 #: Characters before a candidate that are looked at.
 CONTEXT = 24
 
 #: Words that announce a secret.
 TELLING = ("api", "auth", "credential", "key", "passwd", "password", "pwd", "secret", "token")
 
+KEY_LIKE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}={0,2}"
+
+#: A telling word, the rest of its name and a closing quote or bracket: api_key, "password", env['TOKEN'].
+TOLD = rf"(?i:{'|'.join(TELLING)})[\w.-]{{0,16}}[\"'\]]{{0,2}}"
+ASSIGNED = r"\s{0,3}(?:[=:]{1,2}|[=:]>)\s{0,3}"
+SCHEME = r"(?i:bearer|basic)\s"  # stands before the value in an Authorization header
+
+#: Values after a telling word: in quotes, up to the closing one in the same line, or assigned without
+#: quotes, up to the next space without closing punctuation. The first check is a quick one for most places.
+VALUE = (r"(?<=[\s=:>\"'])(?:"
+         + "".join(rf"(?<={quote})(?<={TOLD}(?:{ASSIGNED}|\s{{1,3}}){quote})(?!{quote})[^\n]+?(?=(?<!\\){quote})|" for quote in "\"'")
+         + rf"(?![\s\"']|(?<=[=:])[=:>]|{SCHEME})(?<=[=:>]\s{{0,3}}[\"']?(?:{SCHEME})?)"
+         + rf"(?<={TOLD}{ASSIGNED}[\"']?(?:{SCHEME})?)\S*[^\s\"'.,;)\]}}>])")
+
+CANDIDATE = f"{VALUE}|{KEY_LIKE}"
+
 #: Letter sequences in the dictionary, and the characters in each.
 SEQUENCES, SEQUENCE = 3000, 3
 

@@ -184,6 +184,23 @@ def test_secrets_are_told_from_other_findings(spark):
     assert len(judged) == 50 and all(r.secret == bool(r.doc_id % 2) for r in judged)
 
 
+def test_values_after_telling_words_are_candidates(spark):
+    # Invented credentials.
+    texts = {'password = "hunter2"': ["hunter2"], 'password: "Tr0ub4dor&3x", next': ["Tr0ub4dor&3x"],
+             'secret = "correcthorsebattery"': ["correcthorsebattery"], '{"api_key": "a b\\" c", "n": "x"}': ['a b\\" c'],
+             "PASSWORD=p&ss! and": ["p&ss!"], "the password 'abc' or pwd=x.": ["abc", "x"], "env['TOKEN'] = 'é'": ["é"],
+             'token => "abc"\ntoken = "open\nline': ["abc", "open"], 'secret = ""': [], "the key's owner isn't here": [],
+             'pwd=":-) x" key: =a token == "b"': [":-) x", "=a", "b"], "a token of thanks: none": [],
+             "Authorization: Bearer abc.def": ["abc.def"], 'name = "hunter2"': [], "id 0123456789abcdef, key=QUJDREVGR0g5==": [
+                 "0123456789abcdef", "QUJDREVGR0g5=="]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {k: [] for k in range(len(texts))}
+    for r in secret_scan.candidates(docs).orderBy("doc_id", "place").collect():
+        got[r.doc_id].append(r.found)
+        assert r.before and list(texts)[r.doc_id].find(r.before + r.found) >= 0
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_rare_secrets_are_learned_among_many_other_findings(spark):
     # Invented credentials and card numbers; one card number has many copies.
     others = spark.range(60_000).select(F.lit("paid by card ").alias("before"), F.format_string("%016d", F.greatest(
