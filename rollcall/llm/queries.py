@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rollcall.llm import (content_sort, decontamination, licenses, mixing, simhash, token_records,
+from rollcall.llm import (content_sort, decontamination, licenses, mixing, periodic_runs, simhash, token_records,
                           toxicity, url_rules)
 from rollcall.session import scratch_dir
 
@@ -91,3 +91,21 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number, strongest and checksums of the periodic runs in each text, and of the text without repeats.
+
+    The strongest run has most periods; of equal ones the first, then the shortest period.
+    """
+    fields = "struct<start: bigint, length: bigint, period: bigint>"
+    strongest = F.aggregate("runs", F.lit(None).cast(fields), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", *(run[c].cast("string") for c in ("start", "length", "period"))))
+    best = F.col("best")
+    return (periodic_runs.find_runs(docs.select("doc_id", "text")).withColumn("best", strongest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"),
+                    best["length"].alias("length"), best["period"].alias("period"),
+                    F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
