@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from rollcall.llm import (content_sort, decontamination, licenses, mixing, periodic_runs, simhash, token_records,
-                          toxicity, url_rules)
+from rollcall.llm import (content_sort, decontamination, licenses, minhash, mixing, periodic_runs, phrases, simhash,
+                          token_records, toxicity, url_rules)
 from rollcall.session import scratch_dir
 
 
@@ -109,3 +109,14 @@ def run_digests(docs: DataFrame) -> DataFrame:
                     F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
                     F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
                     F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def shingle_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of every document over links of 85% common shingles of five words, and whether it stays."""
+    return (minhash.near_duplicates(table(spark, source_dir, "documents"), words_per_shingle=5, percent=85)
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(table(spark, source_dir, "documents"))
