@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import approx, calendar, clock, quality
+from rollcall.operators import approx, calendar, clock, name_matching, phases, presence, quality
 from rollcall.operators import star as star_ops
 from rollcall.operators.star import Star, build_star
-from rollcall.plans import charts, jobs, reports, validation, workforce
+from rollcall.plans import charts, jobs, payroll, reports, validation, workforce
 from rollcall.plans.quarantine import set_aside
 from rollcall.session import scratch_dir
-from rollcall.streaming import feed
+from rollcall.streaming import day_close, feed
 from rollcall.streaming import jobs as stream_jobs
 from rollcall.sources.raw import read_raw, read_raw_tables
 from rollcall.sources.staging import stored
@@ -339,6 +339,44 @@ def absence_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return workforce.absence_streaks(load_star(spark, source_dir).facts)
 
 
+def unplanned_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of people who worked on a day or shift that the roster didn't give them."""
+    return workforce.unplanned_shifts(read_raw(spark, source_dir, "attendance"), read_raw(spark, source_dir, "shift_roster"),
+                                      load_star(spark, source_dir), *_bounds(spark, source_dir))
+
+
+def lateness_phases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each employee's months cut into phases of steady lateness."""
+    return phases.lateness_phases(employee_monthly_stats(spark, source_dir))
+
+
+def likely_same_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee records under different codes with nearly equal names."""
+    return name_matching.likely_same_person(dim_employee(spark, source_dir))
+
+
+# ------------------------------------------------- presence from the clock times
+def _placed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return presence.placed_records(read_raw(spark, source_dir, "attendance"), dim_employee(spark, source_dir),
+                                   dim_shift(spark, source_dir))
+
+
+def short_rest_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breaks of less than 11 hours between an employee's shifts."""
+    return presence.short_rest_breaks(_placed(spark, source_dir))
+
+
+def site_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most people present at one moment on each site in each hour."""
+    return presence.site_occupancy(_placed(spark, source_dir), dim_employee(spark, source_dir), dim_department(spark, source_dir))
+
+
+def shared_clock_ins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of employees who clock in within the same minute on most of their days."""
+    return presence.shared_clock_ins(presence.worked_records(read_raw(spark, source_dir, "attendance"),
+                                                             dim_employee(spark, source_dir)))
+
+
 # ------------------------------------------------------------- approximations
 def approx_distinct_employees_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct employees with facts per day and department."""
@@ -398,6 +436,12 @@ def etl_and_dashboard_run_clean(spark: SparkSession, source_dir: str) -> DataFra
                                       scratch_dir(spark, "dashboard"), quarantine=True)
 
 
+def payroll_release_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hand-over to payroll; returns every timesheet and whether it was released."""
+    return payroll.payroll_release_run(spark, read_raw(spark, source_dir, "attendance"), dim_employee(spark, source_dir),
+                                       dim_shift(spark, source_dir), scratch_dir(spark, "payroll"))
+
+
 # ------------------------------------------------------------------- streaming
 # Each streaming query reads the attendance table as a stream to its end, with
 # its checkpoint and output in a fresh folder under the checkpoint root, and
@@ -442,6 +486,13 @@ def late_record_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
                                               f"{work}/checkpoint", f"{work}/output")
 
 
+def stream_closed_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each date's figures, issued once the date is complete."""
+    work = scratch_dir(spark, "closed-days")
+    return day_close.stream_closed_days(spark, _stream(spark, source_dir), _static_dims(spark, source_dir),
+                                        f"{work}/checkpoint", f"{work}/output")
+
+
 def stream_dedupe_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each clock record once, resent copies dropped, as records stream in."""
     work = scratch_dir(spark, "dedupe")

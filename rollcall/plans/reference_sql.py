@@ -384,6 +384,120 @@ FROM (SELECT *, n - row_number() OVER (PARTITION BY employee_code ORDER BY n) AS
       FROM absent JOIN ranked USING (work_date))
 GROUP BY employee_code, streak"""
 
+# Every pair of a record and its employee's roster entries is compared.
+UNPLANNED_SHIFTS = STAR_CTES + f"""
+, days AS (SELECT CAST(d AS DATE) AS day
+           FROM (SELECT unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY)) AS d
+                 FROM valid) WHERE isodow(d) < 6),
+entries AS (
+  SELECT {_norm('employee_code')} AS employee_code, {_norm('shift_code')} AS shift_code,
+         {_date('first_day')} AS first_day,
+         CASE WHEN last_day IS NULL THEN DATE '9999-12-31' ELSE {_date('last_day')} END AS last_day
+  FROM shift_roster),
+planned AS (
+  SELECT DISTINCT e.employee_code, e.shift_code, days.day
+  FROM entries e JOIN days ON days.day BETWEEN e.first_day AND e.last_day
+  WHERE e.shift_code IN (SELECT shift_code FROM dim_shift)),
+worked AS (
+  SELECT src_ord, employee_code, work_date, shift_code FROM valid WHERE {ATTENDED}
+    AND src_ord NOT IN (SELECT src_ord FROM ({FLAG_RESENT_RECORDS}))
+    AND employee_code IN (SELECT employee_code FROM dim_employee WHERE department IN (SELECT department FROM dim_department))
+    AND shift_code IN (SELECT shift_code FROM dim_shift))
+SELECT src_ord, employee_code, work_date, shift_code,
+  CASE WHEN employee_code NOT IN (SELECT employee_code FROM planned) THEN 'no_roster'
+       WHEN (employee_code, work_date) NOT IN (SELECT (employee_code, day) FROM planned) THEN 'not_planned'
+       ELSE 'other_shift' END AS reason
+FROM worked WHERE (employee_code, work_date, shift_code) NOT IN (SELECT (employee_code, day, shift_code) FROM planned)"""
+
+# Attended records with both clock times, from their start to their end.
+_PLACED = STAR_CTES + f"""
+, clocked AS (
+  SELECT src_ord, employee_code, work_date, shift_code, {_clock('clock_in')} AS i, {_clock('clock_out')} AS o
+  FROM valid WHERE {ATTENDED} AND employee_code IN (SELECT employee_code FROM dim_employee)
+    AND src_ord NOT IN (SELECT src_ord FROM ({FLAG_RESENT_RECORDS}))),
+first_shift AS (SELECT shift_code, start_time FROM dim_shift QUALIFY row_number() OVER (PARTITION BY shift_code ORDER BY shift_id) = 1),
+started AS (
+  SELECT src_ord, employee_code, work_date, o,
+    coalesce(start_time + (i - start_time + 2160) % 1440 - 720, i) AS minute
+  FROM clocked LEFT JOIN first_shift USING (shift_code) WHERE i IS NOT NULL AND o IS NOT NULL),
+placed AS (
+  SELECT src_ord, employee_code, work_date,
+    CAST(work_date AS TIMESTAMP) + to_minutes(CAST(minute AS BIGINT)) AS started_at,
+    CAST(work_date AS TIMESTAMP) + to_minutes(CAST(minute + (o - minute + 2880) % 1440 AS BIGINT)) AS ended_at
+  FROM started)"""
+
+SHORT_REST_BREAKS = _PLACED + """
+, compared AS (
+  SELECT *, max(ended_at) OVER (PARTITION BY employee_code ORDER BY started_at, src_ord
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_end
+  FROM placed)
+SELECT src_ord, employee_code, work_date, previous_end, started_at,
+  CAST(date_diff('minute', previous_end, started_at) AS INTEGER) AS rest_min
+FROM compared WHERE date_diff('minute', previous_end, started_at) < 660"""
+
+# People are counted at each arrival and at each full hour: a count only rises there.
+SITE_OCCUPANCY = _PLACED + """
+, present AS (
+  SELECT DISTINCT src_ord, location, started_at, ended_at
+  FROM placed JOIN dim_employee USING (employee_code) JOIN dim_department USING (department)
+  WHERE started_at < ended_at),
+hours AS (SELECT DISTINCT location, unnest(generate_series(date_trunc('hour', started_at), ended_at - INTERVAL 1 MINUTE, INTERVAL 1 HOUR)) AS moment
+          FROM present),
+moments AS (SELECT location, moment FROM hours UNION SELECT location, started_at FROM present),
+moves AS (
+  SELECT location, moment, 0 AS change FROM moments
+  UNION ALL SELECT location, started_at, 1 FROM present UNION ALL SELECT location, ended_at, -1 FROM present),
+levels AS (
+  SELECT location, moment, sum(sum(change)) OVER (PARTITION BY location ORDER BY moment) AS people
+  FROM moves GROUP BY location, moment)
+SELECT location, date_trunc('hour', moment) AS hour_start, CAST(max(people) AS BIGINT) AS people
+FROM levels GROUP BY ALL HAVING max(people) > 0"""
+
+SHARED_CLOCK_INS = STAR_CTES + f"""
+, dates AS (
+  SELECT employee_code, work_date, min({_clock('clock_in')}) AS clock_in
+  FROM valid WHERE {ATTENDED} AND {_clock('clock_in')} IS NOT NULL AND employee_code IN (SELECT employee_code FROM dim_employee)
+  GROUP BY ALL HAVING count(DISTINCT {_clock('clock_in')}) = 1),
+days AS (SELECT employee_code, count(*) AS days FROM dates GROUP BY ALL),
+shared AS (
+  SELECT a.employee_code AS employee_code_1, b.employee_code AS employee_code_2, count(*) AS shared_days
+  FROM dates a JOIN dates b ON a.work_date = b.work_date AND a.clock_in = b.clock_in AND a.employee_code < b.employee_code
+  GROUP BY ALL)
+SELECT employee_code_1, employee_code_2, shared_days, a.days AS days_1, b.days AS days_2
+FROM shared JOIN days a ON a.employee_code = employee_code_1 JOIN days b ON b.employee_code = employee_code_2
+WHERE shared_days >= 10 AND 2 * shared_days >= greatest(a.days, b.days)"""
+
+# All pairs of employee records are compared.
+LIKELY_SAME_PERSON = STAR_CTES + """
+, people AS (
+  SELECT *, list_distinct(list_transform(range(1, greatest(length(employee_name) - 2, 1) + 1), lambda i: substr(employee_name, i, 3))) AS pieces
+  FROM dim_employee WHERE employee_name <> ''),
+pairs AS (
+  SELECT a.employee_id AS employee_id_1, b.employee_id AS employee_id_2,
+    len(list_intersect(a.pieces, b.pieces)) AS common, len(a.pieces) + len(b.pieces) AS total,
+    coalesce(a.department = b.department, false) AS same_department, coalesce(a.hire_date = b.hire_date, false) AS same_hire_date
+  FROM people a JOIN people b ON a.employee_id < b.employee_id AND a.employee_code <> b.employee_code)
+SELECT employee_id_1, employee_id_2, common / (total - common) AS similarity, same_department, same_hire_date
+FROM pairs WHERE common / (total - common) >= 0.6"""
+
+PAYROLL_RELEASE_RUN = f"""
+WITH sheets AS ({MONTHLY_TIMESHEETS}),
+doubled AS (
+  SELECT employee_code, CAST(year(work_date) AS INTEGER) AS year, CAST(month(work_date) AS INTEGER) AS month, count(*) AS n
+  FROM ({SHORT_REST_BREAKS}) WHERE rest_min < 0 GROUP BY ALL)
+SELECT sheets.*, coalesce(n, 0) AS overlapping_records, incomplete_records = 0 AND n IS NULL AS released
+FROM sheets LEFT JOIN doubled USING (employee_code, year, month)"""
+
+STREAM_CLOSED_DAYS = STAR_CTES + f"""
+, counted AS (
+  SELECT rf.work_date, rf.status, rf.late_min, department, CAST(rf.work_date + 8 AS TIMESTAMP) AS closed_at
+  FROM rf JOIN dim_department USING (department_id) JOIN attendance USING (src_ord)
+  WHERE received_at < CAST(rf.work_date + 8 AS TIMESTAMP))
+SELECT work_date, department, closed_at, count(*) AS records, {_count('hadir')} AS on_time, {_count('terlambat')} AS late,
+  {_round('sum(late_min)', 'count(late_min)', 1)} AS avg_late_min,
+  {_round(f"({_count('hadir')} + {_count('terlambat')})", 'count(*)', 2, 100)} AS attendance_pct
+FROM counted WHERE closed_at <= (SELECT max(received_at) FROM attendance) GROUP BY ALL"""
+
 MONTHLY_TREND = "SELECT month_label, department, attendance_pct FROM (" + MONTHLY_SUMMARY + ")"
 SHIFT_LATENESS = "SELECT shift_code, avg_late_min FROM (" + SHIFT_STATS + ")"
 STATUS_DISTRIBUTION = f"""

@@ -9,11 +9,29 @@ from pyspark.sql import DataFrame, Window, functions as F
 from rollcall.functions.measures import attended, is_status
 from rollcall.functions.text import normalize_text
 from rollcall.functions.times import MINUTES_PER_DAY, is_workday, parse_date
+from rollcall.operators.presence import worked_records
 from rollcall.operators.quality import RESENT_CONTENT
-from rollcall.operators.star import Star, parse_attendance_records
+from rollcall.operators.star import Star, valid_records
 from rollcall.schemas import DEFAULT_STATUSES, StatusVocabulary
 
 
+def _planned_periods(roster: DataFrame, star: Star, start: dt.date, end: dt.date) -> DataFrame:
+    """Distinct periods of known employees on known shifts, cut to the days from ``start`` to ``end``."""
+    last = F.when(F.col("last_day").isNull(), F.lit(end)).otherwise(parse_date("last_day"))
+    periods = roster.select(
+        normalize_text("employee_code").alias("employee_code"),
+        normalize_text("shift_code").alias("shift_code"),
+        parse_date("first_day").alias("given_first"), last.alias("given_last"))
+    # Clipped and distinct, an employee's periods number at most the day pairs of the range.
+    return (periods.where("given_first <= given_last")
+            .select("employee_code", "shift_code",
+                    F.greatest("given_first", F.lit(start)).alias("first_day"),
+                    F.least("given_last", F.lit(end)).alias("last_day"))
+            .where("first_day <= last_day").distinct()
+            .join(star.dim_employee.select("employee_code"), "employee_code", "left_semi")
+            .join(star.dim_shift.select("shift_code"), "shift_code", "left_semi"))
+
+
 def _planned_headcount(roster: DataFrame, star: Star, start: dt.date, end: dt.date) -> DataFrame:
     """Distinct employees planned per workday and shift code.
 
@@ -21,19 +39,7 @@ def _planned_headcount(roster: DataFrame, star: Star, start: dt.date, end: dt.da
     sorted by start, only the days that no earlier one covers count, so a period is
     one arrival and one departure. Their running total per shift is the headcount.
     """
-    last = F.when(F.col("last_day").isNull(), F.lit(end)).otherwise(parse_date("last_day"))
-    periods = roster.select(
-        normalize_text("employee_code").alias("employee_code"),
-        normalize_text("shift_code").alias("shift_code"),
-        parse_date("first_day").alias("given_first"), last.alias("given_last"))
-    # Clipped and distinct, an employee's periods number at most the day pairs of the range.
-    clipped = (periods.where("given_first <= given_last")
-               .select("employee_code", "shift_code",
-                       F.greatest("given_first", F.lit(start)).alias("first_day"),
-                       F.least("given_last", F.lit(end)).alias("last_day"))
-               .where("first_day <= last_day").distinct()
-               .join(star.dim_employee.select("employee_code"), "employee_code", "left_semi")
-               .join(star.dim_shift.select("shift_code"), "shift_code", "left_semi"))
+    clipped = _planned_periods(roster, star, start, end)
     earlier = (Window.partitionBy("employee_code", "shift_code").orderBy("first_day", "last_day")
                .rowsBetween(Window.unboundedPreceding, -1))
     uncovered = (clipped.withColumn("covered", F.max("last_day").over(earlier))
@@ -72,20 +78,51 @@ def shift_roster_coverage(roster: DataFrame, star: Star, start: dt.date | None,
                     F.coalesce("actual", F.lit(0)).alias("actual")))
 
 
+def unplanned_shifts(attendance: DataFrame, roster: DataFrame, star: Star, start: dt.date | None, end: dt.date | None,
+                     vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
+    """Attended records with a fact whose employee ``roster`` doesn't plan on that shift and date.
+
+    ``reason`` is ``no_roster`` for employees that are never planned, ``not_planned`` where
+    they aren't on that date, and ``other_shift`` where only other shifts are. Resent copies
+    are left out. The roster plans workdays only, as for its coverage.
+
+    Periods are cut at month ends and gathered by employee and month. A record looks up its
+    month's few periods, so no employee's records meet all of the employee's periods.
+    """
+    firsts = attendance.groupBy(*RESENT_CONTENT).agg(F.min("src_ord").alias("src_ord"))
+    employees = star.dim_employee.join(star.dim_department.select("department"), "department", "left_semi")
+    worked = (valid_records(firsts).where(attended("status", vocabulary))
+              .join(employees.select("employee_code"), "employee_code", "left_semi")
+              .join(star.dim_shift.select("shift_code"), "shift_code", "left_semi")
+              .select("src_ord", "employee_code", "work_date", "shift_code", F.trunc("work_date", "month").alias("month")))
+    if start is None or end is None:  # no valid work date, so there is no record either
+        return worked.select("src_ord", "employee_code", "work_date", "shift_code", F.lit("no_roster").alias("reason"))
+
+    # Three days in a row hold a workday, and shorter periods do if their first or last day is one.
+    periods = _planned_periods(roster, star, start, end).where(
+        (F.datediff("last_day", "first_day") > 1) | is_workday("first_day") | is_workday("last_day"))
+    months = F.explode(F.sequence(F.trunc("first_day", "month"), F.col("last_day"), F.expr("interval 1 month")))
+    planned = (periods.select("employee_code", F.struct("shift_code", "first_day", "last_day").alias("period"), months.alias("month"))
+               .groupBy("employee_code", "month").agg(F.collect_list("period").alias("periods")))
+    rostered = periods.select("employee_code").distinct().withColumn("rostered", F.lit(True))
+    that_day = F.filter(F.coalesce("periods", F.array()), lambda p: is_workday("work_date") & F.col("work_date").between(p["first_day"], p["last_day"]))
+    reason = (F.when(F.col("rostered").isNull(), "no_roster").when(F.size("that_day") == 0, "not_planned")
+              .when(~F.exists("that_day", lambda p: p["shift_code"] == F.col("shift_code")), "other_shift"))
+    return (worked.join(planned, ["employee_code", "month"], "left").join(rostered, "employee_code", "left")
+            .withColumn("that_day", that_day).withColumn("reason", reason).where("reason is not null")
+            .select("src_ord", "employee_code", "work_date", "shift_code", "reason"))
+
+
 def monthly_timesheets(attendance: DataFrame, employees_dim: DataFrame,
                        vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
     """Days and minutes worked per known employee code and month of the work date.
 
-    Resent copies count once: everything used here is part of what makes a copy, so
-    distinct contents are enough. A clock-out before the clock-in is on the next day.
+    Resent copies count once. A clock-out before the clock-in is on the next day.
     Records without both clock times add no minutes and count as incomplete.
     """
-    contents = attendance.dropDuplicates(RESENT_CONTENT)
-    records = parse_attendance_records(contents, vocabulary).where(attended("status", vocabulary))
-    known = employees_dim.select("employee_code").distinct()
     passed = F.col("clock_out") - F.col("clock_in")
     worked = F.when(passed < 0, passed + MINUTES_PER_DAY).otherwise(passed)
-    return (records.join(known, "employee_code", "left_semi")
+    return (worked_records(attendance, employees_dim, vocabulary)
             .groupBy("employee_code", F.year("work_date").alias("year"), F.month("work_date").alias("month"))
             .agg(F.count_distinct("work_date").alias("days_worked"), F.sum(worked).alias("worked_min"),
                  F.count_if(worked.isNull()).alias("incomplete_records")))

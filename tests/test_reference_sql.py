@@ -24,6 +24,8 @@ COMPARED = [
     "audit_lengths", "verify_employees", "reconcile_departments", "display_names",
     "lateness_leaderboard", "stream_employee_lateness", "late_record_quarantine",
     "stream_dedupe_records", "shift_roster_coverage", "monthly_timesheets", "absence_streaks",
+    "unplanned_shifts", "short_rest_breaks", "site_occupancy", "shared_clock_ins", "likely_same_person",
+    "payroll_release_run", "stream_closed_days",
 ]
 ORDERED = {"monthly_summary", "daily_attendance", "employee_stats", "shift_stats",
            "monthly_trend", "shift_lateness", "reconcile_departments", "display_names"}

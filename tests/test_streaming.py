@@ -7,12 +7,13 @@ what has arrived, and a later run on the same checkpoint picks up the rest.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.operators import quality
 from rollcall.operators.star import build_star, dim_department, dim_employee, dim_shift
 from rollcall.plans import reports
 from rollcall.sources.raw import read_raw_tables
-from rollcall.streaming import jobs as stream_jobs
+from rollcall.streaming import day_close, jobs as stream_jobs
 from rollcall.streaming.feed import read_attendance_stream
 from tests.conftest import assert_same_rows, rows_of
 
@@ -114,3 +115,23 @@ def test_empty_first_delivery(spark, raw, workdir):
     from rollcall.sources.raw import RawTables
     expected = build_star(RawTables(raw.employees, raw.shifts, raw.departments, delivered))
     assert_same_rows(rows_of(facts), rows_of(expected.fact_attendance))
+
+
+def test_days_close_once_over_several_runs(spark, raw, workdir):
+    whole, feed = f"{workdir}/whole", f"{workdir}/feed"
+    raw.attendance.write.parquet(f"{whole}/all")
+    want = rows_of(day_close.stream_closed_days(spark, stream(spark, whole), dims(raw), f"{workdir}/ck1", f"{workdir}/out1"))
+    assert len(want) > 1000
+    edges = raw.attendance.selectExpr("percentile_approx(received_at, array(0.2, 0.4, 0.6, 0.8))").first()[0]
+    issued = []
+    for k, (start, end) in enumerate(zip([None, *edges], [*edges, None])):
+        part = raw.attendance
+        part = part if start is None else part.where(F.col("received_at") > F.lit(start))
+        part = part if end is None else part.where(F.col("received_at") <= F.lit(end))
+        part.coalesce(1).write.parquet(f"{feed}/part{k}")
+        if k % 2 == 0:  # two files arrive between some runs
+            got = day_close.stream_closed_days(spark, stream(spark, feed), dims(raw), f"{workdir}/ck2", f"{workdir}/out2")
+            rows = rows_of(got)
+            assert set(issued) <= set(rows)  # what was issued stands
+            issued = rows
+    assert_same_rows(issued, want)
