@@ -6,7 +6,9 @@ the current word, that some item contains. Where that run holds a window (ten
 words of an item, or a whole shorter item), the window's words are hit.
 
 An automaton is built from the words of one block of items, so its size is
-bounded whatever the number of items; the text passes one automaton per block.
+bounded whatever the number of items. Where there are several blocks, a filter of
+fixed size first tells which texts may hold a window of any item. Only those, a
+small part of a corpus, pass one automaton after the other.
 """
 
 from __future__ import annotations
@@ -18,12 +20,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from rollcall.llm.minhash import shingles
 from rollcall.sources.staging import stored
 
 #: Words of test items in one automaton at most (a single longer item still has one).
 #: It takes about 100 MB in a Python worker.
 BLOCK_WORDS = 200_000
 
+#: Positions of the filter, a bit each (128 MB), and the positions that a window takes.
+#: 20 million windows, about 100 MB of items, let one in 30,000 others pass.
+FILTER_BITS, MARKS = 30, 4
+
 #: Bytes of a text to bytes that words are made of: A-Z to lower case, other ASCII
 #: characters than letters and digits to spaces.
 FOLD = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
@@ -175,6 +182,43 @@ def _matcher(block, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
+def _places(windows: np.ndarray) -> np.ndarray:
+    """The filter positions of each window's hash, one row for each of ``MARKS``."""
+    factors = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F], "u8")[:MARKS, None]
+    return windows * factors >> np.uint64(64 - FILTER_BITS)
+
+
+def _filter_of(items: DataFrame, window: int) -> tuple[np.ndarray, list[int]]:
+    """The filter that lets every window pass, and the lengths that windows have."""
+    bits, lengths = np.zeros(1 << FILTER_BITS - 3, np.uint8), set()
+    for row in items.select("text").toLocalIterator():
+        words = words_of((row.text or "").encode())
+        if words:
+            lengths.add(min(len(words), window))
+            at = _places(shingles(b" ".join(words), window)).ravel()
+            np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+    return bits, sorted(lengths)
+
+
+def _suspects(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sets ``leak_words``, four columns from the end, and in the last whether a window may occur."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, lengths = known.value
+        for batch in batches:
+            counts, found = [], []
+            for text in batch.column(batch.schema.get_field_index("text")).cast(pa.binary()).to_pylist():
+                words = words_of(text)
+                joined, suspect = b" ".join(words), False
+                for n in lengths if words else ():
+                    at = _places(shingles(joined, n))
+                    suspect |= bool((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(0).any())
+                counts.append(len(words))
+                found.append(suspect)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-4], pa.array(counts, pa.int64()), *batch.columns[-3:-1],
+                                              pa.array(found, pa.bool_())], batch.schema.names)
+    return run
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with ``leak_words``, ``leak_spans`` and ``leak_items`` added to every row.
 
@@ -193,13 +237,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     docs = docs.drop("leak_words", "leak_spans", "leak_items").select(
         "*", F.lit(0).cast("long").alias("leak_words"), none.alias("leak_spans"),
         F.array().cast("array<string>").alias("leak_items"))
+    clean = None
+    if blocks > 1:
+        mark = max([*docs.columns, "leak_"], key=len) + "_"  # a name that no column has
+        judged = docs.withColumn(mark, F.lit(False))
+        judged = judged.mapInArrow(_suspects(spark.sparkContext.broadcast(_filter_of(items, window))), judged.schema)
+        clean = judged.filter(~F.col(mark)).drop(mark)
+        docs = stored(judged.filter(mark).drop(mark), "leaks")
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         block = spark.sparkContext.broadcast((uuid4().hex, [(r[0], (r[1] or "").encode()) for r in rows]))
         docs = docs.mapInArrow(_matcher(block, window), docs.schema)
         if k + 1 < blocks:
             docs = stored(docs, "leaks")
-    return docs
+    return docs if clean is None else clean.unionByName(docs)
 
 
 def hit_words(spans: str = "leak_spans"):

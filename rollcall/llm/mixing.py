@@ -27,7 +27,7 @@ MOST_REPEATS = 3
 #: first brought down to it, longest documents first.
 PROGRAM_WORDS = 1 << 16
 
-#: Up to this many cutoff rows (24 bytes each) are sent to every executor.
+#: Up to this many cutoff rows (about 100 bytes each) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
 SLICES = 256
@@ -38,7 +38,7 @@ def word_count(text: Column) -> Column:
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come nearest ``budget``.
+    """How many documents of each length to take so that their words come near ``budget``.
 
     ``lengths`` are distinct and positive, ``budget`` is at most the words there are.
     """
@@ -170,3 +170,9 @@ def repeated(mixed: DataFrame) -> DataFrame:
     """The mixed corpus itself: each row of ``mix``'s result as often as its ``copies`` say."""
     times = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies"))).alias("_copy")
     return mixed.select("*", times).drop("_copy", "mix")
+
+
+def mixed_corpus(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 7) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it, with all their own columns."""
+    own = docs.withColumnsRenamed({c: f"_own_{c}" for c in ("mix", "_copy")})
+    return repeated(mix(own, weights, seed)).select(*own.columns).toDF(*docs.columns)

@@ -6,7 +6,8 @@ assigned to, or stands in quotes after, a word that announces a secret, however
 or plain it is. A random forest,
 trained on findings that were labelled before, tells them apart by the candidate's
 length, how often its characters change kind, how much of it is made of the corpus's
-usual letter sequences, whether it is part of a path, and the words before it.
+usual letter sequences, whether it has a tag in front or is part of a path, and the
+words before it.
 """
 
 from __future__ import annotations
@@ -51,7 +52,10 @@ SAMPLE = 20_000
 TREES, DEPTH, SEED = 20, 6, 5
 HASHES = 1 << 32
 
-FEATURES = ("length", "changes", "digits", "upper", "usual", "path_like", "told", "assigned", "quoted")
+FEATURES = ("length", "changes", "digits", "upper", "usual", "tagged", "path_like", "told", "assigned", "quoted")
+
+#: A short tag in front of a key, as most providers put there to tell their keys' kinds.
+TAGGED = r"^[A-Za-z]{2,8}[_-][A-Za-z0-9_-]+$"
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def features(found: DataFrame, usual: list[str]) -> DataFrame:
     return found.select(
         *found.columns, F.length(text).cast("double").alias("length"), _share(text, change).alias("changes"),
         _share(text, "[0-9]").alias("digits"), _share(text, "[A-Z]").alias("upper"),
-        (hits / F.size(parts)).alias("usual"),
+        (hits / F.size(parts)).alias("usual"), text.rlike(TAGGED).cast("double").alias("tagged"),
         (text.contains("/") | before.rlike(r"[/.@]$")).cast("double").alias("path_like"),
         before.rlike("|".join(TELLING)).cast("double").alias("told"),
         before.rlike("[=:][ \"']*$").cast("double").alias("assigned"),
@@ -133,12 +137,16 @@ def train(labelled: DataFrame, usual: list[str]) -> Forest:
     return Forest(Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(rows), usual)
 
 
-def scan(docs: DataFrame, forest: Forest, threshold: float = 0.5) -> DataFrame:
-    """The candidates of ``docs`` with ``probability`` and ``secret``, whether it reaches ``threshold``."""
-    found = candidates(docs)
+def judge(found: DataFrame, forest: Forest, threshold: float = 0.5) -> DataFrame:
+    """Candidates with ``probability`` and ``secret``, whether it reaches ``threshold``."""
     if forest.trees is None:
         judged = found.withColumn("probability", F.lit(float(forest.otherwise)))
     else:
         judged = forest.trees.transform(features(found, forest.usual)).select(
             *found.columns, vector_to_array("probability")[1].alias("probability"))
     return judged.withColumn("secret", F.col("probability") >= threshold)
+
+
+def scan(docs: DataFrame, forest: Forest, threshold: float = 0.5) -> DataFrame:
+    """The judged candidates of ``docs``."""
+    return judge(candidates(docs), forest, threshold)

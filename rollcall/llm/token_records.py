@@ -20,7 +20,9 @@ by ``read_record``, touching only that record's bytes.
 from __future__ import annotations
 
 import os
+import re
 import struct
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
@@ -86,13 +88,27 @@ def read_record(shard: BinaryIO, offset: int, length: int) -> tuple[int | None,
     return unframe(shard.read(length))[:2]
 
 
+#: H, J, T, W or Y with a loose accent, maybe after others, that joins the small letter, but not the capital.
+LOOSE_ACCENT = re.compile(rb"[HJTWY][\x80-\xff]*\xcc[\x88\x8a\x8c\xb1]")
+
+
+def _whole(text: bytes) -> bool:
+    """Whether a text must be encoded as it is, because lower-casing it first would change its ids."""
+    return b"<|" in text or (b"\xcc" in text and LOOSE_ACCENT.search(text) is not None)
+
+
+def _plain(word: str) -> bool:
+    """Whether a word has letters only once it is normalised; some letters become one with a loose accent."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words already met.
 
     Valid for tokenizers that drop white space and never join characters across
     it and that ignore case: a text's ids are then those of its words in turn.
-    A text that may hold a control string (``<|``) is encoded whole, because
-    such strings are matched before case is folded.
+    A text that may hold a control string (``<|``) is encoded whole, because such
+    strings are matched before case is folded, and so is one with certain accents.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -123,10 +139,9 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Ids of new words; a full stop or comma after plain letters is a token of its own."""
-        split = {w: w[:-1] for w in words
-                 if w[-1:] in self.marks and w[:-1].decode("utf-8", "replace").isalpha()}
+        split = {w: w[:-1] for w in words if w[-1:] in self.marks and _plain(w[:-1].decode("utf-8", "replace"))}
         new = {w: w.decode("utf-8", "replace") for w in {split.get(w, w) for w in words} if w not in self.known}
-        plain = [w for w, text in new.items() if text.isalpha()]
+        plain = [w for w, text in new.items() if _plain(text)]
         for at in range(0, len(plain), JOINED_WORDS):
             some = plain[at:at + JOINED_WORDS]
             self.known.update(zip(some, self._encode_plain([new.pop(w) for w in some])))
@@ -138,7 +153,7 @@ class WordEncoder:
         """The packed ids of each text, the end id included; null is an empty text."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [None if text and b"<|" in text else (text or b"").lower().split() for text in texts]
+        split = [None if text and _whole(text) else (text or b"").lower().split() for text in texts]
         self._learn({w for words in split if words for w in words if w not in self.known})
         for text, words in zip(texts, split):
             if words is None:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rollcall.llm.decontamination import words_of
 
@@ -25,6 +25,9 @@ DIMENSIONS = 4
 
 #: Labelled documents to train on at most.
 SAMPLE = 4000
+
+#: Bytes of their texts at most, and of a single one.
+SAMPLE_BYTES, LONGEST_SAMPLE = 64 << 20, 4 << 20
 STEPS = 20
 TOGETHER = 250
 
@@ -159,12 +162,22 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from the rows of ``labels`` (``doc_id``, ``toxic``) that aren't held out.
 
     At most ``SAMPLE`` labelled documents are used, the first in order of a hash of
-    their ``doc_id``. Null labels are skipped; without any label the model gives
-    every text the same score.
+    their ``doc_id``, and of these only the first with ``SAMPLE_BYTES`` of text together,
+    so the driver needs the same memory however long texts are. Texts longer than
+    ``LONGEST_SAMPLE`` bytes aren't trained on. Null labels are skipped; without any label
+    the model gives every text the same score.
     """
     known = (labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size")
+    sizes = docs.select("doc_id", size).join(F.broadcast(known), "doc_id").filter(F.col("size") <= LONGEST_SAMPLE)
+    # One row for each chosen document and its copies of the same number.
+    by_id = sizes.groupBy("doc_id", "toxic").agg(F.sum("size").alias("size"))
+    in_order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
+    chosen = (by_id.withColumn("upto", F.sum("size").over(in_order)).filter(F.col("upto") <= SAMPLE_BYTES)
+              .select("doc_id", "toxic"))
+    rows = (docs.select("doc_id", "text").filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= LONGEST_SAMPLE)
+            .join(F.broadcast(chosen), "doc_id").select("text", "toxic")
             .mapInArrow(_bags, "buckets binary, shares binary, toxic int").collect())
     rows.sort(key=lambda r: (bytes(r.buckets), bytes(r.shares), r.toxic))  # tasks may end in any order
     bags = [(np.frombuffer(r.buckets, "<u4"), np.frombuffer(r.shares, "<f4")) for r in rows]

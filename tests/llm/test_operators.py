@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -49,6 +50,20 @@ def test_token_records_hold_every_document_in_order(spark, docs):
         start += len(ids)
 
 
+def test_words_of_any_letters_get_the_tokenizers_ids():
+    encoder, rng = token_records.WordEncoder(queries.word_tokenizer(), end_id=1), random.Random(11)
+    every = [chr(c) for c in range(0x80, 0x1F000) if not 0xD800 <= c < 0xE000]
+    letters = [c for c in every if c.isalpha()]
+    kinds = [letters[:6000], [c for c in letters if c.lower() != c], every[:12000], "abcHJTWY", "\u0308\u030A\u030C\u0331", ".,'-19"]
+    texts = ["a\u0130.", "\u0130, x", "a\u0958.", "Y\u030Aa.", "\u00DF."]
+    for _ in range(20_000):
+        texts.append(" ".join("".join(rng.choice(rng.choice(kinds)) for _ in range(rng.randint(1, 6))) + rng.choice(["", ".", ",", ".."])
+                              for _ in range(rng.randint(1, 3))))
+    got = [np.frombuffer(x, encoder.kind)[:-1].tolist() for x in encoder.encode([t.encode() for t in texts])]
+    want = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, a, b in zip(texts, got, want) if a != b] == []
+
+
 def test_mix_meets_targets_and_repeats_rows(docs):
     mixed = mixing.mix(docs)
     got = mixed.select("source", "mix.*").collect()
