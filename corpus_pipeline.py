@@ -25,15 +25,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages they share with benchmark items; ``n_chars`` follows the text."""
+    """Documents without the passages they share with benchmark items; ``n_chars``, if given, follows the text."""
     clean = decontamination.remove_leaks(docs, table(spark, sf_dir, "benchmark"))
+    if "n_chars" not in docs.columns:
+        return clean
     kind = docs.schema["n_chars"].dataType
     return clean.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of weighted sources takes them."""
-    return mixing.repeated(mixing.mix(docs))
+    return mixing.mixed_corpus(docs)
 
 
 def write_token_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,17 +19,22 @@ from rollcall.streaming import day_close, feed
 from rollcall.streaming import jobs as stream_jobs
 from rollcall.sources.raw import read_raw, read_raw_tables
 from rollcall.sources.staging import stored
+from rollcall.sources.warehouse import run_concurrently
+
+
+def _stored_dims(dims: list[DataFrame]) -> list[DataFrame]:
+    return list(run_concurrently({k: (lambda dim=dim: stored(dim, "dimension")) for k, dim in enumerate(dims)}).values())
 
 
 def load_star(spark: SparkSession, source_dir: str) -> Star:
-    """The warehouse built from the raw tables in ``source_dir`` (lazy)."""
-    return build_star(read_raw_tables(spark, source_dir))
+    """The warehouse built from the raw tables in ``source_dir``; only three dimensions are stored at once."""
+    return build_star(read_raw_tables(spark, source_dir), stage_dims=_stored_dims)
 
 
 def numbered_star(spark: SparkSession, source_dir: str, normalize_keys: bool = False) -> Star:
     """The warehouse with its resolved facts stored before they are numbered."""
     return build_star(read_raw_tables(spark, source_dir), normalize_keys=normalize_keys,
-                      stage=lambda facts: stored(facts, "resolved-facts"))
+                      stage=lambda facts: stored(facts, "resolved-facts"), stage_dims=_stored_dims)
 
 
 def written_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -245,7 +250,7 @@ def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact keys with no matching dimension row."""
-    return quality.audit_foreign_keys(written_tables(spark, source_dir))
+    return quality.audit_foreign_keys(numbered_star(spark, source_dir).tables())
 
 
 def audit_lengths(spark: SparkSession, source_dir: str) -> DataFrame:

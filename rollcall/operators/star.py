@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from rollcall.functions.measures import mask_unless_attended
 from rollcall.functions.text import normalize_text
 from rollcall.functions.times import calendar_attributes, parse_clock, parse_date
-from rollcall.operators.keys import DEFAULT_BUCKET_WIDTH, with_dense_key
+from rollcall.operators.keys import DEFAULT_BUCKET_WIDTH, key_bucket, with_dense_key
 from rollcall.schemas import DEFAULT_STATUSES, StatusVocabulary
 from rollcall.sources.raw import RawTables
 
@@ -173,20 +173,26 @@ def resolve_facts(attendance: DataFrame, employees_dim: DataFrame, shifts_dim: D
                          *calendar_attributes("work_date"))
 
 
+def in_buckets(attendance: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Records dealt out as numbering needs their facts, while they are still few and narrow."""
+    return attendance.repartition(key_bucket("src_ord", bucket_width))
+
+
 def number_facts(resolved: DataFrame, dates_dim: DataFrame,
-                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                 bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                 stage: Callable[[DataFrame], DataFrame] = lambda ranked: ranked) -> DataFrame:
     """Resolved rows with their ``date_id`` and an ``attendance_id`` numbering
     them by src_ord, then the employee, shift and department ids. All resolved
     attributes are kept; select :data:`FACT_COLUMNS` for the stored table.
 
-    Numbering reads ``resolved`` twice, so give it as a stored table where the
-    joins behind it are expensive."""
+    Numbering needs the rows twice; ``stage`` may store them in between, so that the
+    joins behind ``resolved`` run once."""
     # Years of four digits allow 3.7 million dates at most, so this is small at any size.
     dates = F.broadcast(dates_dim.select("date_id", "work_date"))
     with_date = resolved.join(dates, "work_date")
     return with_dense_key(with_date, "attendance_id",
                           ["src_ord", "employee_id", "shift_id", "department_id"],
-                          bucket_width=bucket_width)
+                          bucket_width=bucket_width, in_groups=True, stage=stage)
 
 
 # -------------------------------------------------------------------- star
@@ -214,18 +220,21 @@ class Star:
 
 def build_star(raw: RawTables, normalize_keys: bool = False,
                bucket_width: int = DEFAULT_BUCKET_WIDTH,
-               stage: Callable[[DataFrame], DataFrame] = lambda resolved: resolved) -> Star:
+               stage: Callable[[DataFrame], DataFrame] = lambda facts: facts,
+               stage_dims: Callable[[list[DataFrame]], list[DataFrame]] = lambda dims: dims) -> Star:
     """Build the warehouse from the raw tables.
 
-    Nothing runs until an action, unless ``stage`` stores the resolved facts before
-    they are numbered, so that the joins run once.
+    Nothing runs until an action, unless ``stage`` stores the dates, and the facts while
+    they are numbered, so that the joins run once, or ``stage_dims`` the employee, shift
+    and department tables. Spark then knows their sizes and can send small ones to the
+    records, instead of shuffling the records to them.
     """
-    emp = dim_employee(raw.employees, bucket_width)
-    shift = dim_shift(raw.shifts, bucket_width)
-    dept = dim_department(raw.departments, bucket_width)
-    dates = dim_date(raw.attendance, bucket_width)
+    emp, shift, dept = stage_dims([dim_employee(raw.employees, bucket_width), dim_shift(raw.shifts, bucket_width),
+                                   dim_department(raw.departments, bucket_width)])
+    dates = stage(dim_date(raw.attendance, bucket_width))
     resolved = resolve_facts(raw.attendance, emp, shift, dept, normalize_keys)
-    numbered = number_facts(stage(resolved.select(*NUMBERED_COLUMNS)), dates, bucket_width)
+    by_bucket = resolve_facts(in_buckets(raw.attendance, bucket_width), emp, shift, dept, normalize_keys)
+    numbered = number_facts(by_bucket.select(*NUMBERED_COLUMNS), dates, bucket_width, stage)
     return Star(emp, dates, shift, dept, numbered.select(*FACT_COLUMNS), resolved, numbered)
 
 

@@ -17,7 +17,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from rollcall.operators import quality
-from rollcall.operators.star import (FACT_COLUMNS, NUMBERED_COLUMNS, Star, build_star,
+from rollcall.operators.star import (FACT_COLUMNS, NUMBERED_COLUMNS, Star, build_star, in_buckets,
                                      number_facts, resolve_facts, star_from_tables)
 from rollcall.plans import charts, reports, validation
 from rollcall.plans.measures import partial_sums
@@ -78,14 +78,14 @@ def write_star(spark: SparkSession, raw: RawTables, folder: str) -> dict[str, Da
     """Build the five warehouse tables, write them into ``folder`` and read them back.
 
     Dimensions come first: the facts are resolved against the written copies and
-    stored before they are numbered, so no part of the star is computed twice.
+    stored while they are numbered, so no part of the star is computed twice.
     """
     dims = {n: t for n, t in build_star(raw).tables().items() if n != "fact_attendance"}
     warehouse.write_tables(dims, folder)
     written = warehouse.read_tables(spark, folder, list(dims))
-    resolved = resolve_facts(raw.attendance, written["dim_employee"], written["dim_shift"],
+    resolved = resolve_facts(in_buckets(raw.attendance), written["dim_employee"], written["dim_shift"],
                              written["dim_department"]).select(*NUMBERED_COLUMNS[:-3])
-    fact = number_facts(stored(resolved, "resolved-facts"), written["dim_date"]).select(*FACT_COLUMNS)
+    fact = number_facts(resolved, written["dim_date"], stage=lambda ranked: stored(ranked, "resolved-facts")).select(*FACT_COLUMNS)
     warehouse.write_tables({"fact_attendance": fact}, folder)
     return warehouse.read_tables(spark, folder)
 

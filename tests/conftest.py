@@ -17,11 +17,6 @@ from rollcall.session import build_session
 def spark():
     session = build_session(master="local[4]", app_name="rollcall-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
-    # A session without a shared checkpoint folder gets a local one for tests.
-    if not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="rollcall-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

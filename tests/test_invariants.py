@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall import entrypoints as q
-from rollcall.operators import approx, calendar, quality
+from rollcall.operators import approx, calendar, keys, quality
 from rollcall.operators.star import build_star
 from rollcall.plans import reports, validation
 from rollcall.sources.raw import RawTables, read_raw_tables
@@ -126,9 +126,17 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, folder):
     assert scan and all("received_at" not in line for line in scan)
 
 
-def test_fact_numbering_is_partitioned(spark, folder):
+def test_fact_numbering_is_partitioned(star):
     import re
-    plan = q.fact_attendance(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    plan = star.fact_attendance._jdf.queryExecution().executedPlan().toString()
     specs = re.findall(r"row_number\(\) windowspecdefinition\((\w+)", plan)
     assert specs and all(s.startswith("_key_bucket") for s in specs)
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("in_groups", [False, True])
+def test_keys_of_record_numbers_far_apart(spark, monkeypatch, in_groups):
+    monkeypatch.setattr(keys, "BUCKETS_PER_GROUP", 8)
+    numbers = sorted({k ** 3 * 1_000_003 % (1 << 62) for k in range(500)} | set(range(70_000, 70_050)))
+    got = keys.with_dense_key(spark.createDataFrame([(n,) for n in numbers], "src_ord long"), "key", ["src_ord"], in_groups=in_groups)
+    assert sorted((r.src_ord, r.key) for r in got.collect()) == list(zip(numbers, range(1, len(numbers) + 1)))
