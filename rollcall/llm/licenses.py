@@ -27,6 +27,8 @@ CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
     "BY-SA": "Attribution-ShareAlike"}
 
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
 #: GNU licenses: SPDX identifier, name, version and what their header calls the work.
 GNU = (("AGPL-3.0", "GNU Affero General Public License", "3", "program"),
        ("GPL-2.0", "GNU General Public License", "2", "program"),
@@ -53,6 +55,8 @@ BSD_TERMS = """Redistribution and use in source and binary forms, with or withou
 #: that the SPDX list has no identifier for are named LicenseRef-... Brackets hold identifying words.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the [Apache License, Version 2.0]."),
+    ("Apache-2.0", "Licensed under the [Apache License 2.0]."),
+    ("Apache-2.0", "Licensed under [Apache 2.0]."),
     ("Apache-2.0", """Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
@@ -66,9 +70,18 @@ TEMPLATES = (
     ("BSD-3-Clause", "Licensed under the [3-Clause BSD License]."),
     ("BSD-3-Clause", BSD_TERMS + """ 3. Neither the name of the copyright holder nor the names of its contributors may be
         used to [endorse or promote products derived from this software] without specific prior written permission."""),
-    *((f"CC-{short}-4.0", f"Licensed under [CC {short} 4.0].") for short in CREATIVE_COMMONS),
-    *((f"CC-{short}-4.0", f"Licensed under a [Creative Commons {name} 4.0] International License.")
-      for short, name in CREATIVE_COMMONS.items()),
+    ("BSL-1.0", "Distributed under the [Boost Software License, Version 1.0]."),
+    ("BSL-1.0", "Licensed under the [Boost Software License 1.0]."),
+    *((f"CC-{short}-{version}", f"Licensed under [CC {short} {version}].") for short in CREATIVE_COMMONS for version in CC_VERSIONS),
+    *((f"CC-{short}-{version}", f"Licensed under a [Creative Commons {name} {version}] {kind} License.")
+      for short, name in CREATIVE_COMMONS.items() for version in CC_VERSIONS
+      for kind in ["International" if version == "4.0" else "Unported"]),
+    ("CC0-1.0", "Licensed under [CC0 1.0]."),
+    ("CC0-1.0", """To the extent possible under law, the author has [waived all copyright and related or neighboring rights] to
+        this work."""),
+    *((f"EPL-{version}", f"{start} under the terms of the [Eclipse Public License {mark}{version}].")
+      for version in ("1.0", "2.0") for start in ("Licensed", "Made available") for mark in ("", "v", "v. ")),
+    *((spdx, f"Licensed under [{spdx.split('-')[0]}{gap}{version}].") for spdx, _, version, _ in GNU for gap in ("v", " v", " ")),
     *((spdx, f"{start} under the [{name}, version {version}].") for spdx, name, version, _ in GNU
       for start in ("Licensed", "This work is licensed")),
     *((spdx, _gnu_header(name, version, work)) for spdx, name, version, work in GNU),
@@ -81,12 +94,19 @@ TEMPLATES = (
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following
         conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software."""),
+    ("MPL-2.0", "Licensed under the [Mozilla Public License 2.0]."),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", "This is [free and unencumbered software released into the public domain]."),
+    ("Unlicense", "Released under the [Unlicense]."),
     ("LicenseRef-All-Rights-Reserved", "[All rights reserved]."),
     ("LicenseRef-BSD", "Released under the [BSD License]."),
 )
 
+#: The tags that source files carry.
+TEMPLATES += tuple((name, f"[SPDX-License-Identifier: {name}]")
+                   for name in dict.fromkeys(name for name, _ in TEMPLATES) if not name.startswith("LicenseRef"))
+
 LEAST_COVERAGE = 0.8
 
 #: A template is looked for around its words of at least this many letters.

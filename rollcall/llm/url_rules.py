@@ -41,11 +41,13 @@ def name_rule(name: str, verdict: str) -> dict:
 
 
 def rule_table(spark: SparkSession, rules: list[dict]) -> DataFrame:
-    """Rules as a table with columns ``rule``, ``verdict``, ``pattern``, ``words`` and ``rank``."""
-    rows = [F.struct(F.lit(r["rule"]).cast("string").alias("rule"), F.lit(r["verdict"]).alias("verdict"),
-                     F.lit(r["pattern"]).alias("pattern"), F.array(*map(F.lit, r["words"])).alias("words"),
-                     F.lit(r["rank"]).alias("rank")) for r in rules]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    """Rules as a table with columns ``rule``, ``verdict``, ``pattern``, ``words`` and ``rank``.
+
+    Lists of many thousand rules are best written once and read from there.
+    """
+    columns = ("rule", "verdict", "pattern", "words", "rank")
+    return spark.createDataFrame([tuple(r[c] for c in columns) for r in rules],
+                                 "rule string, verdict string, pattern string, words array<string>, rank int")
 
 
 def host_of(url: Column) -> Column:

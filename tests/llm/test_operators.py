@@ -172,6 +172,25 @@ def test_conversations_read_back(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
 
 
+def test_url_rules_equal_running_each_on_each(spark):
+    rng = random.Random(13)
+    names = ["a", "ads", "shop", "news", "x1", "co", "en"]
+    host = lambda: rng.choice([".", "-"]).join(rng.choice(names) for _ in range(rng.randint(1, 3))) + rng.choice([".com", ".net"])
+    path = lambda: "".join(rng.choice(names) + "/" for _ in range(rng.randint(0, 2)))
+    rules = [url_rules.prefix_rule(f"{host()}/{path()}", rng.choice(["allow", "block"])) for _ in range(250)]
+    rules += [url_rules.name_rule(name, "block") for name in names[:3]]
+    rules.append({"rule": "any", "verdict": "block", "pattern": "/index[0-9]", "words": [], "rank": 1})
+    urls = [f"http://{host()}/{path()}{rng.choice(['', 'index1', 'p?q=/ads/'])}" for _ in range(800)] + [None, "ads.com/", "http://"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_rules.judge(pages, url_rules.rule_table(spark, rules)).collect()}
+    for k in range(len(urls)):
+        fits = [r for r in rules if re.search(r["pattern"], got[k].host + got[k].path)]
+        best = min(fits, key=lambda r: (-r["rank"], r["rule"] is not None, r["rule"] or "", r["verdict"]), default={"rule": None, "verdict": "allow"})
+        assert (got[k].rule, got[k].verdict) == (best["rule"], best["verdict"]), urls[k]
+    many = url_rules.rule_table(spark, [url_rules.prefix_rule(f"site{k}.com/", "block") for k in range(50_000)])
+    assert url_rules.judge(pages, many).filter("verdict = 'block'").count() == 0
+
+
 def test_url_rules(spark):
     rules = url_rules.rule_table(spark, [
         url_rules.prefix_rule("com/", "allow"), url_rules.prefix_rule("a.com/en/", "block"), url_rules.name_rule("ads", "block")])

@@ -92,7 +92,7 @@ def test_license_notice_is_found_among_other_words_and_with_changes():
     assert scanner.best(decontamination.words_of(filler)) == (None, 0.0, 0, 0)
     name, coverage, first, end = scanner.best(decontamination.words_of(filler + mit + b" " + mit + filler))
     assert name == "Apache-2.0" and coverage == 1.0 and first == 240
-    long = [t for n, t in licenses.TEMPLATES if n == "MIT"][-1].replace("any person", "every person").encode()
+    long = max((t for n, t in licenses.TEMPLATES if n == "MIT"), key=len).replace("any person", "every person").encode()
     name, coverage, *_ = scanner.best(decontamination.words_of(filler + long))
     assert name == "MIT" and 0.9 < coverage < 1
 
@@ -103,6 +103,15 @@ def test_license_notice_is_found_among_other_words_and_with_changes():
     ("Licensed under the Apache License, Version 2.0.", "Apache-2.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
     ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
     ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("SPDX-License-Identifier: CC-BY-ND-4.0", "CC-BY-ND-4.0"), ("Licensed under the Apache License 2.0", "Apache-2.0"),
+    ("Licensed under GPLv3", "GPL-3.0"), ("This tool is licensed under the GPL v2.", "GPL-2.0"), ("Licensed under LGPLv2.1.", "LGPL-2.1"),
+    ("Licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"), ("Licensed under CC0 1.0", "CC0-1.0"),
+    ("To the extent possible under law, Jo has waived all copyright and related or neighboring rights to this work.", "CC0-1.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"),
+    ("This program is made available under the terms of the Eclipse Public License v2.0", "EPL-2.0"),
+    ("Licensed under the Mozilla Public License 2.0.", "MPL-2.0"),
     ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
     ("Licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
     ("Licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1")])
@@ -112,7 +121,8 @@ def test_license_of_each_kind_of_line(line, name):
 
 
 @pytest.mark.parametrize("line", [
-    "It was released in 2010 under the terms of a new license.", "Released under the Foo License.",
+    "It was released in 2010 under the terms of a new license.", "The eclipse was public; a license 2.0 came later.",
+    "They were licensed under protest in version 3 of the plan.", "The film was released into the public domain in 1950.", "Released under the Foo License.",
     "This work is licensed under the GNU General Public License, version 1.", "Licensed under CC BY-XY 4.0.",
     "This work is licensed under the GNU Other General Public License, version 3."])
 def test_other_licenses_and_prose_are_no_notice(line):
@@ -143,7 +153,7 @@ def test_all_notices_of_a_text_are_found():
 
 def test_notice_may_lack_words_that_occur_once():
     scanner = licenses.Scanner(licenses.TEMPLATES, licenses.LEAST_COVERAGE)
-    words = decontamination.words_of([t for n, t in licenses.TEMPLATES if n == "MIT"][-1].encode())
+    words = decontamination.words_of(max((t for n, t in licenses.TEMPLATES if n == "MIT"), key=len).encode())
     once = [k for k, w in enumerate(words) if words.count(w) == 1][::2][:len(words) // 5]
     left = [b"x" if k in once else w for k, w in enumerate(words)]
     assert len(once) > len(set(words)) / 5 + 1
