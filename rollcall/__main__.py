@@ -10,6 +10,8 @@ Commands:
   published; writes nothing downstream when the load fails.
 * ``export SOURCE OUTPUT [--format F]``: chart datasets straight from the raw
   tables, without publishing a warehouse.
+* ``payroll SOURCE PAYROLL``: release monthly timesheets to payroll, or hold them
+  back with the records to correct.
 * ``restate DELIVERY SOURCE STORE TAG``: land one delivery of newly received
   attendance records (a Parquet folder) and restate the months it touches.
 """
@@ -22,8 +24,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from rollcall.operators.star import build_star, star_from_tables
+from rollcall.operators.star import build_star, dim_employee, dim_shift, star_from_tables
 from rollcall.plans import jobs
+from rollcall.plans.payroll import payroll_release_run
 from rollcall.plans.restatement import restate_months
 from rollcall.schemas import RAW_ATTENDANCE
 from rollcall.session import RECOMMENDED_CONF
@@ -41,9 +44,10 @@ def _session() -> SparkSession:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="rollcall")
     sub = parser.add_subparsers(dest="command", required=True)
-    p = sub.add_parser("load")
-    p.add_argument("source")
-    p.add_argument("warehouse")
+    for name, target in (("load", "warehouse"), ("payroll", "payroll")):
+        p = sub.add_parser(name)
+        p.add_argument("source")
+        p.add_argument(target)
     for name, args in (("report", ("warehouse", "output")),
                        ("run", ("source", "warehouse", "output")),
                        ("export", ("source", "output"))):
@@ -70,6 +74,10 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "export":
             star = build_star(read_raw_tables(spark, args.source))
             jobs.export_chart_datasets(spark, star, args.output, args.format).show(truncate=False)
+        elif args.command == "payroll":
+            raw = read_raw_tables(spark, args.source)
+            payroll_release_run(spark, raw.attendance, dim_employee(raw.employees), dim_shift(raw.shifts),
+                                args.payroll).groupBy("released").count().show()
         elif args.command == "restate":
             raw = read_raw_tables(spark, args.source)
             delivery = spark.read.schema(RAW_ATTENDANCE).parquet(args.delivery)
