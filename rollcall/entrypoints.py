@@ -27,12 +27,12 @@ def _stored_dims(dims: list[DataFrame]) -> list[DataFrame]:
 
 
 def load_star(spark: SparkSession, source_dir: str) -> Star:
-    """The warehouse built from the raw tables in ``source_dir``; only three dimensions are stored at once."""
-    return build_star(read_raw_tables(spark, source_dir), stage_dims=_stored_dims)
+    """The warehouse built from the raw tables in ``source_dir`` (lazy)."""
+    return build_star(read_raw_tables(spark, source_dir))
 
 
 def numbered_star(spark: SparkSession, source_dir: str, normalize_keys: bool = False) -> Star:
-    """The warehouse with its resolved facts stored before they are numbered."""
+    """The warehouse with its dimensions stored, and its facts while they are numbered."""
     return build_star(read_raw_tables(spark, source_dir), normalize_keys=normalize_keys,
                       stage=lambda facts: stored(facts, "resolved-facts"), stage_dims=_stored_dims)
 

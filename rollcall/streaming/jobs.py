@@ -28,6 +28,7 @@ from rollcall.schemas import (DEFAULT_STATUSES, DIM_DATE, FACT_ATTENDANCE, RAW_A
 from rollcall.functions.measures import count_status
 from rollcall.functions.times import calendar_attributes
 from rollcall.sources import warehouse
+from rollcall.sources.staging import stored
 from rollcall.streaming.feed import (BATCH_COLUMN, read_all_batches, read_batch,
                                      read_batches_before, read_stored, run_to_end,
                                      write_batch_partition)
@@ -43,6 +44,7 @@ COUNTERS = T.StructType([T.StructField("last_date_id", T.LongType()),
                          T.StructField("last_attendance_id", T.LongType())])
 SLICE_COLUMN = "work_month"
 SLICE_FIELD = T.StructField(SLICE_COLUMN, T.StringType())
+SEEN = T.StructType([T.StructField("content", T.BinaryType())])
 
 
 # ---------------------------------------------------------------- live reports
@@ -148,36 +150,40 @@ def _month_slice(work_date: str = "work_date") -> F.Column:
     return F.when(prefix.rlike("^[0-9]{4}-[0-9]{2}$"), prefix).otherwise(F.lit("other"))
 
 
+def _content() -> F.Column:
+    """The 16-byte MD5 of what makes a record a copy; JSON tells a missing value from an empty one."""
+    return F.unhex(F.md5(F.to_json(F.struct(*RESENT_CONTENT)).cast("binary")))
+
+
 def stream_dedupe_records(spark: SparkSession, stream: DataFrame, checkpoint_dir: str,
                           output_dir: str) -> DataFrame:
     """Pass each record on once: drop any whose content an earlier record had.
 
     Within a micro-batch the lowest ``src_ord`` per content wins (an
-    aggregation, partial per task); across batches the stored first copies are
-    the state, so a copy arriving days later is still dropped. The stored
-    copies are partitioned by work month, and a batch is checked only against
-    the months it touches, so its cost follows those months, not the whole
-    history.
+    aggregation, partial per task). Across batches the state is a 16-byte hash of
+    each content passed on, so a copy arriving days later is still dropped. Hashes
+    are stored by work month, and a batch reads only those of the months it touches,
+    never the records themselves.
     """
-    columns = RAW_ATTENDANCE.fieldNames()
+    root = output_dir.rstrip("/")
+    records_dir, seen_dir = f"{root}/records", f"{root}/seen"
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.groupBy(*RESENT_CONTENT)
-                  .agg(F.min_by(F.struct(*columns), F.col("src_ord")).alias("_r"))
-                  .select("_r.*").withColumn(SLICE_COLUMN, _month_slice()))
+                  .agg(F.min_by(F.struct(*RAW_ATTENDANCE.fieldNames()), F.col("src_ord")).alias("_r"))
+                  .select("_r.*").select("*", _month_slice().alias(SLICE_COLUMN), _content().alias("content")))
         slices = [r[0] for r in firsts.select(SLICE_COLUMN).distinct().collect()]
-        seen = (read_stored(spark, output_dir, RAW_ATTENDANCE, (SLICE_FIELD,))
+        seen = (read_stored(spark, seen_dir, SEEN, (SLICE_FIELD,))
                 .where((F.col(BATCH_COLUMN) < batch_id) & F.col(SLICE_COLUMN).isin(slices))
-                .select(*columns, SLICE_COLUMN))
-        on = [firsts[SLICE_COLUMN] == seen[SLICE_COLUMN]] + [
-            firsts[c].eqNullSafe(seen[c]) for c in RESENT_CONTENT]
-        new = firsts.join(seen, on, "left_anti")
-        write_batch_partition(new, output_dir, batch_id, SLICE_COLUMN)
+                .select(SLICE_COLUMN, "content"))
+        new = stored(firsts.join(seen, [SLICE_COLUMN, "content"], "left_anti"), "first-copies")
+        write_batch_partition(new.drop("content", SLICE_COLUMN), records_dir, batch_id)
+        write_batch_partition(new.select("content", SLICE_COLUMN), seen_dir, batch_id, SLICE_COLUMN)
 
     query = (stream.writeStream.foreachBatch(keep_first)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     run_to_end(query)
-    return read_all_batches(spark, output_dir, RAW_ATTENDANCE, (SLICE_FIELD,))
+    return read_all_batches(spark, records_dir, RAW_ATTENDANCE)
 
 
 # ----------------------------------------------------------- incremental load
