@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from rollcall.sources.staging import stored
+
+#: Common pieces that names are looked up by at once.
+TOGETHER = 3
+
+#: Names with more pieces are looked up by single ones.
+LONG_NAME = 30
+
 
 def name_pieces(name: Column) -> Column:
     """The distinct runs of three successive characters; a shorter name is one piece."""
@@ -11,25 +19,52 @@ def name_pieces(name: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda start: F.substring(name, start, F.lit(3))))
 
 
+def _filed(ordered: DataFrame, min_similarity: float) -> DataFrame:
+    """Each name under the pieces, alone or three together, by which it can meet similar names.
+
+    ``last`` is the place of the last of these pieces in the name's own order.
+    """
+    reach = lambda together: F.least(F.col("n") - F.col("fewest") + together, F.col("n")).cast("int")
+    single = (ordered.where((F.col("fewest") < TOGETHER) | (F.col("n") >= LONG_NAME * min_similarity - 1e-9))
+              .select("*", F.explode(F.sequence(F.lit(1), reach(1))).alias("last"))
+              .select("*", F.lit(1).alias("together"), F.xxhash64(F.element_at("pieces", F.col("last"))).alias("filed")))
+    three = (ordered.where((F.col("n") >= TOGETHER) & (F.col("n") <= LONG_NAME)).withColumn("reach", reach(TOGETHER))
+             .select("*", F.explode(F.expr("sequence(1, reach - 2)")).alias("i"))
+             .select("*", F.explode(F.expr("sequence(i + 1, reach - 1)")).alias("j"))
+             .select("*", F.explode(F.expr("sequence(j + 1, reach)")).alias("last"))
+             .select(*ordered.columns, "last", F.lit(TOGETHER).alias("together"),
+                     F.xxhash64(*(F.element_at("pieces", F.col(at)) for at in ("i", "j", "last"))).alias("filed")))
+    return single.unionByName(three)
+
+
 def similar_names(names: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs ``name_1`` < ``name_2`` of distinct names by the share of pieces that both have.
 
     Names with n and m pieces can only be similar if they have a certain number in common.
-    If each name's pieces are put in one order, both must then have a common piece among
-    the first few. With the rarest pieces first, few names meet there by chance.
+    If each name's pieces are put in one order, the first of the common ones must then be
+    near the front of both. One piece is common to ever more names as these grow in number,
+    so names meet where the first three common pieces agree, with the rarest pieces first.
+    Single pieces serve names too short to have three in common, and very long ones, which
+    have too many threes.
     """
     pieces = names.select("name", name_pieces(F.col("name")).alias("pieces"))
     each = pieces.select("name", F.explode("pieces").alias("piece"))
     ordered = (each.join(each.groupBy("piece").agg(F.count(F.lit(1)).alias("names")), "piece")
                .groupBy("name").agg(F.sort_array(F.collect_list(F.struct("names", "piece"))).alias("ranked"))
-               .select("name", F.col("ranked.piece").alias("pieces"), F.size("ranked").alias("n")))
-    # The small allowance keeps products such as 0.6 * 35 from being rounded up.
-    first = F.col("n") - F.ceil(F.col("n") * min_similarity - 1e-9) + 1
-    filed = ordered.select("*", F.explode(F.slice("pieces", F.lit(1), first.cast("int"))).alias("piece"))
+               .select("name", F.col("ranked.piece").alias("pieces"), F.size("ranked").alias("n"))
+               # The small allowance keeps products such as 0.6 * 35 from being rounded up.
+               .withColumn("fewest", F.ceil(F.col("n") * min_similarity - 1e-9).cast("int")))
+    filed = _filed(stored(ordered, "name-pieces"), min_similarity)
     a, b = filed.alias("a"), filed.alias("b")
+    longest = F.greatest("a.n", "b.n")
+    together = F.when((longest > LONG_NAME) | (F.greatest("a.fewest", "b.fewest") < TOGETHER), 1).otherwise(TOGETHER)
+    needed = F.ceil((F.col("a.n") + F.col("b.n")) * (min_similarity / (1 + min_similarity)) - 1e-9)
+    near = ((F.col("a.together") == together) & (F.least("a.n", "b.n") >= longest * min_similarity - 1e-9)
+            & (F.col("a.last") <= F.col("a.n") - needed + F.col("a.together"))
+            & (F.col("b.last") <= F.col("b.n") - needed + F.col("b.together")))
     common = F.size(F.array_intersect("a.pieces", "b.pieces"))
-    near = (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * min_similarity - 1e-9)
-    return (a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.name") < F.col("b.name")) & near)
+    return (a.join(b, (F.col("a.filed") == F.col("b.filed")) & (F.col("a.together") == F.col("b.together"))
+                   & (F.col("a.name") < F.col("b.name")) & near)
             .select(F.col("a.name").alias("name_1"), F.col("b.name").alias("name_2"),
                     (common / (F.col("a.n") + F.col("b.n") - common)).alias("similarity"))
             .where(F.col("similarity") >= min_similarity).distinct())

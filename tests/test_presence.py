@@ -169,3 +169,25 @@ def test_similar_names_equal_brute_force(spark):
             want.append((a[0], b[0], similarity, a[3] == b[3] is not None, a[6] == b[6] is not None))
     got = name_matching.likely_same_person(spark.createDataFrame(rows, DIM_EMPLOYEE))
     assert sorted(tuple(r) for r in got.collect()) == sorted(want) and len(want) > 150
+
+
+def test_names_with_very_many_pieces_are_compared_too(spark):
+    # Names made up for the test.
+    long = "".join(chr(0x4E00 + k) for k in range(60))
+    names = [long, long[:45] + "X", long[10:42], long[12:41], "ANNA LEE", "ANNA LEA", "ANN", "ANNA", "AN"]
+    pieces = lambda name: {name[k:k + 3] for k in range(max(len(name) - 2, 1))}
+    for least in (0.3, 0.5, 0.9):
+        want = {tuple(sorted(p)) for p in combinations(names, 2)
+                if len(pieces(p[0]) & pieces(p[1])) >= least * len(pieces(p[0]) | pieces(p[1]))}
+        got = name_matching.similar_names(spark.createDataFrame([(n,) for n in names], "name string"), least)
+        assert sorted((r.name_1, r.name_2) for r in got.collect()) == sorted(want)
+
+
+def test_names_meet_only_where_several_common_pieces_agree(spark):
+    rng = random.Random(4)
+    sounds = ["KA", "LO", "MI", "TU", "RE", "SA"]
+    names = sorted({"".join(rng.choice(sounds) for _ in range(5)) for _ in range(400)})
+    pieces = spark.createDataFrame([(n, [n[k:k + 3] for k in range(8)], 8, 5) for n in names if len(set(n)) > 5],
+                                   "name string, pieces array<string>, n int, fewest int")
+    keys = [r["count"] for r in name_matching._filed(pieces, 0.6).groupBy("together", "filed").count().collect()]
+    assert max(keys) < pieces.count() / 4  # every single piece is in more names than that
