@@ -155,6 +155,17 @@ def _content() -> F.Column:
     return F.unhex(F.md5(F.to_json(F.struct(*RESENT_CONTENT)).cast("binary")))
 
 
+def first_records(batch: DataFrame) -> DataFrame:
+    """Of records with equal content, the one with the lowest ``src_ord``.
+
+    Besides its content, a record has only two columns. Spark groups by hash as long as it
+    keeps numbers and times for each group; for whole records it would have to sort.
+    """
+    return (batch.groupBy(*RESENT_CONTENT)
+            .agg(F.min("src_ord").alias("src_ord"), F.min_by("received_at", "src_ord").alias("received_at"))
+            .select(*RAW_ATTENDANCE.fieldNames()))
+
+
 def stream_dedupe_records(spark: SparkSession, stream: DataFrame, checkpoint_dir: str,
                           output_dir: str) -> DataFrame:
     """Pass each record on once: drop any whose content an earlier record had.
@@ -169,16 +180,18 @@ def stream_dedupe_records(spark: SparkSession, stream: DataFrame, checkpoint_dir
     records_dir, seen_dir = f"{root}/records", f"{root}/seen"
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        firsts = (batch.groupBy(*RESENT_CONTENT)
-                  .agg(F.min_by(F.struct(*RAW_ATTENDANCE.fieldNames()), F.col("src_ord")).alias("_r"))
-                  .select("_r.*").select("*", _month_slice().alias(SLICE_COLUMN), _content().alias("content")))
-        slices = [r[0] for r in firsts.select(SLICE_COLUMN).distinct().collect()]
-        seen = (read_stored(spark, seen_dir, SEEN, (SLICE_FIELD,))
-                .where((F.col(BATCH_COLUMN) < batch_id) & F.col(SLICE_COLUMN).isin(slices))
-                .select(SLICE_COLUMN, "content"))
-        new = stored(firsts.join(seen, [SLICE_COLUMN, "content"], "left_anti"), "first-copies")
-        write_batch_partition(new.drop("content", SLICE_COLUMN), records_dir, batch_id)
-        write_batch_partition(new.select("content", SLICE_COLUMN), seen_dir, batch_id, SLICE_COLUMN)
+        firsts = first_records(batch)
+        if batch_id > 0 and warehouse.path_exists(spark, seen_dir):
+            slices = [r[0] for r in batch.select(_month_slice()).distinct().collect()]
+            seen = (read_stored(spark, seen_dir, SEEN, (SLICE_FIELD,))
+                    .where((F.col(BATCH_COLUMN) < batch_id) & F.col(SLICE_COLUMN).isin(slices))
+                    .select(SLICE_COLUMN, "content"))
+            firsts = (firsts.select("*", _month_slice().alias(SLICE_COLUMN), _content().alias("content"))
+                      .join(seen, [SLICE_COLUMN, "content"], "left_anti").drop(SLICE_COLUMN, "content"))
+        write_batch_partition(firsts, records_dir, batch_id)
+        new = read_batch(spark, records_dir, RAW_ATTENDANCE, batch_id)
+        write_batch_partition(new.select(_content().alias("content"), _month_slice().alias(SLICE_COLUMN)),
+                              seen_dir, batch_id, SLICE_COLUMN)
 
     query = (stream.writeStream.foreachBatch(keep_first)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -84,6 +84,15 @@ def test_dedupe_and_incremental_append_survive_restart(spark, raw, workdir):
     assert_same_rows(rows_of(dates), rows_of(star.dim_date))
 
 
+def test_copies_are_grouped_without_sorting_the_records(raw, capsys):
+    firsts = stream_jobs.first_records(raw.attendance)
+    resent = quality.flag_resent_records(raw.attendance).select("src_ord")
+    assert_same_rows(rows_of(firsts), rows_of(raw.attendance.join(resent, "src_ord", "left_anti")))
+    firsts.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_quarantine_lists_late_records_once(spark, raw, workdir):
     feed = f"{workdir}/feed"
     deliver(raw, feed, 0, 2)
