@@ -27,6 +27,19 @@ DEFAULT_BUCKET_WIDTH = 1 << 16
 BUCKETS_PER_GROUP = 1 << 24
 
 
+#: Rows that one task groups or sorts, about. In memory, records take up to 1 kB each.
+ROWS_PER_TASK = 250_000
+
+
+def in_tasks(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt out by ``columns`` over as many tasks as they need.
+
+    Spark deals rows by their compressed size or over a fixed number of partitions, so the
+    memory of a task that groups or sorts short rows would grow with the table.
+    """
+    return df.repartition(rows // ROWS_PER_TASK + 1, *columns)
+
+
 def _rows_before(order: WindowSpec) -> Column:
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum("_key_bucket_rows").over(earlier), F.lit(0))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rollcall.functions.measures import attended
 from rollcall.functions.times import HALF_DAY, MINUTES_PER_DAY, combine_date_clock
-from rollcall.operators.quality import RESENT_CONTENT
+from rollcall.operators.quality import first_copies
 from rollcall.operators.star import parse_attendance_records
 from rollcall.schemas import DEFAULT_STATUSES, StatusVocabulary
 
@@ -31,8 +31,7 @@ def worked_records(attendance: DataFrame, employees_dim: DataFrame,
     Of records with equal content the one with the lowest ``src_ord`` stays. A code on
     several employee records doesn't multiply them.
     """
-    firsts = attendance.groupBy(*RESENT_CONTENT).agg(F.min("src_ord").alias("src_ord"))
-    records = parse_attendance_records(firsts, vocabulary).where(attended("status", vocabulary))
+    records = parse_attendance_records(first_copies(attendance), vocabulary).where(attended("status", vocabulary))
     return records.join(employees_dim.select("employee_code").distinct(), "employee_code", "left_semi")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from rollcall.functions.measures import attended, status_is_known
 from rollcall.functions.times import is_valid_date_text, parse_clock
+from rollcall.operators.keys import in_tasks
 from rollcall.operators.star import Star, valid_records
 from rollcall.schemas import (DEFAULT_STATUSES, FOREIGN_KEYS, NULLABLE_COLUMNS, PRIMARY_KEYS,
                               TEXT_LENGTHS, StatusVocabulary)
@@ -167,13 +168,22 @@ def dropped_records(attendance: DataFrame, star: Star) -> DataFrame:
             .select("src_ord", "employee_code", "work_date", "shift_code", "reason"))
 
 
+def _by_content(attendance: DataFrame):
+    # All copies of a record have the same employee code and date.
+    return in_tasks(attendance, attendance.count(), "employee_code", "work_date").groupBy(*RESENT_CONTENT)
+
+
+def first_copies(attendance: DataFrame) -> DataFrame:
+    """Each content once, with the lowest ``src_ord`` of its records."""
+    return _by_content(attendance).agg(F.min("src_ord").alias("src_ord"))
+
+
 def flag_resent_records(attendance: DataFrame) -> DataFrame:
     """Records repeating the content of an earlier record, with the first one's number.
 
-    The first ``src_ord`` per content comes from an aggregation (partial per
-    task, so a content repeated by a huge share of records costs one row per
-    task before the shuffle), joined back on the content with NULL equal to
-    NULL. Adaptive execution splits the join if one content is very common.
+    The first ``src_ord`` per content comes from an aggregation, joined back on
+    the content with NULL equal to NULL. Adaptive execution splits the join if
+    one content is very common.
     """
     # Nearly all contents occur once; only repeated ones are joined.
     firsts = (attendance.groupBy(*RESENT_CONTENT)

@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from rollcall.operators import name_matching, phases, presence
+from rollcall.operators import keys, name_matching, phases, presence, quality
 from rollcall.operators.star import build_star
 from rollcall.plans import payroll, workforce
 from rollcall.schemas import DIM_EMPLOYEE, RAW_SHIFT_ROSTER
@@ -191,3 +191,13 @@ def test_names_meet_only_where_several_common_pieces_agree(spark):
                                    "name string, pieces array<string>, n int, fewest int")
     keys = [r["count"] for r in name_matching._filed(pieces, 0.6).groupBy("together", "filed").count().collect()]
     assert max(keys) < pieces.count() / 4  # every single piece is in more names than that
+
+
+def test_tasks_grow_in_number_with_the_records(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 50)
+    records = [record(n, f"EMP{n % 40}", f"2025-06-{n % 28 + 1:02d}", "07:00", "15:00") for n in range(1000)]
+    raw = golden_tables(spark, attendance=records)
+    firsts = quality.first_copies(raw.attendance)
+    assert firsts.rdd.getNumPartitions() == 21
+    assert max(firsts.rdd.glom().map(len).collect()) < 100
+    assert firsts.count() == len({r[1:-1] for r in records})
