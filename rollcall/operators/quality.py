@@ -186,7 +186,7 @@ def flag_resent_records(attendance: DataFrame) -> DataFrame:
     one content is very common.
     """
     # Nearly all contents occur once; only repeated ones are joined.
-    firsts = (attendance.groupBy(*RESENT_CONTENT)
+    firsts = (_by_content(attendance)
               .agg(F.min("src_ord").alias("first_src_ord"), F.count(F.lit(1)).alias("copies"))
               .where("copies > 1").drop("copies"))
     a, f = attendance.alias("a"), firsts.alias("f")
