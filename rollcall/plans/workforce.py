@@ -10,7 +10,7 @@ from rollcall.functions.measures import attended, is_status
 from rollcall.functions.text import normalize_text
 from rollcall.functions.times import MINUTES_PER_DAY, is_workday, parse_date
 from rollcall.operators.presence import worked_records
-from rollcall.operators.quality import RESENT_CONTENT
+from rollcall.operators.quality import first_copies
 from rollcall.operators.star import Star, valid_records
 from rollcall.schemas import DEFAULT_STATUSES, StatusVocabulary
 
@@ -89,9 +89,8 @@ def unplanned_shifts(attendance: DataFrame, roster: DataFrame, star: Star, start
     Periods are cut at month ends and gathered by employee and month. A record looks up its
     month's few periods, so no employee's records meet all of the employee's periods.
     """
-    firsts = attendance.groupBy(*RESENT_CONTENT).agg(F.min("src_ord").alias("src_ord"))
     employees = star.dim_employee.join(star.dim_department.select("department"), "department", "left_semi")
-    worked = (valid_records(firsts).where(attended("status", vocabulary))
+    worked = (valid_records(first_copies(attendance)).where(attended("status", vocabulary))
               .join(employees.select("employee_code"), "employee_code", "left_semi")
               .join(star.dim_shift.select("shift_code"), "shift_code", "left_semi")
               .select("src_ord", "employee_code", "work_date", "shift_code", F.trunc("work_date", "month").alias("month")))
