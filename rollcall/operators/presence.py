@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rollcall.functions.measures import attended
 from rollcall.functions.times import HALF_DAY, MINUTES_PER_DAY, combine_date_clock
+from rollcall.operators.keys import in_tasks
 from rollcall.operators.quality import first_copies
 from rollcall.operators.star import parse_attendance_records
 from rollcall.schemas import DEFAULT_STATUSES, StatusVocabulary
+from rollcall.sources.staging import stored
 
 #: Least time between two shifts, in minutes: 11 hours.
 MIN_REST = 660
@@ -69,7 +71,8 @@ def short_rest_breaks(placed: DataFrame, min_rest: int = MIN_REST) -> DataFrame:
     all days before comes from a table with one row for each employee and day.
     """
     day = F.call_function("div", F.col("started"), F.lit(MINUTES_PER_DAY))
-    dated = placed.withColumn("day", day)
+    placed = stored(placed, "placed-records")  # they are needed twice
+    dated = in_tasks(placed.withColumn("day", day), placed.count(), "employee_code", "day")
     before = Window.partitionBy("employee_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = (dated.groupBy("employee_code", "day").agg(F.max("ended").alias("ended"))
                .select("employee_code", "day", F.max("ended").over(before).alias("carried")))
