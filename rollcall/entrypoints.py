@@ -330,7 +330,8 @@ def missing_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
 def shift_roster_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employees planned and employees present per day and shift."""
     return workforce.shift_roster_coverage(read_raw(spark, source_dir, "shift_roster"),
-                                           load_star(spark, source_dir), *_bounds(spark, source_dir))
+                                           load_star(spark, source_dir), *_bounds(spark, source_dir),
+                                           records=read_raw(spark, source_dir, "attendance").count())
 
 
 def monthly_timesheets(spark: SparkSession, source_dir: str) -> DataFrame:

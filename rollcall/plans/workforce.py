@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from rollcall.functions.measures import attended, is_status
 from rollcall.functions.text import normalize_text
 from rollcall.functions.times import MINUTES_PER_DAY, is_workday, parse_date
+from rollcall.operators.keys import in_tasks
 from rollcall.operators.presence import worked_records
 from rollcall.operators.quality import first_copies
 from rollcall.operators.star import Star, valid_records
@@ -60,16 +61,20 @@ def _planned_headcount(roster: DataFrame, star: Star, start: dt.date, end: dt.da
 
 
 def shift_roster_coverage(roster: DataFrame, star: Star, start: dt.date | None, end: dt.date | None,
-                          vocabulary: StatusVocabulary = DEFAULT_STATUSES) -> DataFrame:
+                          vocabulary: StatusVocabulary = DEFAULT_STATUSES, records: int = 0) -> DataFrame:
     """Expected and actual headcount per day and shift code.
 
     ``expected`` counts the employees whom ``roster`` plans on a workday from ``start``
     to ``end``; a period without a last day is open, one with an invalid day or an end
     before its start plans nothing. ``actual`` counts the employees with an attended
-    fact, planned or not, on any day of the week. Repeats count once.
+    fact, planned or not, on any day of the week. Repeats count once. ``records`` says about
+    how many facts there are, which are then dealt out over enough tasks.
     """
-    actual = (star.facts.where(attended("status", vocabulary)).groupBy("work_date", "shift_code")
-              .agg(F.count_distinct("employee_code").alias("actual")))
+    present = star.facts.where(attended("status", vocabulary)).select("work_date", "shift_code", "employee_code")
+    if records:
+        present = in_tasks(present, records, *present.columns)
+    actual = (present.distinct().groupBy("work_date", "shift_code")
+              .agg(F.count("employee_code").alias("actual")))
     if start is None or end is None:  # no valid work date, so nothing is expected or done
         return actual.select("work_date", "shift_code", F.lit(0).cast("long").alias("expected"), "actual")
     expected = _planned_headcount(roster, star, start, end)
