@@ -91,28 +91,28 @@ def unplanned_shifts(attendance: DataFrame, roster: DataFrame, star: Star, start
     they aren't on that date, and ``other_shift`` where only other shifts are. Resent copies
     are left out. The roster plans workdays only, as for its coverage.
 
-    Periods are cut at month ends and gathered by employee and month. A record looks up its
-    month's few periods, so no employee's records meet all of the employee's periods.
+    Periods are cut at the ends of quarters and gathered by employee and quarter. A record looks
+    up its quarter's few periods, so no employee's records meet all of the employee's periods.
     """
     employees = star.dim_employee.join(star.dim_department.select("department"), "department", "left_semi")
     worked = (valid_records(first_copies(attendance)).where(attended("status", vocabulary))
               .join(employees.select("employee_code"), "employee_code", "left_semi")
               .join(star.dim_shift.select("shift_code"), "shift_code", "left_semi")
-              .select("src_ord", "employee_code", "work_date", "shift_code", F.trunc("work_date", "month").alias("month")))
+              .select("src_ord", "employee_code", "work_date", "shift_code", F.trunc("work_date", "quarter").alias("quarter")))
     if start is None or end is None:  # no valid work date, so there is no record either
         return worked.select("src_ord", "employee_code", "work_date", "shift_code", F.lit("no_roster").alias("reason"))
 
     # Three days in a row hold a workday, and shorter periods do if their first or last day is one.
     periods = _planned_periods(roster, star, start, end).where(
         (F.datediff("last_day", "first_day") > 1) | is_workday("first_day") | is_workday("last_day"))
-    months = F.explode(F.sequence(F.trunc("first_day", "month"), F.col("last_day"), F.expr("interval 1 month")))
-    planned = (periods.select("employee_code", F.struct("shift_code", "first_day", "last_day").alias("period"), months.alias("month"))
-               .groupBy("employee_code", "month").agg(F.collect_list("period").alias("periods")))
+    quarters = F.explode(F.sequence(F.trunc("first_day", "quarter"), F.col("last_day"), F.expr("interval 3 months")))
+    planned = (periods.select("employee_code", F.struct("shift_code", "first_day", "last_day").alias("period"), quarters.alias("quarter"))
+               .groupBy("employee_code", "quarter").agg(F.collect_list("period").alias("periods")))
     rostered = periods.select("employee_code").distinct().withColumn("rostered", F.lit(True))
     that_day = F.filter(F.coalesce("periods", F.array()), lambda p: is_workday("work_date") & F.col("work_date").between(p["first_day"], p["last_day"]))
     reason = (F.when(F.col("rostered").isNull(), "no_roster").when(F.size("that_day") == 0, "not_planned")
               .when(~F.exists("that_day", lambda p: p["shift_code"] == F.col("shift_code")), "other_shift"))
-    return (worked.join(planned, ["employee_code", "month"], "left").join(rostered, "employee_code", "left")
+    return (worked.join(planned, ["employee_code", "quarter"], "left").join(rostered, "employee_code", "left")
             .withColumn("that_day", that_day).withColumn("reason", reason).where("reason is not null")
             .select("src_ord", "employee_code", "work_date", "shift_code", "reason"))
 
