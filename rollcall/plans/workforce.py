@@ -126,9 +126,10 @@ def monthly_timesheets(attendance: DataFrame, employees_dim: DataFrame,
     """
     passed = F.col("clock_out") - F.col("clock_in")
     worked = F.when(passed < 0, passed + MINUTES_PER_DAY).otherwise(passed)
+    day = F.expr("shiftleft(1, day(work_date) - 1)")  # a bit for each day of the month, so no dates are gathered
     return (worked_records(attendance, employees_dim, vocabulary)
             .groupBy("employee_code", F.year("work_date").alias("year"), F.month("work_date").alias("month"))
-            .agg(F.count_distinct("work_date").alias("days_worked"), F.sum(worked).alias("worked_min"),
+            .agg(F.bit_count(F.bit_or(day)).cast("long").alias("days_worked"), F.sum(worked).alias("worked_min"),
                  F.count_if(worked.isNull()).alias("incomplete_records")))
 
 
