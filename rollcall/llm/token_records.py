@@ -25,12 +25,15 @@ import struct
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, punctuation
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from rollcall.sources.staging import stored
 
@@ -45,14 +48,14 @@ RECORDS_PER_SHARD = 20_000
 #: Up to this many shards, a row of about 100 bytes for each is sent to every executor.
 BROADCAST_SHARDS = 500_000
 
-#: Words whose ids a worker remembers at most; beyond it, it starts afresh.
-REMEMBERED_WORDS = 700_000
+#: Words whose ids a worker remembers, about; beyond it, only those of the latest texts stay.
+REMEMBERED_WORDS = 300_000
 
-#: Documents split into words at a time.
-ROWS = 256
+#: Bytes of text split into words at a time, about.
+BYTES_AT_ONCE = 2 << 20
 
-#: Plain words encoded in one call.
-JOINED_WORDS = 500
+#: Plain words encoded as one text.
+JOINED_WORDS = 100
 
 
 def masked_crc(data: bytes) -> int:
@@ -97,13 +100,17 @@ def _whole(text: bytes) -> bool:
     return b"<|" in text or (b"\xcc" in text and LOOSE_ACCENT.search(text) is not None)
 
 
-def _plain(word: str) -> bool:
-    """Whether a word has letters only once it is normalised; some letters become one with a loose accent."""
-    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+def _plain(words: pa.Array) -> np.ndarray:
+    """Whether each word has letters only once it is normalised; some letters become one with a loose accent."""
+    plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+    others = np.flatnonzero(~pc.string_is_ascii(words).to_numpy(zero_copy_only=False))
+    plain[others] = [word.isalpha() and unicodedata.normalize("NFC", word).lower().isalpha()
+                     for word in words.take(pa.array(others)).to_numpy(zero_copy_only=False)]
+    return plain
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words already met.
+    """Encodes texts by their different words, remembering the ids of those already met.
 
     Valid for tokenizers that drop white space and never join characters across
     it and that ignore case: a text's ids are then those of its words in turn.
@@ -114,64 +121,108 @@ class WordEncoder:
     def __init__(self, path: str, end_id: int):
         self.tokenizer = Tokenizer.from_file(path)
         self.wide = max(end_id, self.tokenizer.get_vocab_size() - 1) > 0xFFFF
-        self.kind = "<u4" if self.wide else "<u2"
+        self.kind = np.dtype("<u4" if self.wide else "<u2")
         self.end = self._packed([end_id])
-        self.marks = {mark: self._encode([mark.decode()])[0] for mark in (b".", b",")}
-        self.known: dict[bytes, bytes] = {}
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.ascii_tokenizer = self._for_ascii_letters()
+        self.known = pa.array([], pa.large_string())
+        self.known_ids = pa.array([], pa.large_binary())  # null for words that aren't plain
+
+    def _for_ascii_letters(self) -> Tokenizer:
+        """The tokenizer without the steps that leave words of the letters a to z as they are, which is faster."""
+        full, words = self.tokenizer, f"{ascii_lowercase} {ascii_lowercase[::-1]}"
+        if full.normalizer and full.normalizer.normalize_str(words) != words:
+            return full
+        if not full.pre_tokenizer or [part for part, _ in full.pre_tokenizer.pre_tokenize_str(words)] != words.split():
+            return full
+        short = Tokenizer(full.model)
+        short.pre_tokenizer = WhitespaceSplit()
+        return short
 
     def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> pa.Array:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [self._packed(x.ids) for x in found]
-
-    def _encode_plain(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters only, encoded as one text and cut where a token ends a word."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.kind)
-        cuts = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
+        return pa.array([self._packed(x.ids) for x in found], pa.large_binary())
+
+    def _encode_plain(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+        """Ids of words of letters only, encoded many at a time and cut where a token ends a word."""
+        groups = pa.ListArray.from_arrays(pa.array([*range(0, len(words), JOINED_WORDS), len(words)], pa.int32()), words)
+        ids = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+               for text in pc.binary_join(groups, pa.scalar(" ", words.type)).to_pylist()]
+        ids = np.concatenate([np.empty(0, self.kind), *ids])
+        cuts = np.flatnonzero(self.ends[ids]) + 1
         if len(cuts) != len(words):  # a vocabulary without such tokens
-            return self._encode(words)
-        packed = ids.tobytes()
-        return [packed[a:b] for a, b in zip([0, *cuts], cuts)]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Ids of new words; a full stop or comma after plain letters is a token of its own."""
-        split = {w: w[:-1] for w in words if w[-1:] in self.marks and _plain(w[:-1].decode("utf-8", "replace"))}
-        new = {w: w.decode("utf-8", "replace") for w in {split.get(w, w) for w in words} if w not in self.known}
-        plain = [w for w, text in new.items() if _plain(text)]
-        for at in range(0, len(plain), JOINED_WORDS):
-            some = plain[at:at + JOINED_WORDS]
-            self.known.update(zip(some, self._encode_plain([new.pop(w) for w in some])))
-        self.known.update(zip(new, self._encode(list(new.values()))))
-        for word, letters in split.items():
-            self.known[word] = self.known[letters] + self.marks[word[-1:]]
+            return self._encode(words.to_pylist())
+        offsets = np.append(0, cuts) * ids.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def _plain_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of each of different words, null where it isn't plain."""
+        place = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().copy()
+        new = np.flatnonzero(place < 0)
+        some = words.take(pa.array(new))
+        plain, in_ascii = _plain(some), pc.string_is_ascii(some).to_numpy(zero_copy_only=False)
+        groups = [new[plain & in_ascii], new[plain & ~in_ascii], new[~plain]]
+        short, other, rest = (words.take(pa.array(group)) for group in groups)
+        place[np.concatenate(groups)] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known = pa.concat_arrays([self.known, short, other, rest])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._encode_plain(short, self.ascii_tokenizer),
+                                           self._encode_plain(other, self.tokenizer), pa.nulls(len(rest), pa.large_binary())])
+        ids = self.known_ids.take(pa.array(place))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.known_ids = words, ids
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of different words; punctuation after plain letters has tokens of its own."""
+        letters = pc.ascii_rtrim(words, characters=punctuation)
+        n_marks = pc.subtract(pc.binary_length(words), pc.binary_length(letters))
+        stems = letters.dictionary_encode()
+        ids = self._plain_ids(stems.dictionary).take(stems.indices)
+        # What is left to encode: the punctuation, or else the whole word.
+        n_left = pc.if_else(ids.is_valid(), n_marks, pc.binary_length(words)).to_numpy()
+        at = np.flatnonzero(n_left)
+        left = np.full(len(words), "", object)
+        left[at] = [word[-n:] for word, n in zip(words.take(pa.array(at)).to_numpy(zero_copy_only=False), n_left[at].tolist())]
+        left = pa.array(left, pa.large_string()).dictionary_encode()
+        left_ids = self._encode(left.dictionary.to_pylist()).take(left.indices)
+        none = pa.scalar(b"", pa.large_binary())
+        return pc.binary_join_element_wise(ids.fill_null(none), left_ids, none)
 
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """The packed ids of each text, the end id included; null is an empty text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        split = [None if text and _whole(text) else (text or b"").lower().split() for text in texts]
-        self._learn({w for words in split if words for w in words if w not in self.known})
-        for text, words in zip(texts, split):
-            if words is None:
-                yield self._encode([text.decode("utf-8", "replace")])[0] + self.end
-            else:
-                yield b"".join(map(self.known.__getitem__, words)) + self.end
+        whole = [text is not None and _whole(text) for text in texts]
+        split = [None if alone else (text or b"").decode("utf-8", "replace") for text, alone in zip(texts, whole)]
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(split, pa.large_string()).fill_null("")))
+        words = lists.flatten().dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        _, starts, data = ids.buffers()
+        bounds = np.frombuffer(starts, "int64")[lists.offsets.to_numpy()].tolist()
+        for text, alone, start, end in zip(texts, whole, bounds, bounds[1:]):
+            yield (self._encode([text.decode("utf-8", "replace")])[0].as_py() if alone else data[start:end].to_pybytes()) + self.end
 
 
 _encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in order, in portions of about ``BYTES_AT_ONCE`` bytes of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    portion = np.cumsum(sizes, dtype="int64") // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(batch)]
+    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
 def _frames(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if (path, end_id) not in _encoders:
             _encoders[path, end_id] = WordEncoder(path, end_id)
         encoder = _encoders[path, end_id]
-        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
+        for batch in (portion for b in batches for portion in _portions(b)):
             texts = encoder.encode(batch.column(1).cast(pa.binary()).to_pylist())
             frames = [frame(i, ids, encoder.wide) for i, ids in zip(batch.column(0).to_pylist(), texts)]
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])

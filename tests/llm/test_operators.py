@@ -64,6 +64,14 @@ def test_words_of_any_letters_get_the_tokenizers_ids():
     assert [t for t, a, b in zip(texts, got, want) if a != b] == []
 
 
+def test_a_word_is_remembered_once_whatever_punctuation_follows():
+    encoder = token_records.WordEncoder(queries.word_tokenizer(), end_id=1)
+    texts = ["Tree, tree! TREE%%% tree", "tree... été été?! x", "", "tree.tree"]
+    got = [np.frombuffer(x, encoder.kind)[:-1].tolist() for text in texts for x in encoder.encode([text.encode()])]
+    assert got == [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert sorted(encoder.known.to_pylist()) == ["", "tree", "tree.tree", "x", "été"]
+
+
 def test_mix_meets_targets_and_repeats_rows(docs):
     mixed = mixing.mix(docs)
     got = mixed.select("source", "mix.*").collect()
