@@ -25,6 +25,7 @@ import struct
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, punctuation
 from typing import BinaryIO
 
@@ -54,6 +55,9 @@ REMEMBERED_WORDS = 300_000
 #: Bytes of text split into words at a time, about.
 BYTES_AT_ONCE = 2 << 20
 
+#: Documents handed to a worker at a time; whole texts of Spark's usual 10,000 rows would fill much memory.
+ROWS_PER_BATCH = 500
+
 #: Plain words encoded as one text.
 JOINED_WORDS = 100
 
@@ -271,6 +275,18 @@ def _record_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows = []
 
 
+@contextmanager
+def _rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hands ``rows`` rows at a time to Python workers in the jobs run meanwhile."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     """Write ``docs`` as shards in ``folder/shards`` and their index in ``folder/index``.
 
@@ -286,10 +302,11 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     ordered = (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
     # The text sink writes a value's bytes as they are and adds each record's line feed.
-    (ordered.mapInArrow(_frames(tokenizer, end_id), "frame binary")
-     .select(F.col("frame").cast("string"))
-     .write.option("maxRecordsPerFile", RECORDS_PER_SHARD).text(f"{folder}/shards"))
-    _shards(spark, folder).mapInArrow(_index_rows, INDEX_COLUMNS).write.parquet(f"{folder}/index")
+    frames = ordered.mapInArrow(_frames(tokenizer, end_id), "frame binary").select(F.col("frame").cast("string"))
+    with _rows_per_batch(spark, ROWS_PER_BATCH):
+        frames.write.option("maxRecordsPerFile", RECORDS_PER_SHARD).text(f"{folder}/shards")
+    with _rows_per_batch(spark, 1):  # a row is a whole shard
+        _shards(spark, folder).mapInArrow(_index_rows, INDEX_COLUMNS).write.parquet(f"{folder}/index")
 
 
 def shard_starts(index: DataFrame) -> DataFrame:
