@@ -219,16 +219,8 @@ def _suspects(known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return run
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` with ``leak_words``, ``leak_spans`` and ``leak_items`` added to every row.
-
-    They hold the number of words in the text, the stretches of hit words (first
-    word from 0, end excluded; apart and in order) and the ``item_id``s, as sorted
-    distinct strings, of which a window occurs. A null text has no words, an item
-    without words no window, repeated items count once, and an item without
-    ``item_id`` hits words but isn't listed. Columns of ``docs`` with these three
-    names are replaced.
-    """
+def _found(docs: DataFrame, items: DataFrame, window: int, then: Callable = lambda batches: batches) -> DataFrame:
+    """What ``find_leaks`` returns; ``then`` goes over the rows that may have hits, in the worker that finds the last ones."""
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("string"), "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -247,34 +239,53 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         block = spark.sparkContext.broadcast((uuid4().hex, [(r[0], (r[1] or "").encode()) for r in rows]))
-        docs = docs.mapInArrow(_matcher(block, window), docs.schema)
+        match = _matcher(block, window)
         if k + 1 < blocks:
-            docs = stored(docs, "leaks")
+            docs = stored(docs.mapInArrow(match, docs.schema), "leaks")
+        else:
+            docs = docs.mapInArrow(lambda batches, match=match: then(match(batches)), docs.schema)
     return docs if clean is None else clean.unionByName(docs)
 
 
+def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` with ``leak_words``, ``leak_spans`` and ``leak_items`` added to every row.
+
+    They hold the number of words in the text, the stretches of hit words (first
+    word from 0, end excluded; apart and in order) and the ``item_id``s, as sorted
+    distinct strings, of which a window occurs. A null text has no words, an item
+    without words no window, repeated items count once, and an item without
+    ``item_id`` hits words but isn't listed. Columns of ``docs`` with these three
+    names are replaced.
+    """
+    return _found(docs, items, window)
+
+
 def hit_words(spans: str = "leak_spans"):
     """How many words the stretches in a column of ``find_leaks`` cover."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["first"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index("text")
-        texts = batch.column(at).to_pylist()
-        for row, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-            if spans:
-                raw = texts[row].encode()
-                letter = np.frombuffer(raw.translate(FOLD), np.uint8) != 0x20
-                edges = np.flatnonzero(np.diff(letter, prepend=False, append=False)).reshape(-1, 2)
-                pieces, done = [], 0
-                for span in spans:
-                    pieces.append(raw[done:edges[span["first"], 0]])
-                    done = edges[span["end"] - 1, 1]
-                texts[row] = b"".join([*pieces, raw[done:]]).decode()
-        columns = batch.columns[:-1]
-        columns[at] = pa.array(texts, batch.schema.field(at).type)
-        yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+def _cut(shortest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts hit stretches of at least ``shortest`` words out of the texts; all other columns stay."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            texts = batch.column(at).to_pylist()
+            for row, spans in enumerate(batch.column(batch.num_columns - 2).to_pylist()):
+                spans = [x for x in spans if x["end"] - x["first"] >= shortest]
+                if spans:
+                    raw = texts[row].encode()
+                    letter = np.frombuffer(raw.translate(FOLD), np.uint8) != 0x20
+                    edges = np.flatnonzero(np.diff(letter, prepend=False, append=False)).reshape(-1, 2)
+                    pieces, done = [], 0
+                    for span in spans:
+                        pieces.append(raw[done:edges[span["first"], 0]])
+                        done = edges[span["end"] - 1, 1]
+                    texts[row] = b"".join([*pieces, raw[done:]]).decode()
+            columns = batch.columns
+            columns[at] = pa.array(texts, batch.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+    return run
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, shortest: int = 1,
@@ -286,7 +297,6 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, shortest:
     rows and columns stay as they are.
     """
     own = docs.withColumnsRenamed({c: f"_own_{c}" for c in ("leak_words", "leak_spans", "leak_items")})
-    found = find_leaks(own, items, window)
-    kept = found.filter(hit_words() <= F.col("leak_words") * most_coverage)
-    long = F.filter("leak_spans", lambda x: x["end"] - x["first"] >= shortest)
-    return kept.select(*own.columns, long.alias("leak_spans")).mapInArrow(_cut, own.schema).toDF(*docs.columns)
+    # One pass finds and cuts, so a task needs one Python worker, not two.
+    found = _found(own, items, window, _cut(shortest))
+    return found.filter(hit_words() <= F.col("leak_words") * most_coverage).select(*own.columns).toDF(*docs.columns)

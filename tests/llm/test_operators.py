@@ -146,6 +146,14 @@ def test_leaks_are_found_and_cut(spark, docs):
     assert clean.count() == len(DOCS) - 1
 
 
+def test_leaks_are_found_and_cut_by_one_worker_a_task(spark, docs, monkeypatch):
+    items = spark.createDataFrame([("2", PASSAGE)], "item_id string, text string")
+    clean = decontamination.remove_leaks(docs, items)
+    assert clean._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 10)  # several blocks, the last of which cuts
+    assert rows(decontamination.remove_leaks(docs, items), "doc_id", "text") == rows(clean, "doc_id", "text")
+
+
 def test_item_blocks_find_the_same(spark, docs, monkeypatch):
     items = spark.createDataFrame([(k, PASSAGE.split(" ", k)[k]) for k in range(3)], "item_id long, text string")
     whole = rows(decontamination.find_leaks(docs, items), "doc_id", "leak_spans", "leak_items")
