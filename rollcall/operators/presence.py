@@ -113,43 +113,71 @@ def site_occupancy(placed: DataFrame, employees_dim: DataFrame, departments_dim:
             .select("location", _timestamp("minute").alias("hour_start"), "people"))
 
 
+def _meetings(dates: DataFrame, min_days: int) -> DataFrame:
+    """Where two codes clock in alike on successive common dates as near as ``shared_clock_ins`` says.
+
+    Each date is sent once, with short hashes of the 11 that follow, and all conditions
+    are checked where it arrives, so chance meetings aren't sent on.
+    """
+    of_code = Window.partitionBy("employee_code")
+    step = F.xxhash64("work_date", "clock_in")
+    steps = F.collect_list(F.shiftright(step, 48).cast("short")).over(of_code.orderBy("work_date").rowsBetween(Window.currentRow, 11))
+    filed = (dates.select("employee_code", F.count(F.lit(1)).over(of_code).cast("int").alias("days"),
+                          F.shiftright(step, 32).cast("int").alias("step"), steps.alias("steps"))
+             .where(F.col("days") >= min_days))
+    filed = (in_tasks(filed, dates.count(), "step").withColumn("ahead", F.explode(F.array(*map(F.lit, (1, 2, 3)))))
+             .where(F.col("ahead") < F.size("steps"))
+             .select("employee_code", "days", "step", "ahead", F.get("steps", F.col("ahead")).alias("next"),
+                     F.slice("steps", F.col("ahead") + 2, F.lit(11)).alias("later")))
+    a, b = filed.alias("a"), filed.alias("b")
+    on = ((F.col("a.step") == F.col("b.step")) & (F.col("a.next") == F.col("b.next")) & (F.col("a.ahead") + F.col("b.ahead") <= 4)
+          & (F.col("a.employee_code") < F.col("b.employee_code"))
+          & (F.col("a.days") <= 2 * F.col("b.days")) & (F.col("b.days") <= 2 * F.col("a.days")))
+    if min_days > 9:  # with fewer common dates, two more need not be near
+        common = F.filter("a.later", lambda x: F.array_contains("b.later", x))
+        on = on & F.arrays_overlap("a.later", "b.later") & (F.size(common) > 1)
+    return a.join(b, on).select(F.col("a.employee_code").alias("employee_code_1"), F.col("b.employee_code").alias("employee_code_2"),
+                                F.greatest("a.days", "b.days").alias("days"))
+
+
 def shared_clock_ins(worked: DataFrame, min_days: int = 10) -> DataFrame:
     """Pairs of employee codes that clock in within the same minute on half of each one's days or more.
 
     A code counts on a date if all its records of that date have the same clock-in, so
     shared badges drop out. Pairs need ``min_days`` common dates, 4 at least.
 
-    On one date thousands may clock in within a minute, so pairs aren't formed from single
-    dates. Of two codes with s common dates, each has 2s dates at most, so it takes 2s - 1
-    steps or fewer from the first common date to the last. At least (s - 3) / 3 of the s - 1
-    ways between successive common dates are therefore three steps or shorter for both. Each
-    code is filed under all pairs of its dates so close together, with their clock-ins; only
-    codes that meet there often enough are compared in full.
+    On one date thousands may clock in within a minute, and in a large company many do so on
+    the same two dates by chance, so pairs aren't formed from so few. Of two codes with s
+    common dates, each has 2s dates at most, so it takes both together 4s - 2 steps or fewer
+    from the first common date to the last. After at least (s - 3) / 3 common dates, the next
+    k common ones therefore all come within 5k - 1 steps of both together: one within 4, and
+    three within 14, so within 11 steps of each (but for the last two such dates). Only codes
+    that meet so closely often enough are compared in full.
     """
     if min_days < 4:
         raise ValueError("min_days must be 4 or more")
-    dates = (worked.where("clock_in is not null").groupBy("employee_code", "work_date")
-             .agg(F.min("clock_in").alias("clock_in"), F.max("clock_in").alias("latest")).where("clock_in = latest")
-             .select("employee_code", "work_date", "clock_in"))
-    days = dates.groupBy("employee_code").agg(F.count(F.lit(1)).alias("days")).where(F.col("days") >= min_days)
-    counted = dates.join(days, "employee_code")
-
-    in_order = Window.partitionBy("employee_code").orderBy("work_date")
-    step = F.struct("work_date", "clock_in")
-    next_steps = F.array(*(F.lead(step, k).over(in_order) for k in (1, 2, 3)))
-    filed = (counted.select("employee_code", "days", step.alias("one"), next_steps.alias("next_steps"))
-             .select("employee_code", "days", "one", F.explode("next_steps").alias("two")).where("two is not null").select("employee_code", "days", F.xxhash64("one", "two").alias("steps")))
-    a, b = filed.alias("a"), filed.alias("b")
-    needed = F.greatest(F.lit(2 * min_days), F.max("a.days"), F.max("b.days"))  # twice the common dates
-    met = (a.join(b, (F.col("a.steps") == F.col("b.steps")) & (F.col("a.employee_code") < F.col("b.employee_code"))
-                  & (F.col("a.days") <= 2 * F.col("b.days")) & (F.col("b.days") <= 2 * F.col("a.days")))
-           .groupBy(F.col("a.employee_code").alias("employee_code_1"), F.col("b.employee_code").alias("employee_code_2"))
+    spark = worked.sparkSession
+    dates = stored(worked.where("clock_in is not null").groupBy("employee_code", "work_date")
+                   .agg(F.min("clock_in").alias("clock_in"), F.max("clock_in").alias("latest")).where("clock_in = latest")
+                   .select("employee_code", "work_date", "clock_in"), "clock-ins")
+    needed = F.greatest(F.lit(2 * min_days), F.max("days"))  # twice the common dates
+    met = (_meetings(dates, min_days).groupBy("employee_code_1", "employee_code_2")
            .agg(F.count(F.lit(1)).alias("meetings"), needed.alias("needed"))
-           .where("6 * meetings >= needed - 6").select("employee_code_1", "employee_code_2"))
-
-    side = lambda k: counted.select(F.col("employee_code").alias(f"employee_code_{k}"), F.col("days").alias(f"days_{k}"),
-                                    "work_date", "clock_in")
+           .where(F.col("meetings") * 6 >= F.col("needed") - (18 if min_days > 9 else 6)).select("employee_code_1", "employee_code_2"))
+    # Equal steps are in one task already, so the join by step and next step needn't send them again.
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        met = stored(met, "clock-in-pairs")
+    finally:
+        spark.conf.set(setting, before)
+
+    side = lambda k: dates.withColumnRenamed("employee_code", f"employee_code_{k}")
+    days = dates.groupBy("employee_code").agg(F.count(F.lit(1)).alias("days"))
+    days_of = lambda k: days.withColumnsRenamed({"employee_code": f"employee_code_{k}", "days": f"days_{k}"})
     return (met.join(side(1), "employee_code_1").join(side(2), ["employee_code_2", "work_date", "clock_in"])
-            .groupBy("employee_code_1", "employee_code_2", "days_1", "days_2").agg(F.count(F.lit(1)).alias("shared_days"))
-            .where((F.col("shared_days") >= min_days) & (2 * F.col("shared_days") >= F.greatest("days_1", "days_2")))
+            .groupBy("employee_code_1", "employee_code_2").agg(F.count(F.lit(1)).alias("shared_days"))
+            .where(F.col("shared_days") >= min_days).join(days_of(1), "employee_code_1").join(days_of(2), "employee_code_2")
+            .where(2 * F.col("shared_days") >= F.greatest("days_1", "days_2"))
             .select("employee_code_1", "employee_code_2", "shared_days", "days_1", "days_2"))

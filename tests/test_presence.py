@@ -89,10 +89,18 @@ def test_shared_clock_ins_equal_brute_force(spark):
     want = brute_shared(dates, 10)
     assert sorted(tuple(r) for r in presence.shared_clock_ins(worked).collect()) == want and len(want) > 10
     assert ("C1", "C2", 10, 20, 20) in want
+    assert sorted(tuple(r) for r in presence.shared_clock_ins(worked, 5).collect()) == brute_shared(dates, 5)
     with pytest.raises(ValueError):
         presence.shared_clock_ins(worked, min_days=3)
 
 
+def test_codes_that_meet_twice_by_chance_are_not_paired(spark):
+    # All 100 clock in alike on the first two dates, and never again.
+    dates = spark.createDataFrame([(f"E{k:03}", dt.date(2025, 1, 1) + dt.timedelta(d), 450 if d < 2 else 451 + k)
+                                   for k in range(100) for d in range(12)], "employee_code string, work_date date, clock_in int")
+    assert presence._meetings(dates, 10).count() < 50
+
+
 def test_unplanned_shifts_give_the_first_reason(spark):
     roster = spark.createDataFrame([
         (1, "emp0001 ", "d7", "2025-05-20", "2025-06-03"), (2, "EMP0001", "L2", "2025-06-03", None),
